@@ -1,4 +1,8 @@
 import os
+import time
+
+os.environ["TZ"] = "UTC"
+time.tzset()
 import tempfile
 
 import pytest

@@ -1,76 +1,72 @@
 """Compare a Spark result with DuckDB SQL over the same Parquet tables."""
 
+import datetime as dt
 import glob
 import math
 import os
 
 import duckdb
-import numpy as np
-import pandas as pd
 
 
-def duck(base: str, sql: str) -> pd.DataFrame:
+def duck_rows(base: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for path in glob.glob(os.path.join(base, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
 
 
-def _norm(frame: pd.DataFrame) -> pd.DataFrame:
-    out = frame.copy()
-    for c in out.columns:
-        s = out[c]
-        if pd.api.types.is_datetime64_any_dtype(s):
-            if getattr(s.dt, "tz", None) is not None:
-                s = s.dt.tz_convert("UTC").dt.tz_localize(None)
-            out[c] = s.astype("datetime64[us]").astype("int64").where(s.notna(), None)
-    return out
-
-
-def _rows(frame: pd.DataFrame):
-    cols = list(frame.columns)
-    rows = []
-    for rec in frame.astype(object).itertuples(index=False, name=None):
-        rows.append(tuple(None if (v is pd.NA or v is pd.NaT) else v for v in rec))
-    return cols, rows
+def _norm(v):
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    return v
 
 
 def _sort_key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
-
-
-def assert_same(spark_df, sql: str, base: str, rel: float = 1e-9, nan_as_null=()):
-    got = _norm(spark_df.toPandas())
-    want = _norm(duck(base, sql))
-    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
-    assert len(got) == len(want), (len(got), len(want))
-    gc, grows = _rows(got)
-    wc, wrows = _rows(want)
-    grows.sort(key=_sort_key)
-    wrows.sort(key=_sort_key)
-    bad = []
-    for g, w in zip(grows, wrows):
-        for i, (a, b) in enumerate(zip(g, w)):
-            if not _cmp(a, b, rel):
-                bad.append((gc[i], g, w))
-                break
-        if len(bad) > 5:
-            break
-    assert not bad, bad
+    out = []
+    for v in row:
+        if v is None:
+            out.append((1, ""))
+        elif isinstance(v, float) and math.isnan(v):
+            out.append((2, ""))
+        elif isinstance(v, (int, float)):
+            out.append((0, f"{float(v):+.12e}" if isinstance(v, float) else f"{v:+025d}"))
+        else:
+            out.append((0, str(v)))
+    return out
 
 
 def _cmp(a, b, rel):
     if a is None or b is None:
         return a is None and b is None
-    if isinstance(a, (float, np.floating)) or isinstance(b, (float, np.floating)):
+    if isinstance(a, float) or isinstance(b, float):
         fa, fb = float(a), float(b)
         if math.isnan(fa) or math.isnan(fb):
             return math.isnan(fa) and math.isnan(fb)
         return math.isclose(fa, fb, rel_tol=rel, abs_tol=1e-9)
-    if isinstance(a, (np.integer,)):
-        a = int(a)
-    if isinstance(b, (np.integer,)):
-        b = int(b)
     return a == b
+
+
+def assert_rows(got_cols, got, want_cols, want, rel: float = 1e-9, key: int | None = None):
+    assert list(got_cols) == list(want_cols), (list(got_cols), list(want_cols))
+    assert len(got) == len(want), (len(got), len(want))
+    got = sorted((tuple(_norm(v) for v in r) for r in got), key=_sort_key)
+    want = sorted((tuple(_norm(v) for v in r) for r in want), key=_sort_key)
+    bad = []
+    for g, w in zip(got, want):
+        if len(g) != len(w) or not all(_cmp(a, b, rel) for a, b in zip(g, w)):
+            bad.append((g, w))
+            if len(bad) > 5:
+                break
+    assert not bad, bad
+
+
+def assert_same(spark_df, sql: str, base: str, rel: float = 1e-9):
+    got = [tuple(r) for r in spark_df.collect()]
+    cols, want = duck_rows(base, sql)
+    assert_rows(spark_df.columns, got, cols, want, rel)
