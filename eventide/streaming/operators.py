@@ -1,0 +1,232 @@
+"""Streaming forms of the keyed operators.
+
+Each function maps a streaming DataFrame to a streaming DataFrame and leaves
+starting the query to the caller, so any source (files, a message bus) and
+any sink can be used.
+"""
+
+from __future__ import annotations
+
+from typing import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from eventide.functions import text as T
+from eventide.streaming import stateful as S
+
+
+def running_sum(stream: DataFrame) -> DataFrame:
+    """Per sensor and reading: the sum of its temperatures so far."""
+    return S.keyed_running(
+        stream.select("seq", "sensor_id", "temperature"), ["sensor_id"], ["seq"],
+        S.running_sum_step("temperature", "total", ["sensor_id"], "seq"),
+        "seq long, sensor_id string, total double", "has boolean, total double",
+    )
+
+
+def running_category_total(stream: DataFrame) -> DataFrame:
+    """Per category and order: the quantity ordered so far."""
+    return S.keyed_running(
+        stream.select("seq", "category", "quantity"), ["category"], ["seq"],
+        S.running_total_step("quantity", "total", ["category"], "seq"),
+        "seq long, category string, total long", "has boolean, total long",
+    )
+
+
+def rolling_max_record(stream: DataFrame) -> DataFrame:
+    """Per sensor and reading: the record that first reached its maximum so far."""
+    return S.keyed_running(
+        stream.select("seq", "sensor_id", "event_s", "temperature"), ["sensor_id"], ["seq"],
+        S.rolling_max_record_step(),
+        "seq long, sensor_id string, max_seq long, max_event_s long, max_temperature double",
+        "has boolean, v double, o long, c long",
+    )
+
+
+def jump_alerts(stream: DataFrame, threshold: float = 10.0) -> DataFrame:
+    """Alerts where a sensor moved at least ``threshold`` from its previous reading."""
+    return S.keyed_running(
+        stream.select("seq", "sensor_id", "temperature"), ["sensor_id"], ["seq"],
+        S.jump_alert_step(threshold),
+        "seq long, sensor_id string, temperature double, previous double",
+        "has boolean, previous double",
+    )
+
+
+def count_window_avg(stream: DataFrame, size: int = 10, slide: int = 2) -> DataFrame:
+    """Every second reading of a sensor: the mean of its last ten readings."""
+    return S.keyed_running(
+        stream.select("seq", "sensor_id", "temperature"), ["sensor_id"], ["seq"],
+        S.count_window_step(size, slide),
+        "seq long, sensor_id string, avg double", "rows long, tail array<double>",
+    )
+
+
+def running_word_count(stream: DataFrame, ids=("line_id",), value: str = "value") -> DataFrame:
+    """Every token occurrence with its word's count so far, in (ids, pos) order."""
+    ids = list(ids)
+    toks = stream.select(*ids, F.posexplode(T.tokens(value)).alias("pos", "word")).withColumn(
+        "pos", F.col("pos").cast("int")
+    )
+    types = {f.name: f.dataType.simpleString() for f in stream.schema.fields}
+    out = ", ".join([f"{i} {types[i]}" for i in ids] + ["pos int", "word string", "count long"])
+    return S.keyed_running(toks, ["word"], [*ids, "pos"], S.occurrence_count_step(ids), out, "count long")
+
+
+BUS_COLUMNS = ("topic", "partition", "offset", "value", "timestamp")
+
+
+def _first_delivery(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    rows = pd.concat(list(frames), ignore_index=True)
+    seen = state.get[0] if state.exists else -1
+    rows = rows.drop_duplicates(subset=["offset"]).sort_values("offset", ignore_index=True)
+    rows = rows[rows["offset"] > seen]
+    if len(rows):
+        state.update((int(rows["offset"].iloc[-1]),))
+    yield rows[list(BUS_COLUMNS)]
+
+
+def first_delivery(records: DataFrame) -> DataFrame:
+    """Drop bus records delivered again after a restart.
+
+    A partition's records first arrive in offset order, so a record is a copy
+    exactly when its offset is not above the highest offset already passed
+    on for its partition.  The state is one number per partition.
+    """
+    return records.select(*BUS_COLUMNS).groupBy("topic", "partition").applyInPandasWithState(
+        _first_delivery,
+        "topic string, partition int, offset long, value string, timestamp timestamp",
+        "max_offset long",
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
+
+
+def word_count_topic(records: DataFrame, topic: str = "prose-lines", redelivery: str = "1 hour") -> DataFrame:
+    """Running word counts over prose records of a bus topic, each record once.
+
+    Copies of a record (same partition and offset) are dropped while the
+    watermark on the record timestamp is within ``redelivery`` of them, so the
+    dedupe state stays bounded; Spark allows one per-key state function per
+    query, which the word counts use.
+    """
+    prose = (
+        records.where((F.col("topic") == topic) & F.col("value").isNotNull())
+        .withWatermark("timestamp", redelivery)
+        .dropDuplicatesWithinWatermark(["partition", "offset"])
+    )
+    counted = running_word_count(prose.select("timestamp", "partition", "offset", "value"),
+                                 ids=("timestamp", "partition", "offset"))
+    return counted.select("partition", "offset", "pos", "word", "count")
+
+
+def parse_bus_readings(records: DataFrame, topic: str = "sensor-readings") -> DataFrame:
+    """Tag every first delivery of the sensor topic with ``ok`` and typed fields.
+
+    Valid values are ``id,timestamp,temperature`` under the same positional
+    rules as landed sensor lines; the timestamp is kept in whatever unit the
+    record carries.  A null value fails.
+    """
+    fresh = first_delivery(records.where(F.col("topic") == topic))
+    f = T.fields("value")
+    ts, temp = T.trimmed(F.get(f, 1)), T.trimmed(F.get(f, 2))
+    ok = (F.size(f) >= 3) & T.is_integer(ts, "bigint") & T.is_decimal(temp, allow_nan=True)
+    ok = F.coalesce(ok, F.lit(False))
+    return fresh.select(
+        "partition", "offset", "value", ok.alias("ok"),
+        F.when(ok, F.get(f, 0)).alias("id"),
+        F.when(ok, ts.cast("bigint")).alias("timestamp"),
+        F.when(ok, temp.cast("double")).alias("temperature"),
+    )
+
+
+def _late_window_step(size_ms: int, lateness_ms: int):
+    def apply(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(frames), ignore_index=True).sort_values("seq", ignore_index=True)
+        wm = state.getCurrentWatermarkMs()
+        has_wm = wm > 0
+        if state.exists:
+            starts, vals, seqs, evs, fired = (list(x) for x in state.get)
+        else:
+            starts, vals, seqs, evs, fired = [], [], [], [], []
+        windows = {s: [v, q, e, f] for s, v, q, e, f in zip(starts, vals, seqs, evs, fired)}
+        out = []
+
+        def emit(kind, ws, trigger, seq, ev, temp):
+            out.append((kind, key[0], ws, ws + size_ms, trigger, seq, ev, temp))
+
+        for ws, w in sorted(windows.items()):
+            if has_wm and not w[3] and wm >= ws + size_ms - 1:
+                if w[1] is not None:
+                    emit("fire", ws, None, w[1], w[2], w[0])
+                w[3] = True
+        for r in rows.itertuples(index=False):
+            t = int(r.event_s) * 1000
+            ws = t - t % size_ms
+            last = ws + size_ms - 1
+            temp = None if r.temperature is None or np.isnan(r.temperature) else float(r.temperature)
+            if has_wm and wm >= last + lateness_ms:
+                emit("late", ws, int(r.seq), int(r.seq), int(r.event_s), r.temperature)
+                continue
+            w = windows.setdefault(ws, [None, None, None, False])
+            if temp is not None and (w[0] is None or temp < w[0]):
+                w[0], w[1], w[2] = temp, int(r.seq), int(r.event_s)
+            if has_wm and wm >= last:
+                w[3] = True
+                if w[1] is not None:
+                    emit("refire", ws, int(r.seq), w[1], w[2], w[0])
+        keep = {ws: w for ws, w in windows.items() if not (has_wm and wm >= ws + size_ms - 1 + lateness_ms)}
+        state.update((
+            list(keep), [w[0] for w in keep.values()], [w[1] for w in keep.values()],
+            [w[2] for w in keep.values()], [w[3] for w in keep.values()],
+        ))
+        frame = pd.DataFrame(out, columns=[
+            "kind", "sensor_id", "ws", "we", "trigger_seq", "seq", "event_s", "temperature"])
+        frame["trigger_seq"] = frame["trigger_seq"].astype("Int64")
+        frame["seq"] = frame["seq"].astype("Int64")
+        frame["event_s"] = frame["event_s"].astype("Int64")
+        yield frame
+
+    return apply
+
+
+def coldest_window_with_late_rows(
+    stream: DataFrame, size_s: int = 15, delay_s: int = 0, lateness_s: int = 60
+) -> DataFrame:
+    """Live coldest-reading windows plus late-row capture under Spark's watermark.
+
+    The watermark is Spark's, advanced once per micro-batch, and read inside
+    the state function, so rows behind it are still delivered and can be
+    routed to the late output instead of being dropped.  A key's windows fire
+    when that key next receives rows after the watermark passed them.
+    """
+    timed = stream.withColumn("event_time", F.timestamp_seconds("event_s")).withWatermark(
+        "event_time", f"{delay_s} seconds"
+    )
+    out = timed.groupBy("sensor_id").applyInPandasWithState(
+        _late_window_step(size_s * 1000, lateness_s * 1000),
+        "kind string, sensor_id string, ws long, we long, trigger_seq long, seq long, "
+        "event_s long, temperature double",
+        "starts array<long>, vals array<double>, seqs array<long>, evs array<long>, fired array<boolean>",
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
+    return out.select(
+        "kind", "sensor_id",
+        F.timestamp_millis("ws").alias("window_start"), F.timestamp_millis("we").alias("window_end"),
+        "trigger_seq", "seq", "event_s", "temperature",
+    )
+
+
+def session_counts(stream: DataFrame, gap_s: int = 30, delay: str = "10 minutes") -> DataFrame:
+    """Event-time sessions per sensor, emitted once the watermark closes them."""
+    timed = stream.withColumn("event_time", F.timestamp_seconds("event_s")).withWatermark("event_time", delay)
+    return (
+        timed.groupBy("sensor_id", F.session_window("event_time", f"{gap_s} seconds").alias("s"))
+        .agg(F.count(F.lit(1)).alias("count"))
+        .select("sensor_id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "count")
+    )

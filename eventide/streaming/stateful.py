@@ -1,0 +1,177 @@
+"""Per-row keyed operators for Structured Streaming.
+
+Spark's streaming aggregations emit one row per key per micro-batch; keyed
+stream operators emit one row per input row.  Each operator here runs under
+``applyInPandasWithState`` in append mode: a key's rows of one micro-batch
+arrive as pandas frames, are sorted by the order columns, processed with
+vectorised numpy, and a small fixed-size carry is saved in the state store.
+
+Input contract: within a key, every micro-batch holds larger order values
+than the previous ones (true for arrival order).  Under it the streamed
+result equals the batch operator's result.
+"""
+
+from __future__ import annotations
+
+from typing import Callable, Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+Step = Callable[[tuple, pd.DataFrame, tuple | None], tuple[pd.DataFrame, tuple]]
+
+
+def keyed_running(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    step: Step,
+    output_schema: str,
+    state_schema: str,
+) -> DataFrame:
+    """Run ``step(key, rows sorted by order, previous state)`` per key and batch.
+
+    ``step`` returns the output rows and the new state tuple.
+    """
+    keys, order = list(keys), list(order)
+
+    def apply(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(frames), ignore_index=True)
+        rows = rows.sort_values(order, kind="stable", ignore_index=True)
+        previous = tuple(state.get) if state.exists else None
+        out, new_state = step(key, rows, previous)
+        state.update(new_state)
+        yield out
+
+    return df.groupBy(*keys).applyInPandasWithState(
+        apply, output_schema, state_schema, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def _numbers(s: pd.Series) -> np.ndarray:
+    """Float values with null and NaN both as NaN."""
+    return pd.to_numeric(s, errors="coerce").astype("float64").to_numpy()
+
+
+def _nullable(values: np.ndarray, present: np.ndarray) -> list:
+    return [float(v) if p else None for v, p in zip(values, present)]
+
+
+def running_sum_step(value: str, out: str, key_names: Sequence[str], order: str) -> Step:
+    """Sum of numeric values so far; state ``(has_sum, sum)``."""
+
+    def step(key, rows, previous):
+        has, total = previous if previous else (False, 0.0)
+        v = _numbers(rows[value])
+        ok = ~np.isnan(v)
+        sums = np.cumsum(np.where(ok, v, 0.0)) + total
+        seen = np.logical_or(np.cumsum(ok) > 0, has)
+        res = pd.DataFrame({order: rows[order]})
+        for name, k in zip(key_names, key):
+            res[name] = k
+        res[out] = _nullable(sums, seen)
+        return res, (bool(seen[-1]), float(sums[-1]))
+
+    return step
+
+
+def running_total_step(value: str, out: str, key_names: Sequence[str], order: str) -> Step:
+    """Integer running total; state ``(has_total, total)``."""
+
+    def step(key, rows, previous):
+        has, total = previous if previous else (False, 0)
+        q = pd.to_numeric(rows[value], errors="coerce")
+        ok = q.notna().to_numpy()
+        sums = np.cumsum(np.where(ok, q.fillna(0).astype("int64").to_numpy(), 0)) + int(total)
+        seen = np.logical_or(np.cumsum(ok) > 0, has)
+        res = pd.DataFrame({order: rows[order]})
+        for name, k in zip(key_names, key):
+            res[name] = k
+        res[out] = pd.array([int(s) if p else None for s, p in zip(sums, seen)], dtype="Int64")
+        return res, (bool(seen[-1]), int(sums[-1]))
+
+    return step
+
+
+def rolling_max_record_step(value: str = "temperature", order: str = "seq", carry: str = "event_s") -> Step:
+    """Record that first reached the running maximum; state ``(has, v, order, carry)``."""
+
+    def step(key, rows, previous):
+        has, best_v, best_o, best_c = previous if previous else (False, 0.0, 0, 0)
+        v = _numbers(rows[value])
+        o = rows[order].to_numpy()
+        c = rows[carry].to_numpy()
+        n = len(v)
+        filled = np.where(np.isnan(v), -np.inf, v)
+        start = best_v if has else -np.inf
+        run = np.maximum.accumulate(np.concatenate([[start], filled]))
+        improve = filled > run[:-1]
+        idx = np.maximum.accumulate(np.where(improve, np.arange(n), -1))
+        have = idx >= 0
+        res = pd.DataFrame({order: o, "sensor_id": key[0]})
+        res[f"max_{order}"] = pd.array([int(o[i]) if i >= 0 else (int(best_o) if has else None) for i in idx], dtype="Int64")
+        res[f"max_{carry}"] = pd.array([int(c[i]) if i >= 0 else (int(best_c) if has else None) for i in idx], dtype="Int64")
+        res[f"max_{value}"] = [float(v[i]) if i >= 0 else (float(best_v) if has else None) for i in idx]
+        if have[-1]:
+            last = idx[-1]
+            new = (True, float(v[last]), int(o[last]), int(c[last]))
+        else:
+            new = (bool(has), float(best_v), int(best_o), int(best_c))
+        return res, new
+
+    return step
+
+
+def jump_alert_step(threshold: float = 10.0, value: str = "temperature", order: str = "seq") -> Step:
+    """Alerts on a move of at least ``threshold``; state ``(has_previous, previous)``."""
+
+    def step(key, rows, previous):
+        has, prev_v = previous if previous else (False, None)
+        v = _numbers(rows[value])
+        before = np.concatenate([[np.nan if (not has or prev_v is None) else prev_v], v[:-1]])
+        hit = ~np.isnan(v) & ~np.isnan(before) & (np.abs(v - before) >= threshold)
+        res = pd.DataFrame(
+            {order: rows[order].to_numpy()[hit], "sensor_id": key[0], value: v[hit], "previous": before[hit]}
+        )
+        last = v[-1]
+        return res, (True, None if np.isnan(last) else float(last))
+
+    return step
+
+
+def count_window_step(size: int = 10, slide: int = 2, value: str = "temperature", order: str = "seq") -> Step:
+    """Mean of the last ``size`` rows at every ``slide``-th row; state ``(rows, tail)``."""
+
+    def step(key, rows, previous):
+        count, tail = previous if previous else (0, [])
+        tail = [np.nan if t is None else t for t in (tail or [])]
+        v = np.concatenate([np.array(tail, dtype="float64"), _numbers(rows[value])])
+        pad = np.concatenate([np.full(size - 1 - len(tail), np.nan), v]) if len(tail) < size - 1 else v
+        windows = np.lib.stride_tricks.sliding_window_view(pad, size)[-len(rows):]
+        ok = ~np.isnan(windows)
+        n_ok = ok.sum(axis=1)
+        sums = np.where(ok, windows, 0.0).sum(axis=1)
+        numbers = count + np.arange(1, len(rows) + 1)
+        emit = numbers % slide == 0
+        means = [float(s / k) if k else None for s, k in zip(sums[emit], n_ok[emit])]
+        res = pd.DataFrame({order: rows[order].to_numpy()[emit], "sensor_id": key[0], "avg": means})
+        new_tail = [None if np.isnan(x) else float(x) for x in v[-(size - 1):]] if size > 1 else []
+        return res, (int(numbers[-1]), new_tail)
+
+    return step
+
+
+def occurrence_count_step(ids: Sequence[str]) -> Step:
+    """Running count of a word's occurrences; state ``(count,)``."""
+
+    def step(key, rows, previous):
+        (count,) = previous if previous else (0,)
+        counts = count + np.arange(1, len(rows) + 1, dtype="int64")
+        res = rows[[*ids, "pos"]].copy()
+        res["word"] = key[0]
+        res["count"] = counts
+        return res[[*ids, "pos", "word", "count"]], (int(counts[-1]),)
+
+    return step
