@@ -206,25 +206,39 @@ class Aggregate(Protocol):
     def result(self, acc: tuple) -> tuple: ...
 
 
+def _boundaries(batch: pd.DataFrame, keys: Sequence[str]) -> list[int]:
+    """Row positions where a new group starts in a frame sorted by ``keys``."""
+    change = pd.Series(False, index=batch.index)
+    for k in keys:
+        col = batch[k]
+        prev = col.shift()
+        both_missing = col.isna() & prev.isna()
+        change |= (col != prev) & ~both_missing
+    change.iloc[0] = True
+    return list(change.to_numpy().nonzero()[0])
+
+
 def _sorted_groups(batches: Iterator[pd.DataFrame], keys: Sequence[str]) -> Iterator[tuple[tuple, pd.DataFrame]]:
     """Consecutive groups of rows sorted by ``keys``, across Arrow batches.
 
-    The last group of a batch may continue in the next one, so it is held
-    back and joined to it.
+    Group boundaries are found with vectorised comparisons and groups are
+    positional slices.  The last group of a batch may continue in the next
+    one, so it is held back and joined to it.
     """
+    keys = list(keys)
     pending = None
     for batch in batches:
         if pending is not None:
             batch = pd.concat([pending, batch], ignore_index=True)
         if batch.empty:
             continue
-        ids = batch.groupby(list(keys), sort=False, dropna=False).ngroup()
-        last = ids.iloc[-1]
-        done, pending = batch[ids != last], batch[ids == last]
-        for key, rows in done.groupby(list(keys), sort=False, dropna=False):
-            yield (key if isinstance(key, tuple) else (key,)), rows
+        batch = batch.reset_index(drop=True)
+        starts = _boundaries(batch, keys)
+        for s, e in zip(starts[:-1], starts[1:]):
+            yield tuple(batch.loc[s, keys]), batch.iloc[s:e]
+        pending = batch.iloc[starts[-1]:]
     if pending is not None and not pending.empty:
-        yield tuple(pending[list(keys)].iloc[0]), pending
+        yield tuple(pending[keys].iloc[0]), pending
 
 
 def _clustered(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -259,13 +273,21 @@ def window_aggregate(
                 accs[k] = agg.add(accs.get(k, agg.create()), row)
         yield pd.DataFrame([(*k, *a) for k, a in accs.items()], columns=keys + state_names)
 
+    n = len(keys)
+
     def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        out = []
-        for key, rows in _sorted_groups(batches, keys):
-            acc = agg.create()
-            for rec in rows[state_names].itertuples(index=False, name=None):
-                acc = agg.merge(acc, rec)
-            out.append((*key, *agg.result(acc)))
+        out, current, acc = [], None, None
+        for batch in batches:
+            for rec in batch[keys + state_names].itertuples(index=False, name=None):
+                key, partial_acc = rec[:n], rec[n:]
+                if acc is not None and key == current:
+                    acc = agg.merge(acc, partial_acc)
+                    continue
+                if acc is not None:
+                    out.append((*current, *agg.result(acc)))
+                current, acc = key, agg.merge(agg.create(), partial_acc)
+        if acc is not None:
+            out.append((*current, *agg.result(acc)))
         yield pd.DataFrame(out, columns=keys + result_names)
 
     needed = list(dict.fromkeys(keys + inputs))

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import DEFAULT_ROWS_PER_BUCKET, Agg, numeric, running
+from eventide.operators.scan import DEFAULT_ROWS_PER_BUCKET, Agg, bucket_plan, numeric, running
 
 ON_TIME, REFIRE, LATE = "on_time", "refire", "late"
 
@@ -29,12 +29,13 @@ def watermark(
     order: str = "seq",
     time_s: str = "event_s",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    plan: tuple[int, int, int] | None = None,
 ) -> DataFrame:
     """Add ``event_ms`` and ``watermark_ms`` (null for the first row)."""
     staged = df.withColumn("event_ms", F.col(time_s) * 1000)
     res = running(
         staged, [], order, [Agg("__wm", F.col("event_ms"), "max", exclusive=True)],
-        rows_per_bucket=rows_per_bucket,
+        rows_per_bucket=rows_per_bucket, plan=plan,
     )
     return res.withColumn("watermark_ms", F.col("__wm") - F.lit(delay_ms)).drop("__wm")
 
@@ -47,9 +48,10 @@ def classify(
     order: str = "seq",
     time_s: str = "event_s",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    plan: tuple[int, int, int] | None = None,
 ) -> DataFrame:
     """Add ``window_start_ms`` and ``class`` to every row."""
-    wm = watermark(df, delay_ms, order, time_s, rows_per_bucket)
+    wm = watermark(df, delay_ms, order, time_s, rows_per_bucket, plan)
     t, w = F.col("event_ms"), F.col("watermark_ms")
     start = t - F.pmod(t, F.lit(size_ms))
     last = start + F.lit(size_ms - 1)
@@ -96,7 +98,8 @@ def coldest_window(
     Ties go to the smaller seq; null and NaN are never chosen.
     """
     size_ms = size_s * 1000
-    c = classify(df, size_ms, delay_s * 1000, lateness_s * 1000, rows_per_bucket=rows_per_bucket)
+    plan = bucket_plan(df, "seq", rows_per_bucket)
+    c = classify(df, size_ms, delay_s * 1000, lateness_s * 1000, rows_per_bucket=rows_per_bucket, plan=plan)
     v = numeric(F.col(value))
     cand = F.when(
         v.isNotNull(), F.struct(v.alias("v"), F.col("seq").alias("o"), F.col("event_s").alias("t"))
@@ -124,7 +127,7 @@ def coldest_window(
     )
     running_min = running(
         open_rows, [key, "window_start_ms"], "seq", [Agg("m", F.col("__cand"), "min")],
-        rows_per_bucket=rows_per_bucket,
+        rows_per_bucket=rows_per_bucket, plan=plan,
     )
     refire = running_min.where((F.col("class") == REFIRE) & F.col("m").isNotNull()).select(
         F.lit("refire").alias("kind"), key, *bounds(), F.col("seq").alias("trigger_seq"),

@@ -128,19 +128,22 @@ def running(
     *,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     bucket_on: str | None = None,
+    plan: tuple[int, int, int] | None = None,
 ) -> DataFrame:
     """Add one column per ``Agg``: its value over the key's rows in ``order``.
 
     ``keys`` may be empty for a scan over the whole input.  ``order`` must be
     unique within a key; its first column (or ``bucket_on``) must be integral
-    and is what the input is cut into ranges by.
+    and is what the input is cut into ranges by.  ``plan`` reuses the
+    ``(low, width, buckets)`` of an earlier :func:`bucket_plan` over the same
+    column, which saves a pass when the input is itself an expensive result.
     """
     keys, order = _cols(keys), _cols(order)
     bucket_on = bucket_on or order[0]
     names = [f"__v{i}" for i in range(len(aggs))]
     staged = df.select("*", *[a.value.alias(v) for a, v in zip(aggs, names)])
 
-    lo, width, buckets = bucket_plan(df, bucket_on, rows_per_bucket)
+    lo, width, buckets = plan or bucket_plan(df, bucket_on, rows_per_bucket)
     if buckets <= 1:
         w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
         out = staged.select(

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import DEFAULT_ROWS_PER_BUCKET, Agg, numeric, running
+from eventide.operators.scan import DEFAULT_ROWS_PER_BUCKET, Agg, bucket_plan, numeric, running
 
 
 def event_time(seconds: str = "event_s") -> Column:
@@ -96,9 +96,10 @@ def session_count(
     """
     base = df.select(key, time_s, order)
     ordering = [time_s, order]
+    plan = bucket_plan(base, time_s, rows_per_bucket)
     with_prev = running(
         base, key, ordering, [Agg("__prev", F.col(time_s), "last", exclusive=True)],
-        rows_per_bucket=rows_per_bucket,
+        rows_per_bucket=rows_per_bucket, plan=plan,
     )
     starts = with_prev.withColumn(
         "__start",
@@ -106,7 +107,7 @@ def session_count(
     ).drop("__prev")
     sessions = running(
         starts, key, ordering, [Agg("__session", F.col("__start"), "max")],
-        rows_per_bucket=rows_per_bucket,
+        rows_per_bucket=rows_per_bucket, plan=plan,
     )
     return (
         sessions.groupBy(key, "__session")
