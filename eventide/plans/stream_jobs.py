@@ -37,7 +37,7 @@ def run_append(stream: DataFrame, out: str, checkpoint: str, partition_by=()) ->
 def _appended(spark: SparkSession, name: str, stream: DataFrame, partition_by=()) -> DataFrame:
     out, checkpoint = _folders(spark, name)
     run_append(stream, out, checkpoint, partition_by)
-    return spark.read.parquet(out)
+    return spark.read.schema(stream.schema).parquet(out)
 
 
 def running_sum_stream(spark: SparkSession, base: str) -> DataFrame:

@@ -106,3 +106,22 @@ def test_counts_stream_restart(spark, medium):
     jobs.run_counts_stream(folder_stream(spark, landing, schema, max_files_per_trigger=1), "sensor_id", out, ck, "rows")
     from eventide.streaming.sinks import read_upsert_log
     assert_same(read_upsert_log(spark, out, ["sensor_id"]), routing_jobs.PARTITION_GLOBAL_SQL, medium)
+
+
+def test_late_rows_stream_subset_of_exact(spark, medium):
+    """Across micro-batches the stream's watermark lags the per-row one, so
+    every row it marks late is late by the exact definition too."""
+    from eventide.operators import lateness
+
+    stage, files = split_table(medium, "readings", "seq", 6)
+    work = tempfile.mkdtemp(prefix="eventide-run-")
+    landing, out, ck = (os.path.join(work, d) for d in ("landing", "out", "ck"))
+    schema = table(spark, medium, "readings").schema
+    land(files, landing)
+    stream = so.coldest_window_with_late_rows(folder_stream(spark, landing, schema, max_files_per_trigger=1))
+    jobs.run_append(stream, out, ck)
+    got = spark.read.parquet(out)
+    late = {r["seq"] for r in got.where("kind = 'late'").collect()}
+    exact = {r["seq"] for r in lateness.late_rows(table(spark, medium, "readings")).collect()}
+    assert late and late <= exact
+    assert got.where("kind = 'fire'").count() > 0
