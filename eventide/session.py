@@ -13,17 +13,18 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that checkpoints and intermediate tables go to.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir``, which
-    every executor can reach.  Only when the setting is absent (a local run or
-    a test) is a fresh local folder made and recorded in the session.
+    This is the folder named by ``spark.checkpoint.dir``, which every
+    executor can reach.  Only a local-mode session without the setting gets
+    a fresh local folder (recorded in the session); on a cluster the setting
+    is required, because a machine-local folder is not visible to executors.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="eventide-")
         spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
