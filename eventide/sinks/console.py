@@ -26,3 +26,15 @@ def print_lines(df: DataFrame, line: str = "line") -> None:
     Nothing is gathered on the driver; each task prints its own partition.
     """
     df.select(line).foreachPartition(_print_partition)
+
+
+def print_stream(stream: DataFrame, checkpoint: str, line: str = "line", available_now: bool = False):
+    """Print a stream's lines on the executors, micro-batch by micro-batch."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        print_lines(batch, line)
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()

@@ -47,6 +47,69 @@ def rolling_max_record(stream: DataFrame) -> DataFrame:
     )
 
 
+def rolling_max_latest(stream: DataFrame) -> DataFrame:
+    """Per sensor and reading: running maximum with the reading's own event_s."""
+    return S.keyed_running(
+        stream.select("seq", "sensor_id", "event_s", "temperature"), ["sensor_id"], ["seq"],
+        S.rolling_max_step(first=False),
+        "seq long, sensor_id string, event_s long, temperature double",
+        "has boolean, best double, has_first boolean, first_other long",
+    )
+
+
+def rolling_max_first_fields(stream: DataFrame) -> DataFrame:
+    """Per sensor and reading: running maximum with event_s of the sensor's first reading."""
+    return S.keyed_running(
+        stream.select("seq", "sensor_id", "event_s", "temperature"), ["sensor_id"], ["seq"],
+        S.rolling_max_step(first=True),
+        "seq long, sensor_id string, event_s long, temperature double",
+        "has boolean, best double, has_first boolean, first_other long",
+    )
+
+
+def running_avg_every_n(stream: DataFrame, n: int = 3) -> DataFrame:
+    """Every n-th reading of a sensor: the mean of all its temperatures so far."""
+    return S.keyed_running(
+        stream.select("seq", "sensor_id", "temperature"), ["sensor_id"], ["seq"],
+        S.every_nth_mean_step(n),
+        "seq long, sensor_id string, avg double", "rows long, count long, total double",
+    )
+
+
+def arrival_counts(stream: DataFrame, size_s: int = 10, clock: str | None = None, delay: str = "0 seconds") -> DataFrame:
+    """Rows per sensor per tumbling window of processing time.
+
+    The clock is a column (``arrived_at`` in the tables); without one, each
+    row is stamped with the time its micro-batch started.  Windows are
+    emitted once the watermark on the clock passes their end.
+    """
+    stamped = stream.withColumn("__clock", F.col(clock) if clock else F.current_timestamp())
+    return (
+        stamped.withWatermark("__clock", delay)
+        .groupBy("sensor_id", F.window("__clock", f"{size_s} seconds").alias("w"))
+        .agg(F.count(F.lit(1)).alias("count"))
+        .select("sensor_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "count")
+    )
+
+
+def coldest_per_window(stream: DataFrame, size_s: int = 15, delay: str = "0 seconds") -> DataFrame:
+    """Coldest reading per sensor and event-time window, emitted when the watermark closes it.
+
+    Rows behind the watermark are dropped by Spark here; use
+    :func:`coldest_window_with_late_rows` to keep them.
+    """
+    timed = stream.withColumn("event_time", F.timestamp_seconds("event_s")).withWatermark("event_time", delay)
+    v = F.when(~F.isnan("temperature"), F.col("temperature"))
+    cand = F.when(v.isNotNull(), F.struct(v.alias("v"), F.col("seq").alias("o"), F.col("event_s").alias("t")))
+    return (
+        timed.groupBy("sensor_id", F.window("event_time", f"{size_s} seconds").alias("w"))
+        .agg(F.min(cand).alias("m"))
+        .where(F.col("m").isNotNull())
+        .select("sensor_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                F.col("m.o").alias("seq"), F.col("m.t").alias("event_s"), F.col("m.v").alias("temperature"))
+    )
+
+
 def jump_alerts(stream: DataFrame, threshold: float = 10.0) -> DataFrame:
     """Alerts where a sensor moved at least ``threshold`` from its previous reading."""
     return S.keyed_running(

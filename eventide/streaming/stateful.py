@@ -175,3 +175,41 @@ def occurrence_count_step(ids: Sequence[str]) -> Step:
         return res[[*ids, "pos", "word", "count"]], (int(counts[-1]),)
 
     return step
+
+
+def rolling_max_step(value: str = "temperature", order: str = "seq", other: str = "event_s", first: bool = False) -> Step:
+    """Running maximum with ``other`` from the key's first row (``first``) or the
+    current row; state ``(has_max, max, has_first, first_other)``."""
+
+    def step(key, rows, previous):
+        has, best, has_first, first_other = previous if previous else (False, 0.0, False, 0)
+        v = _numbers(rows[value])
+        filled = np.where(np.isnan(v), -np.inf, v)
+        run = np.maximum.accumulate(np.concatenate([[best if has else -np.inf], filled]))[1:]
+        seen = np.logical_or(np.cumsum(~np.isnan(v)) > 0, has)
+        if not has_first:
+            first_other = int(rows[other].iloc[0])
+        res = pd.DataFrame({order: rows[order], "sensor_id": key[0]})
+        res[other] = first_other if first else rows[other].to_numpy()
+        res[value] = _nullable(run, seen)
+        return res, (bool(seen[-1]), float(run[-1]) if seen[-1] else 0.0, True, int(first_other))
+
+    return step
+
+
+def every_nth_mean_step(n: int = 3, value: str = "temperature", order: str = "seq") -> Step:
+    """Mean of all numeric values so far at every n-th row; state ``(rows, count, sum)``."""
+
+    def step(key, rows, previous):
+        count, k, total = previous if previous else (0, 0, 0.0)
+        v = _numbers(rows[value])
+        ok = ~np.isnan(v)
+        sums = np.cumsum(np.where(ok, v, 0.0)) + total
+        ks = np.cumsum(ok) + k
+        numbers = count + np.arange(1, len(rows) + 1)
+        emit = numbers % n == 0
+        means = [float(s / c) if c else None for s, c in zip(sums[emit], ks[emit])]
+        res = pd.DataFrame({order: rows[order].to_numpy()[emit], "sensor_id": key[0], "avg": means})
+        return res, (int(numbers[-1]), int(ks[-1]), float(sums[-1]))
+
+    return step

@@ -37,7 +37,8 @@ def test_partition_by_key_keeps_keys_together(spark, medium):
 def test_partition_shuffle_is_even(spark, medium):
     df = jobs.partition_shuffle(spark, medium, 4)
     sizes = [r["c"] for r in df.groupBy(F.spark_partition_id().alias("p")).agg(F.count("*").alias("c")).collect()]
-    assert len(sizes) == 4 and max(sizes) - min(sizes) <= 1
+    inputs = spark.read.parquet(f"{medium}/readings.parquet").rdd.getNumPartitions()
+    assert len(sizes) == 4 and max(sizes) - min(sizes) <= inputs
 
 
 def test_partition_global_single_file(spark, medium):

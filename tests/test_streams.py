@@ -48,6 +48,9 @@ MULTI_BATCH = [
     ("readings", "seq", so.jump_alerts, running_jobs.JUMP_ALERTS_SQL),
     ("readings", "seq", so.count_window_avg, running_jobs.COUNT_WINDOW_AVG_SQL),
     ("order_events", "seq", so.running_category_total, running_jobs.RUNNING_CATEGORY_TOTAL_SQL),
+    ("readings", "seq", so.rolling_max_latest, running_jobs.ROLLING_MAX_LATEST_SQL),
+    ("readings", "seq", so.rolling_max_first_fields, running_jobs.ROLLING_MAX_FIRST_FIELDS_SQL),
+    ("readings", "seq", so.running_avg_every_n, running_jobs.RUNNING_AVG_EVERY_THIRD_SQL),
 ]
 
 
@@ -125,3 +128,27 @@ def test_late_rows_stream_subset_of_exact(spark, medium):
     exact = {r["seq"] for r in lateness.late_rows(table(spark, medium, "readings")).collect()}
     assert late and late <= exact
     assert got.where("kind = 'fire'").count() > 0
+
+
+def test_windowed_stream_counts(spark, medium):
+    """Arrival-time counts and coldest windows over the stream; closed windows equal the batch."""
+    from eventide.plans import window_jobs
+
+    stage, files = split_table(medium, "readings", "seq", 4)
+    work = tempfile.mkdtemp(prefix="eventide-run-")
+    landing = os.path.join(work, "landing")
+    schema = table(spark, medium, "readings").schema
+    land(files, landing)
+    out, ck = os.path.join(work, "counts"), os.path.join(work, "ck1")
+    jobs.run_append(so.arrival_counts(folder_stream(spark, landing, schema, max_files_per_trigger=1),
+                                      clock="arrived_at"), out, ck)
+    got = spark.read.parquet(out)
+    assert got.count() > 0
+    batch = window_jobs.tumbling_count(spark, medium)
+    assert got.exceptAll(batch).count() == 0
+    out2, ck2 = os.path.join(work, "coldest"), os.path.join(work, "ck2")
+    jobs.run_append(so.coldest_per_window(folder_stream(spark, landing, schema, max_files_per_trigger=1),
+                                          delay="1 day"), out2, ck2)
+    got2 = spark.read.parquet(out2)
+    assert got2.count() > 0
+    assert got2.exceptAll(window_jobs.tumbling_min_by(spark, medium)).count() == 0
