@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.operators.scan import DEFAULT_ROWS_PER_BUCKET, Agg, bucket_plan, numeric, running
+from eventide.session import stage
 
 ON_TIME, REFIRE, LATE = "on_time", "refire", "late"
 
@@ -95,11 +96,14 @@ def coldest_window(
     ``fire``: one row per (key, window) with on-time rows, holding their
     coldest row.  ``refire``: one row per refire row r, holding the coldest of
     the window's on-time and refire rows up to r.  ``late``: each late row.
-    Ties go to the smaller seq; null and NaN are never chosen.
+    Ties go to the smaller seq; null and NaN are never chosen.  All three
+    outputs read the classified rows, so those are staged once instead of
+    recomputing the watermark scan per output.
     """
     size_ms = size_s * 1000
     plan = bucket_plan(df, "seq", rows_per_bucket)
     c = classify(df, size_ms, delay_s * 1000, lateness_s * 1000, rows_per_bucket=rows_per_bucket, plan=plan)
+    c = stage(c.select(key, "seq", "event_s", value, "window_start_ms", "class"), "window-classes")
     v = numeric(F.col(value))
     cand = F.when(
         v.isNotNull(), F.struct(v.alias("v"), F.col("seq").alias("o"), F.col("event_s").alias("t"))

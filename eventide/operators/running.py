@@ -13,7 +13,8 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import DEFAULT_ROWS_PER_BUCKET, Agg, numeric, running
+from eventide.operators.scan import DEFAULT_ROWS_PER_BUCKET, Agg, bucket_plan, numeric, running
+from eventide.session import stage
 
 
 def running_sum(
@@ -211,11 +212,15 @@ def count_window_avg(
     ``rows_per_bucket`` consecutive numbers.  The last ``size - 1`` rows of
     each block are copied into the next block as a halo, so a bounded window
     per (key, block) sees all the rows it needs and no block is larger than
-    ``rows_per_bucket + size - 1`` rows, however hot the key.
+    ``rows_per_bucket + size - 1`` rows, however hot the key.  On large
+    input the numbered rows are staged once, as both copies read them.
     """
     v = numeric(F.col(value))
-    numbered = row_numbers(df.select(order, key, v.alias("__v")), key, order,
-                           rows_per_bucket=rows_per_bucket)
+    base = df.select(order, key, v.alias("__v"))
+    plan = bucket_plan(base, order, rows_per_bucket)
+    numbered = running(base, key, order, [Agg("rn", F.lit(1).cast("long"), "sum")], plan=plan)
+    if plan[2] > 1:
+        numbered = stage(numbered, "row-numbers")
     block = max(rows_per_bucket, size)
     halo = size - 1
     blk = F.floor((F.col("rn") - 1) / block).cast("long")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.operators.scan import DEFAULT_ROWS_PER_BUCKET, Agg, bucket_plan, numeric, running
+from eventide.session import stage
 
 
 def event_time(seconds: str = "event_s") -> Column:
@@ -92,7 +93,8 @@ def session_count(
 
     First scan: each row's previous event time within its key.  Second scan:
     each row's session start, the latest start at or before it.  The final
-    count is an ordinary (map-side combined) aggregation.
+    count is an ordinary (map-side combined) aggregation.  On large input the
+    first scan's output is staged once, since the second scan reads it twice.
     """
     base = df.select(key, time_s, order)
     ordering = [time_s, order]
@@ -105,6 +107,8 @@ def session_count(
         "__start",
         F.when(F.col("__prev").isNull() | ((F.col(time_s) - F.col("__prev")) > gap_s), F.col(time_s)),
     ).drop("__prev")
+    if plan[2] > 1:
+        starts = stage(starts, "session-starts")
     sessions = running(
         starts, key, ordering, [Agg("__session", F.col("__start"), "max")],
         rows_per_bucket=rows_per_bucket, plan=plan,

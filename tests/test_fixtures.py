@@ -7,7 +7,6 @@ sensors with a tied maximum, out-of-order times and one far-future time.
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from eventide.functions.text import fields, tokens
 from eventide.operators import lateness, parse, routing, running, text, windows
