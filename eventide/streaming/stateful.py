@@ -6,7 +6,7 @@ stream operators emit one row per input row.  Each operator here runs under
 arrive as pandas frames, are sorted by the order columns, processed with
 vectorised numpy, and a small fixed-size carry is saved in the state store.
 
-Input contract: within a key, every micro-batch holds larger order values
+Input assumption: within a key, every micro-batch holds larger order values
 than the previous ones (true for arrival order).  Under it the streamed
 result equals the batch operator's result.
 """
