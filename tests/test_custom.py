@@ -57,3 +57,20 @@ def test_map_with_context_closes(spark, tmp_path):
 def test_keyed_process_keeps_order(spark, medium):
     plan = jobs.keyed_process(spark, medium)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_keyed_process_list_state(spark, medium):
+    """List state: keep every temperature and re-sum the list per row."""
+    import math
+
+    def history(key, row, state):
+        values = state.setdefault("values", [])
+        if not math.isnan(row.temperature):
+            values.append(row.temperature)
+        yield row.seq, key, (math.fsum(values) if values else None)
+
+    got = custom.keyed_process(
+        tables.readings(spark, medium), "sensor_id", "seq", history,
+        "seq long, sensor_id string, total double", columns=["seq", "sensor_id", "temperature"],
+    )
+    assert_same(got, running_jobs.RUNNING_SUM_SQL, medium)
