@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Separators between word tokens: anything but ASCII letters, digits and '_'.
-WORD_SEPARATORS = r"[^A-Za-z0-9_]+"
+# A word token: a maximal run of ASCII letters, digits and '_'; every other
+# character separates words.
+WORD_PATTERN = r"[A-Za-z0-9_]+"
 
 # Characters removed by a classic trim: every code point up to U+0020.
 TRIM_CHARS = "".join(chr(c) for c in range(0x21))
@@ -44,10 +45,13 @@ def fields(value: Column | str, sep: str = ",") -> Column:
     )
 
 
-def tokens(value: Column | str, separators: str = WORD_SEPARATORS) -> Column:
-    """Lower-case by Unicode rules, split on ``separators``, drop empty tokens."""
-    parts = F.split(F.lower(as_col(value)), separators, -1)
-    return F.filter(parts, lambda t: t != "")
+def tokens(value: Column | str, word: str = WORD_PATTERN) -> Column:
+    """Lower-case by Unicode rules and take the runs of ``word`` characters.
+
+    The same tokens as splitting on runs of other characters and dropping
+    empty pieces, without building the empty pieces.
+    """
+    return F.regexp_extract_all(F.lower(as_col(value)), F.lit(word), F.lit(0))
 
 
 def trimmed(c: Column | str) -> Column:
