@@ -21,6 +21,7 @@ from eventide.session import fresh_folder
 from eventide.sinks.files import tuple_line
 from eventide.streaming import operators as so
 from eventide.streaming import sinks
+from eventide.streaming import windows as sw
 from eventide.streaming.sources import table_stream
 
 
@@ -86,6 +87,15 @@ def late_rows_stream(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def coldest_window_job(spark: SparkSession, base: str) -> DataFrame:
+    """Coldest reading per sensor and 15 s window over the reading stream, with a
+    per-row watermark, one minute of allowed lateness, late rows in their own
+    output and the open windows flushed at the end of the input."""
+    out, checkpoint = _folders(spark, "coldest-window-stream")
+    sw.run_coldest_window_stream(table_stream(spark, base, "readings"), out, checkpoint)
+    return sw.read_results(spark, out)
+
+
 def _split_output(tagged: DataFrame) -> DataFrame:
     return tagged.withColumn("output", F.when(F.col("ok"), "typed").otherwise("quarantine"))
 

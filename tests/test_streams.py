@@ -152,3 +152,20 @@ def test_windowed_stream_counts(spark, medium):
     got2 = spark.read.parquet(out2)
     assert got2.count() > 0
     assert got2.exceptAll(window_jobs.tumbling_min_by(spark, medium)).count() == 0
+
+
+def test_coldest_window_stream_equals_batch(spark, medium):
+    """Per-row watermark on a stream: any split into batches, with a restart,
+    gives the batch job's rows once the input ends."""
+    from eventide.plans import window_jobs
+    from eventide.streaming import windows as sw
+
+    stage, files = split_table(medium, "readings", "seq", 5)
+    work = tempfile.mkdtemp(prefix="eventide-run-")
+    landing, out, ck = (os.path.join(work, d) for d in ("landing", "out", "ck"))
+    schema = table(spark, medium, "readings").schema
+    land(files[:2], landing)
+    sw.run_coldest_window_stream(folder_stream(spark, landing, schema, max_files_per_trigger=1), out, ck)
+    land(files[2:], landing, start_mtime=1_800_000_000)
+    sw.run_coldest_window_stream(folder_stream(spark, landing, schema, max_files_per_trigger=1), out, ck)
+    assert_same(sw.read_results(spark, out), window_jobs.COLDEST_WINDOW_JOB_SQL, medium)

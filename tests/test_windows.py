@@ -31,3 +31,10 @@ def test_split_sessions_and_watermark(spark, medium):
     assert_same(
         lateness.coldest_window(r, rows_per_bucket=500), jobs.COLDEST_WINDOW_JOB_SQL, medium
     )
+
+
+def test_coldest_window_stream_job(spark, medium, odd):
+    from eventide.plans import stream_jobs
+
+    for base in (medium, odd):
+        assert_same(stream_jobs.coldest_window_job(spark, base), jobs.COLDEST_WINDOW_JOB_SQL, base)
