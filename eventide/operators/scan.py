@@ -64,10 +64,13 @@ def bucket_plan(df: DataFrame, column: str, rows_per_bucket: int) -> tuple[int,
 
     Width comes from the 0.1 % and 99.9 % quantiles, so a few far outliers do
     not stretch every bucket; outliers simply get bucket numbers of their own.
+    The quantiles only set the width, so a coarse sketch (1 % rank error)
+    is enough, and it keeps the final merge small when every one of many
+    thousands of map tasks sends its own sketch.
     """
     stats = df.agg(
         F.count(F.col(column)).alias("n"),
-        F.percentile_approx(F.col(column), [0.001, 0.999], 10000).alias("q"),
+        F.percentile_approx(F.col(column), [0.001, 0.999], 100).alias("q"),
     ).first()
     n = stats["n"] or 0
     if n <= rows_per_bucket:

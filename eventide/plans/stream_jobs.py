@@ -79,12 +79,16 @@ def session_window_stream(spark: SparkSession, base: str, gap_s: int = 30) -> Da
 
 
 def late_rows_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Coldest-reading windows and late-row capture over the reading stream."""
-    result = so.coldest_window_with_late_rows(table_stream(spark, base, "readings"))
-    output = F.when(F.col("kind") == "late", "late_rows").otherwise("window_results")
-    return _appended(spark, "late-rows", result.withColumn("output", output), ["output"]).select(
-        "kind", "sensor_id", "window_start", "window_end", "trigger_seq", "seq", "event_s", "temperature"
-    )
+    """Late readings captured over the reading stream, alongside the live window results.
+
+    Runs the late-data window job (per-row watermark carried across
+    micro-batches); late rows and window results are separate outputs.
+    :func:`eventide.streaming.operators.coldest_window_with_late_rows` is the
+    lighter variant driven by Spark's per-micro-batch watermark.
+    """
+    out, checkpoint = _folders(spark, "late-rows")
+    sw.run_coldest_window_stream(table_stream(spark, base, "readings"), out, checkpoint)
+    return sw.read_results(spark, out)
 
 
 def coldest_window_job(spark: SparkSession, base: str) -> DataFrame:
