@@ -49,16 +49,32 @@ MARK = StructType([StructField("max_event_ms", LongType())])
 OUTPUT_COLUMNS = ["kind", "sensor_id", "window_start", "window_end", "trigger_seq", "seq", "event_s", "temperature"]
 
 
+def _missing(err: Exception) -> bool:
+    return "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err)
+
+
 def _latest(spark: SparkSession, path: str, schema: StructType, before: int) -> DataFrame | None:
-    """State written by the newest batch before ``before``, or None."""
+    """State written by the newest batch before ``before``, or None.
+
+    Batch ids run consecutively, so the previous batch's folder is read
+    directly; the whole history is listed only when it is missing.
+    """
+    if before > 0:
+        try:
+            previous = spark.read.schema(schema).parquet(f"{path}/batch_id={before - 1}")
+            previous.limit(0).collect()
+            return previous
+        except Exception as err:
+            if not _missing(err):
+                raise
     try:
         with_batch = StructType([*schema.fields, StructField("batch_id", LongType())])
         history = spark.read.schema(with_batch).parquet(path)
+        newest = history.where(F.col("batch_id") < before).agg(F.max("batch_id")).first()[0]
     except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+        if _missing(err):
             return None
         raise
-    newest = history.where(F.col("batch_id") < before).agg(F.max("batch_id")).first()[0]
     if newest is None:
         return None
     return history.where(F.col("batch_id") == newest).drop("batch_id")
@@ -218,7 +234,7 @@ def read_results(spark: SparkSession, out: str) -> DataFrame:
     try:
         flushed = spark.read.parquet(f"{out}/flush").select(*OUTPUT_COLUMNS)
     except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+        if _missing(err):
             return batches
         raise
     return batches.unionByName(flushed)
