@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from eventide.functions import text as T
 from eventide.operators import parse
 from eventide.operators.running import running_record_count as number_rows
+from eventide.plans import sql_text
 from eventide.plans.ingest_jobs import INGEST_SENSOR_LINES_SQL
-from eventide.session import fresh_folder
+from eventide.session import fresh_folder, is_missing_path
 from eventide.sinks.files import tuple_line
 from eventide.streaming import operators as so
 from eventide.streaming import sinks
@@ -245,7 +246,7 @@ def run_record_numbers(stream: DataFrame, out: str, checkpoint: str, order: str
                 or 0
             )
         except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err):
+            if not is_missing_path(err):
                 raise
             done = 0
         batch = batch.select(order).persist()
@@ -273,7 +274,7 @@ def running_record_count(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{out}/rows").select("seq", "n")
 
 
-_TOKENS = "list_filter(regexp_split_to_array(lower(value), '[^a-z0-9_]+'), lambda x: x <> '')"
+_TOKENS = sql_text.TOKENS
 
 WORD_COUNT_TOPIC_STREAM_SQL = f"""
 WITH r AS (SELECT DISTINCT partition, "offset", value, timestamp FROM topic_messages
@@ -287,11 +288,8 @@ SELECT partition, "offset", pos, word,
 FROM o
 """
 
-_TRIM = r"regexp_replace({x}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
-_FIELDS = (
-    "CASE WHEN value <> '' AND regexp_full_match(value, ',+') THEN []::VARCHAR[] "
-    "ELSE string_split(regexp_replace(value, ',+$', ''), ',') END"
-)
+_TRIM = sql_text.TRIM
+_FIELDS = sql_text.FIELDS
 
 KAFKA_INGEST_READINGS_SQL = f"""
 WITH r AS (SELECT DISTINCT partition, "offset", value FROM topic_messages
@@ -301,8 +299,8 @@ v AS (SELECT partition, "offset", f, {_TRIM.format(x='f[2]')} AS ts, {_TRIM.form
       FROM s WHERE len(f) >= 3)
 SELECT partition, "offset", f[1] AS id, CAST(ts AS BIGINT) AS timestamp, CAST(temp AS DOUBLE) AS temperature
 FROM v
-WHERE regexp_full_match(ts, '[+-]?[0-9]+') AND TRY_CAST(ts AS BIGINT) IS NOT NULL
-  AND (regexp_full_match(temp, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') OR temp = 'NaN')
+WHERE {sql_text.INTEGER.format(x='ts')} AND TRY_CAST(ts AS BIGINT) IS NOT NULL
+  AND ({sql_text.DECIMAL.format(x='temp')} OR temp = 'NaN')
 """
 
 KAFKA_TOPIC_RELAY_SQL = """

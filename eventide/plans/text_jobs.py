@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from eventide.operators import text as ops
+from eventide.plans import sql_text
 from eventide.session import fresh_folder
 from eventide.sinks import files
 from eventide.sources import tables
@@ -77,12 +78,8 @@ def line_transform_fanout(spark: SparkSession, base: str, prefix: str = "sensor_
     return spark.read.parquet(out).select("branch", "line_id", "pos", "value", "n")
 
 
-# Split on commas with trailing empty fields dropped; a line of only commas has none.
-_FIELDS = (
-    "CASE WHEN value <> '' AND regexp_full_match(value, ',+') THEN []::VARCHAR[] "
-    "ELSE string_split(regexp_replace(value, ',+$', ''), ',') END"
-)
-_TOKENS = "list_filter(regexp_split_to_array(lower(value), '[^a-z0-9_]+'), lambda x: x <> '')"
+_FIELDS = sql_text.FIELDS
+_TOKENS = sql_text.TOKENS
 
 TOKENIZE_SQL = f"""
 WITH t AS (SELECT line_id, {_TOKENS} AS toks FROM text_lines)

@@ -45,3 +45,9 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_folder(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def is_missing_path(err: Exception) -> bool:
+    """True when a read failed because its path does not exist (yet)."""
+    text = str(err)
+    return "PATH_NOT_FOUND" in text or "does not exist" in text

@@ -31,6 +31,7 @@ from pyspark.sql.types import (
 )
 
 from eventide.operators.scan import Agg, numeric, running
+from eventide.session import is_missing_path
 from eventide.streaming.sinks import run
 
 CANDIDATE = StructType(
@@ -49,10 +50,6 @@ MARK = StructType([StructField("max_event_ms", LongType())])
 OUTPUT_COLUMNS = ["kind", "sensor_id", "window_start", "window_end", "trigger_seq", "seq", "event_s", "temperature"]
 
 
-def _missing(err: Exception) -> bool:
-    return "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err)
-
-
 def _latest(spark: SparkSession, path: str, schema: StructType, before: int) -> DataFrame | None:
     """State written by the newest batch before ``before``, or None.
 
@@ -65,14 +62,14 @@ def _latest(spark: SparkSession, path: str, schema: StructType, before: int) ->
             previous.limit(0).collect()
             return previous
         except Exception as err:
-            if not _missing(err):
+            if not is_missing_path(err):
                 raise
     try:
         with_batch = StructType([*schema.fields, StructField("batch_id", LongType())])
         history = spark.read.schema(with_batch).parquet(path)
         newest = history.where(F.col("batch_id") < before).agg(F.max("batch_id")).first()[0]
     except Exception as err:
-        if _missing(err):
+        if is_missing_path(err):
             return None
         raise
     if newest is None:
@@ -234,7 +231,7 @@ def read_results(spark: SparkSession, out: str) -> DataFrame:
     try:
         flushed = spark.read.parquet(f"{out}/flush").select(*OUTPUT_COLUMNS)
     except Exception as err:
-        if _missing(err):
+        if is_missing_path(err):
             return batches
         raise
     return batches.unionByName(flushed)
