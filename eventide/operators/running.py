@@ -213,14 +213,23 @@ def count_window_avg(
     each block are copied into the next block as a halo, so a bounded window
     per (key, block) sees all the rows it needs and no block is larger than
     ``rows_per_bucket + size - 1`` rows, however hot the key.  On large
-    input the numbered rows are staged once, as both copies read them.
+    input the numbered rows are staged once, as both copies read them; input
+    that fits one bucket takes a single window per key instead.
     """
     v = numeric(F.col(value))
     base = df.select(order, key, v.alias("__v"))
     plan = bucket_plan(base, order, rows_per_bucket)
-    numbered = running(base, key, order, [Agg("rn", F.lit(1).cast("long"), "sum")], plan=plan)
-    if plan[2] > 1:
-        numbered = stage(numbered, "row-numbers")
+    if plan[2] <= 1:
+        by_key = Window.partitionBy(key).orderBy(order)
+        last_rows = by_key.rowsBetween(-(size - 1), 0)
+        res = base.select(
+            order, key, F.row_number().over(by_key).alias("rn"),
+            (F.sum("__v").over(last_rows) / F.count("__v").over(last_rows)).alias("avg"),
+        )
+        return res.where(F.col("rn") % slide == 0).select(order, key, "avg")
+    numbered = stage(
+        running(base, key, order, [Agg("rn", F.lit(1).cast("long"), "sum")], plan=plan), "row-numbers"
+    )
     block = max(rows_per_bucket, size)
     halo = size - 1
     blk = F.floor((F.col("rn") - 1) / block).cast("long")
