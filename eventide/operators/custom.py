@@ -245,6 +245,20 @@ def _clustered(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.repartition(*keys).sortWithinPartitions(*keys)
 
 
+def _plain_keys(frame: pd.DataFrame, keys: Sequence[str]) -> tuple[pd.DataFrame, list[str]]:
+    """Timestamp keys as int64 nanoseconds: far cheaper to build and hash per row."""
+    stamps = [k for k in keys if pd.api.types.is_datetime64_any_dtype(frame[k])]
+    if not stamps:
+        return frame, stamps
+    return frame.assign(**{k: frame[k].astype("int64") for k in stamps}), stamps
+
+
+def _restore_keys(frame: pd.DataFrame, stamps: Sequence[str]) -> pd.DataFrame:
+    for k in stamps:
+        frame[k] = pd.to_datetime(frame[k].astype("int64"), unit="ns")
+    return frame
+
+
 def window_aggregate(
     df: DataFrame,
     keys: Sequence[str],
@@ -267,18 +281,23 @@ def window_aggregate(
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         accs: dict = {}
+        stamps: list[str] = []
         for batch in batches:
-            for rec in batch[keys + inputs].itertuples(index=False, name=None):
+            plain, stamps = _plain_keys(batch, keys)
+            for rec in plain[keys + inputs].itertuples(index=False, name=None):
                 k, row = rec[: len(keys)], rec[len(keys):]
                 accs[k] = agg.add(accs.get(k, agg.create()), row)
-        yield pd.DataFrame([(*k, *a) for k, a in accs.items()], columns=keys + state_names)
+        out = pd.DataFrame([(*k, *a) for k, a in accs.items()], columns=keys + state_names)
+        yield _restore_keys(out, stamps)
 
     n = len(keys)
 
     def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out, current, acc = [], None, None
+        stamps: list[str] = []
         for batch in batches:
-            for rec in batch[keys + state_names].itertuples(index=False, name=None):
+            plain, stamps = _plain_keys(batch, keys)
+            for rec in plain[keys + state_names].itertuples(index=False, name=None):
                 key, partial_acc = rec[:n], rec[n:]
                 if acc is not None and key == current:
                     acc = agg.merge(acc, partial_acc)
@@ -288,7 +307,7 @@ def window_aggregate(
                 current, acc = key, agg.merge(agg.create(), partial_acc)
         if acc is not None:
             out.append((*current, *agg.result(acc)))
-        yield pd.DataFrame(out, columns=keys + result_names)
+        yield _restore_keys(pd.DataFrame(out, columns=keys + result_names), stamps)
 
     needed = list(dict.fromkeys(keys + inputs))
     partials = df.select(*needed).mapInPandas(partial, f"{key_ddl}, {state_schema}")
