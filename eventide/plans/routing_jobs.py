@@ -6,6 +6,8 @@ under a fresh folder, and return the union read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,7 +50,7 @@ def side_output_labels(spark: SparkSession, base: str, threshold: float = 35.0)
 def select_where_sensor(spark: SparkSession, base: str, sensor: str = "sensor_1") -> DataFrame:
     """One sensor's id and temperature, as SQL over a registered view."""
     readings = tables.readings(spark, base)
-    view = "readings_" + fresh_folder(spark, "v").rsplit("-", 1)[-1]
+    view = f"readings_{uuid.uuid4().hex}"
     readings.createOrReplaceTempView(view)
     return spark.sql(
         f"SELECT seq, sensor_id, temperature FROM {view} WHERE sensor_id = :sensor",

@@ -10,6 +10,8 @@ restarted on the same checkpoint.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,7 +128,7 @@ def sql_stream_filter_job(spark: SparkSession, base: str, sensor: str = "sensor_
     Failing lines go to the quarantine output and never reach the query.
     """
     tagged = parse.classify_sensor_lines(table_stream(spark, base, "sensor_lines"))
-    view = "sensor_lines_" + fresh_folder(spark, "v").rsplit("-", 1)[-1]
+    view = f"sensor_lines_{uuid.uuid4().hex}"
     tagged.where("ok").select("line_id", "id", "timestamp", "temperature").createOrReplaceTempView(view)
     selected = spark.sql(
         f"SELECT line_id, id, temperature FROM {view} WHERE id = :sensor", args={"sensor": sensor}
