@@ -169,3 +169,36 @@ def test_coldest_window_stream_equals_batch(spark, medium):
     land(files[2:], landing, start_mtime=1_800_000_000)
     sw.run_coldest_window_stream(folder_stream(spark, landing, schema, max_files_per_trigger=1), out, ck)
     assert_same(sw.read_results(spark, out), window_jobs.COLDEST_WINDOW_JOB_SQL, medium)
+
+
+def test_user_keyed_operators_on_streams(spark, medium):
+    """User fold and user process with state, across micro-batches and a restart."""
+    from pyspark.sql import functions as F
+
+    from eventide.plans import custom_jobs
+    from eventide.streaming import custom as sc
+
+    stage, files = split_table(medium, "readings", "seq", 4)
+    work = tempfile.mkdtemp(prefix="eventide-run-")
+    schema = table(spark, medium, "readings").schema
+
+    def reduce_op(stream):
+        folded = sc.keyed_reduce(stream, "sensor_id", "seq", custom_jobs.latest_time_max_temperature,
+                                 ["event_s", "temperature"])
+        return folded.select("seq", "sensor_id", "event_s",
+                             F.when(~F.isnan("temperature"), F.col("temperature")).alias("temperature"))
+
+    def process_op(stream):
+        return sc.keyed_process(stream, "sensor_id", "seq", custom_jobs.jump_alert,
+                                "seq long, sensor_id string, temperature double, previous double",
+                                columns=["seq", "sensor_id", "temperature"])
+
+    for op, sql, name in ((reduce_op, running_jobs.ROLLING_MAX_LATEST_SQL, "reduce"),
+                          (process_op, running_jobs.JUMP_ALERTS_SQL, "process")):
+        out, ck = os.path.join(work, f"{name}-out"), os.path.join(work, f"{name}-ck")
+        target = os.path.join(work, f"{name}-landing")
+        land(files[:2], target)
+        jobs.run_append(op(folder_stream(spark, target, schema, max_files_per_trigger=1)), out, ck)
+        land(files[2:], target, start_mtime=1_800_000_000)
+        jobs.run_append(op(folder_stream(spark, target, schema, max_files_per_trigger=1)), out, ck)
+        assert_same(spark.read.parquet(out), sql, medium)
