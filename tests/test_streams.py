@@ -202,3 +202,16 @@ def test_user_keyed_operators_on_streams(spark, medium):
         land(files[2:], target, start_mtime=1_800_000_000)
         jobs.run_append(op(folder_stream(spark, target, schema, max_files_per_trigger=1)), out, ck)
         assert_same(spark.read.parquet(out), sql, medium)
+
+
+def test_session_stream_emits_final_sessions(spark, medium):
+    """Sessions closed by the watermark equal the batch sessions; only ones
+    still open at the end of the input are held back."""
+    from eventide.plans import window_jobs
+
+    streamed = jobs.session_window_stream(spark, medium)
+    batch = window_jobs.session_window_count(spark, medium)
+    assert streamed.count() > 0
+    assert streamed.exceptAll(batch).count() == 0
+    held_back = batch.exceptAll(streamed).groupBy("sensor_id").count().where("count > 1").count()
+    assert held_back == 0
