@@ -58,6 +58,25 @@ def _cols(names: Sequence[str] | str) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
 
 
+def bucket_stats(column: str) -> list[Column]:
+    """The aggregates :func:`plan_from_stats` needs, to run in any ``agg``."""
+    return [
+        F.count(F.col(column)).alias("__n"),
+        F.percentile_approx(F.col(column), [0.001, 0.999], 100).alias("__q"),
+    ]
+
+
+def plan_from_stats(row, rows_per_bucket: int) -> tuple[int, int, int]:
+    """``(low, width, buckets)`` from a row holding :func:`bucket_stats`."""
+    n = row["__n"] or 0
+    if n <= rows_per_bucket:
+        return 0, 1, 1
+    lo, hi = int(row["__q"][0]), int(row["__q"][1])
+    buckets = max(1, math.ceil(n / rows_per_bucket))
+    width = max(1, math.ceil((hi - lo + 1) / buckets))
+    return lo, width, buckets
+
+
 def bucket_plan(df: DataFrame, column: str, rows_per_bucket: int) -> tuple[int, int, int]:
     """Choose ``(low, width, buckets)`` so ranges of ``column`` hold about
     ``rows_per_bucket`` rows each.
@@ -68,17 +87,7 @@ def bucket_plan(df: DataFrame, column: str, rows_per_bucket: int) -> tuple[int,
     is enough, and it keeps the final merge small when every one of many
     thousands of map tasks sends its own sketch.
     """
-    stats = df.agg(
-        F.count(F.col(column)).alias("n"),
-        F.percentile_approx(F.col(column), [0.001, 0.999], 100).alias("q"),
-    ).first()
-    n = stats["n"] or 0
-    if n <= rows_per_bucket:
-        return 0, 1, 1
-    lo, hi = int(stats["q"][0]), int(stats["q"][1])
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    return lo, width, buckets
+    return plan_from_stats(df.agg(*bucket_stats(column)).first(), rows_per_bucket)
 
 
 def _window_expr(a: Agg, v: str, ordered: Window) -> Column:

@@ -30,7 +30,7 @@ from pyspark.sql.types import (
     BooleanType, DoubleType, LongType, StringType, StructField, StructType,
 )
 
-from eventide.operators.scan import Agg, numeric, running
+from eventide.operators.scan import DEFAULT_ROWS_PER_BUCKET, Agg, bucket_stats, numeric, plan_from_stats, running
 from eventide.session import is_missing_path
 from eventide.streaming.sinks import run
 
@@ -112,7 +112,10 @@ def coldest_window_batch(
         windows = spark.createDataFrame([], WINDOW_STATE)
 
     rows = batch.select("seq", "sensor_id", "event_s", "temperature").withColumn("event_ms", F.col("event_s") * 1000)
-    scanned = running(rows, [], "seq", [Agg("__before", F.col("event_ms"), "max", exclusive=True)])
+    stats = rows.agg(*bucket_stats("seq"), F.max("event_ms").alias("__top")).first()
+    plan = plan_from_stats(stats, DEFAULT_ROWS_PER_BUCKET)
+    batch_max = stats["__top"]
+    scanned = running(rows, [], "seq", [Agg("__before", F.col("event_ms"), "max", exclusive=True)], plan=plan)
     high = F.greatest(F.lit(carried).cast("bigint"), F.col("__before")) if carried is not None else F.col("__before")
     wm = high - F.lit(delay_ms)
     start = F.col("event_ms") - F.pmod(F.col("event_ms"), F.lit(size_ms))
@@ -152,7 +155,6 @@ def coldest_window_batch(
             .select(*_rows("refire", size_ms, F.col("seq"), "m"))
         )
 
-        batch_max = classified.agg(F.max("event_ms")).first()[0]
         known = [x for x in (carried, batch_max) if x is not None]
         new_high = max(known) if known else None
         touched = open_rows.groupBy("sensor_id", "window_start_ms").agg(
@@ -168,6 +170,7 @@ def coldest_window_batch(
                 F.min("on_min").alias("on_min"),
                 F.min("all_min").alias("all_min"),
             )
+            .persist()
         )
         next_wm = F.lit(new_high - delay_ms if new_high is not None else None).cast("bigint")
         closes = next_wm.isNotNull() & (next_wm >= F.col("window_start_ms") + size_ms - 1)
@@ -183,6 +186,7 @@ def coldest_window_batch(
             "sensor_id", "window_start_ms", (F.col("fired") | closes).alias("fired"), "on_min", "all_min"
         ).write.mode("overwrite").parquet(f"{state}/windows/batch_id={batch_id}")
         spark.createDataFrame([(new_high,)], MARK).write.mode("overwrite").parquet(f"{state}/mark/batch_id={batch_id}")
+        combined.unpersist()
     finally:
         classified.unpersist()
 
