@@ -215,3 +215,32 @@ def test_session_stream_emits_final_sessions(spark, medium):
     assert streamed.exceptAll(batch).count() == 0
     held_back = batch.exceptAll(streamed).groupBy("sensor_id").count().where("count > 1").count()
     assert held_back == 0
+
+
+def test_stateless_operators_on_streams(spark, medium):
+    """Routing and the line fan-out are the same functions on a stream: one
+    read per micro-batch, outputs partitioned by branch in a file sink."""
+    from eventide.operators import routing, text as text_ops
+
+    work = tempfile.mkdtemp(prefix="eventide-run-")
+    stage, reading_files = split_table(medium, "readings", "seq", 3)
+    readings_landing = os.path.join(work, "readings")
+    land(reading_files, readings_landing)
+    branches = routing.split_threshold(
+        folder_stream(spark, readings_landing, table(spark, medium, "readings").schema, max_files_per_trigger=1)
+    ).select("branch", "seq", "sensor_id", "event_s", "temperature")
+    out1 = os.path.join(work, "branches")
+    jobs.run_append(branches, out1, os.path.join(work, "ck1"), ["branch"])
+    got = spark.read.parquet(out1).select("branch", "seq", "sensor_id", "event_s", "temperature")
+    assert_same(got, routing_jobs.SPLIT_THRESHOLD_SQL, medium)
+
+    stage, line_files = split_table(medium, "sensor_lines", "line_id", 3)
+    lines_landing = os.path.join(work, "lines")
+    land(line_files, lines_landing)
+    fanned = text_ops.fanout(
+        folder_stream(spark, lines_landing, table(spark, medium, "sensor_lines").schema, max_files_per_trigger=1)
+    )
+    out2 = os.path.join(work, "fanout")
+    jobs.run_append(fanned, out2, os.path.join(work, "ck2"), ["branch"])
+    got2 = spark.read.parquet(out2).select("branch", "line_id", "pos", "value", "n")
+    assert_same(got2, text_jobs.LINE_TRANSFORM_FANOUT_SQL, medium)
