@@ -2,7 +2,9 @@
 
 Each job streams a table (or a landing folder) through a streaming operator
 into a sink that survives restarts, runs until the available input is
-processed (``availableNow``), and returns what the sink holds.  Checkpoints
+processed (``availableNow``), and returns what the sink holds.
+``max_files_per_trigger`` caps the files per micro-batch, which bounds how
+many rows of one key a state function sees at once.  Checkpoints
 and outputs live under fresh folders of the session's checkpoint root;
 ``run_*`` functions take explicit folders so a job can be stopped and
 restarted on the same checkpoint.
@@ -44,44 +46,83 @@ def _appended(spark: SparkSession, name: str, stream: DataFrame, partition_by=()
     return spark.read.schema(stream.schema).parquet(out)
 
 
-def running_sum_stream(spark: SparkSession, base: str) -> DataFrame:
+def running_sum_stream(
+    spark: SparkSession,
+    base: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Per sensor, for every reading of the stream, its temperature sum so far."""
-    return _appended(spark, "running-sum", so.running_sum(table_stream(spark, base, "readings")))
+    stream = table_stream(spark, base, "readings", max_files_per_trigger)
+    return _appended(spark, "running-sum", so.running_sum(stream))
 
 
-def rolling_max_record_stream(spark: SparkSession, base: str) -> DataFrame:
+def rolling_max_record_stream(
+    spark: SparkSession,
+    base: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Per sensor, for every reading of the stream, the record holding its maximum."""
-    return _appended(spark, "rolling-max", so.rolling_max_record(table_stream(spark, base, "readings")))
+    stream = table_stream(spark, base, "readings", max_files_per_trigger)
+    return _appended(spark, "rolling-max", so.rolling_max_record(stream))
 
 
-def jump_alert_stream(spark: SparkSession, base: str, threshold: float = 10.0) -> DataFrame:
+def jump_alert_stream(
+    spark: SparkSession,
+    base: str,
+    threshold: float = 10.0,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Jump alerts over the reading stream."""
-    return _appended(spark, "jump-alerts", so.jump_alerts(table_stream(spark, base, "readings"), threshold))
+    stream = table_stream(spark, base, "readings", max_files_per_trigger)
+    return _appended(spark, "jump-alerts", so.jump_alerts(stream, threshold))
 
 
-def count_window_avg_stream(spark: SparkSession, base: str) -> DataFrame:
+def count_window_avg_stream(
+    spark: SparkSession,
+    base: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Every second reading of a sensor, the mean of its last ten, over the stream."""
-    return _appended(spark, "count-window", so.count_window_avg(table_stream(spark, base, "readings")))
+    stream = table_stream(spark, base, "readings", max_files_per_trigger)
+    return _appended(spark, "count-window", so.count_window_avg(stream))
 
 
-def running_category_total_stream(spark: SparkSession, base: str) -> DataFrame:
+def running_category_total_stream(
+    spark: SparkSession,
+    base: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Running quantity per category over the order stream, one row per order."""
-    return _appended(
-        spark, "category-total", so.running_category_total(table_stream(spark, base, "order_events"))
-    )
+    stream = table_stream(spark, base, "order_events", max_files_per_trigger)
+    return _appended(spark, "category-total", so.running_category_total(stream))
 
 
-def word_count_topic_stream(spark: SparkSession, base: str) -> DataFrame:
+def word_count_topic_stream(
+    spark: SparkSession,
+    base: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Running word counts over prose records arriving on a bus topic."""
-    return _appended(spark, "topic-words", so.word_count_topic(table_stream(spark, base, "topic_messages")))
+    stream = table_stream(spark, base, "topic_messages", max_files_per_trigger)
+    return _appended(spark, "topic-words", so.word_count_topic(stream))
 
 
-def session_window_stream(spark: SparkSession, base: str, gap_s: int = 30) -> DataFrame:
+def session_window_stream(
+    spark: SparkSession,
+    base: str,
+    gap_s: int = 30,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Event-time sessions per sensor over the reading stream, closed by the watermark."""
-    return _appended(spark, "sessions", so.session_counts(table_stream(spark, base, "readings"), gap_s))
+    stream = table_stream(spark, base, "readings", max_files_per_trigger)
+    return _appended(spark, "sessions", so.session_counts(stream, gap_s))
 
 
-def late_rows_stream(spark: SparkSession, base: str) -> DataFrame:
+def late_rows_stream(
+    spark: SparkSession,
+    base: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Late readings captured over the reading stream, alongside the live window results.
 
     Runs the late-data window job (per-row watermark carried across
@@ -90,16 +131,20 @@ def late_rows_stream(spark: SparkSession, base: str) -> DataFrame:
     lighter variant driven by Spark's per-micro-batch watermark.
     """
     out, checkpoint = _folders(spark, "late-rows")
-    sw.run_coldest_window_stream(table_stream(spark, base, "readings"), out, checkpoint)
+    sw.run_coldest_window_stream(table_stream(spark, base, "readings", max_files_per_trigger), out, checkpoint)
     return sw.read_results(spark, out)
 
 
-def coldest_window_job(spark: SparkSession, base: str) -> DataFrame:
+def coldest_window_job(
+    spark: SparkSession,
+    base: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Coldest reading per sensor and 15 s window over the reading stream, with a
     per-row watermark, one minute of allowed lateness, late rows in their own
     output and the open windows flushed at the end of the input."""
     out, checkpoint = _folders(spark, "coldest-window-stream")
-    sw.run_coldest_window_stream(table_stream(spark, base, "readings"), out, checkpoint)
+    sw.run_coldest_window_stream(table_stream(spark, base, "readings", max_files_per_trigger), out, checkpoint)
     return sw.read_results(spark, out)
 
 
@@ -115,19 +160,28 @@ def run_ingest_sensor_stream(lines: DataFrame, out: str, checkpoint: str) -> Non
                out, checkpoint, ["output"])
 
 
-def ingest_sensor_stream(spark: SparkSession, base: str) -> DataFrame:
+def ingest_sensor_stream(
+    spark: SparkSession,
+    base: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Continuously parse landed sensor lines; returns the typed rows."""
     out, checkpoint = _folders(spark, "sensor-stream")
-    run_ingest_sensor_stream(table_stream(spark, base, "sensor_lines"), out, checkpoint)
+    run_ingest_sensor_stream(table_stream(spark, base, "sensor_lines", max_files_per_trigger), out, checkpoint)
     return spark.read.parquet(out).where("output = 'typed'").select("line_id", "id", "timestamp", "temperature")
 
 
-def sql_stream_filter_job(spark: SparkSession, base: str, sensor: str = "sensor_1") -> DataFrame:
+def sql_stream_filter_job(
+    spark: SparkSession,
+    base: str,
+    sensor: str = "sensor_1",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Parsed sensor lines registered as a view and filtered by SQL as they arrive.
 
     Failing lines go to the quarantine output and never reach the query.
     """
-    tagged = parse.classify_sensor_lines(table_stream(spark, base, "sensor_lines"))
+    tagged = parse.classify_sensor_lines(table_stream(spark, base, "sensor_lines", max_files_per_trigger))
     view = f"sensor_lines_{uuid.uuid4().hex}"
     tagged.where("ok").select("line_id", "id", "timestamp", "temperature").createOrReplaceTempView(view)
     selected = spark.sql(
@@ -144,13 +198,17 @@ def sql_stream_filter_job(spark: SparkSession, base: str, sensor: str = "sensor_
     )
 
 
-def kafka_ingest_readings(spark: SparkSession, base: str) -> DataFrame:
+def kafka_ingest_readings(
+    spark: SparkSession,
+    base: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Typed readings from the sensor topic, each bus record once.
 
     The table of bus records stands in for the topic; the same operator runs
     on :func:`eventide.sources.bus.read_topic`.
     """
-    tagged = so.parse_bus_readings(table_stream(spark, base, "topic_messages"))
+    tagged = so.parse_bus_readings(table_stream(spark, base, "topic_messages", max_files_per_trigger))
     rows = tagged.select(
         F.when(F.col("ok"), "typed").otherwise("quarantine").alias("output"),
         "partition", "offset", "id", "timestamp", "temperature",
@@ -161,14 +219,19 @@ def kafka_ingest_readings(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def kafka_topic_relay(spark: SparkSession, base: str) -> DataFrame:
+def kafka_topic_relay(
+    spark: SparkSession,
+    base: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Relay every non-null sensor value unchanged to an output topic.
 
     Here the output topic is a folder of records labelled with their source
     partition and offset; :func:`eventide.sinks.bus.relay_values` writes the
     same rows to a real topic.
     """
-    fresh = so.first_delivery(table_stream(spark, base, "topic_messages").where("topic = 'sensor-readings'"))
+    records = table_stream(spark, base, "topic_messages", max_files_per_trigger)
+    fresh = so.first_delivery(records.where("topic = 'sensor-readings'"))
     relayed = fresh.where(F.col("value").isNotNull()).select(
         F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"), "value"
     )
@@ -181,18 +244,27 @@ def run_counts_stream(stream: DataFrame, key: str, out: str, checkpoint: str, na
     sinks.run(sinks.upsert_log(counts, out, checkpoint))
 
 
-def word_count_stream(spark: SparkSession, base: str) -> DataFrame:
+def word_count_stream(
+    spark: SparkSession,
+    base: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Word counts over streamed prose lines, current after every micro-batch."""
     out, checkpoint = _folders(spark, "word-count-stream")
-    words = table_stream(spark, base, "text_lines").select(F.explode(T.tokens("value")).alias("word"))
+    lines = table_stream(spark, base, "text_lines", max_files_per_trigger)
+    words = lines.select(F.explode(T.tokens("value")).alias("word"))
     run_counts_stream(words, "word", out, checkpoint, "count")
     return sinks.read_upsert_log(spark, out, ["word"])
 
 
-def stream_resume_after_stop(spark: SparkSession, base: str) -> DataFrame:
+def stream_resume_after_stop(
+    spark: SparkSession,
+    base: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Rows per sensor over the reading stream, kept in a durable restartable sink."""
     out, checkpoint = _folders(spark, "resume")
-    run_counts_stream(table_stream(spark, base, "readings"), "sensor_id", out, checkpoint, "rows")
+    run_counts_stream(table_stream(spark, base, "readings", max_files_per_trigger), "sensor_id", out, checkpoint, "rows")
     return sinks.read_upsert_log(spark, out, ["sensor_id"])
 
 
@@ -221,10 +293,14 @@ def run_word_occurrences_to_text(lines: DataFrame, out: str, checkpoint: str) ->
     sinks.run(query)
 
 
-def running_word_count_to_text(spark: SparkSession, base: str) -> DataFrame:
+def running_word_count_to_text(
+    spark: SparkSession,
+    base: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Streamed word occurrences with counts so far, also written as text lines."""
     out, checkpoint = _folders(spark, "word-text")
-    run_word_occurrences_to_text(table_stream(spark, base, "text_lines"), out, checkpoint)
+    run_word_occurrences_to_text(table_stream(spark, base, "text_lines", max_files_per_trigger), out, checkpoint)
     return spark.read.parquet(f"{out}/rows").select("line_id", "pos", "word", "count")
 
 
@@ -269,10 +345,14 @@ def run_record_numbers(stream: DataFrame, out: str, checkpoint: str, order: str
     sinks.run(query)
 
 
-def running_record_count(spark: SparkSession, base: str) -> DataFrame:
+def running_record_count(
+    spark: SparkSession,
+    base: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Number every reading over the whole stream, resuming from saved counts."""
     out, checkpoint = _folders(spark, "record-count")
-    run_record_numbers(table_stream(spark, base, "readings"), out, checkpoint)
+    run_record_numbers(table_stream(spark, base, "readings", max_files_per_trigger), out, checkpoint)
     return spark.read.parquet(f"{out}/rows").select("seq", "n")
 
 
