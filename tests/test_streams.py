@@ -244,3 +244,31 @@ def test_stateless_operators_on_streams(spark, medium):
     jobs.run_append(fanned, out2, os.path.join(work, "ck2"), ["branch"])
     got2 = spark.read.parquet(out2).select("branch", "line_id", "pos", "value", "n")
     assert_same(got2, text_jobs.LINE_TRANSFORM_FANOUT_SQL, medium)
+
+
+def test_bus_ingest_across_batches_drops_redeliveries(spark, medium):
+    """Bus records landed in table order over several micro-batches: copies
+    redelivered in later batches are dropped, every record is parsed once."""
+    import pyarrow.parquet as pq
+
+    table_rows = pq.read_table(os.path.join(medium, "topic_messages.parquet"))
+    stage = tempfile.mkdtemp(prefix="eventide-stage-")
+    size = -(-table_rows.num_rows // 4)
+    files = []
+    for i in range(4):
+        path = os.path.join(stage, f"part-{i:03d}.parquet")
+        pq.write_table(table_rows.slice(i * size, size), path)
+        files.append(path)
+    work = tempfile.mkdtemp(prefix="eventide-run-")
+    landing, out, ck = (os.path.join(work, d) for d in ("landing", "out", "ck"))
+    land(files[:2], landing)
+    schema = table(spark, medium, "topic_messages").schema
+
+    def run_once():
+        tagged = so.parse_bus_readings(folder_stream(spark, landing, schema, max_files_per_trigger=1))
+        jobs.run_append(tagged.where("ok").select("partition", "offset", "id", "timestamp", "temperature"), out, ck)
+
+    run_once()
+    land(files[2:], landing, start_mtime=1_800_000_000)
+    run_once()
+    assert_same(spark.read.parquet(out), jobs.KAFKA_INGEST_READINGS_SQL, medium)
