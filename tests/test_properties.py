@@ -99,3 +99,34 @@ def test_record_numbers_and_first_fields(spark, rows, seed, split):
                 top = v if top is None else max(top, v)
             assert first[seq]["event_s"] == key_rows[0][2]
             assert first[seq]["temperature"] == top
+
+
+TIMES = st.lists(
+    st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 200)), min_size=1, max_size=50
+)
+
+
+@PROFILE
+@given(rows=TIMES, seed=st.integers(0, 1000), split=st.sampled_from([1_000_000, 4]))
+def test_sessions(spark, rows, seed, split):
+    from eventide.operators import windows
+
+    order = list(range(len(rows)))
+    random.Random(seed).shuffle(order)
+    data = [(seq, key, t, 1.0) for (key, t), seq in zip(rows, order)]
+    df = spark.createDataFrame(data, SCHEMA)
+    got = sorted(
+        (r["sensor_id"] or "", int(r["session_start"].timestamp()), int(r["session_end"].timestamp()), r["count"])
+        for r in windows.session_count(df, gap_s=30, rows_per_bucket=split).collect()
+    )
+    want = []
+    for key in {k for k, _ in rows}:
+        times = sorted(t for k, t in rows if k == key)
+        start, last, n = times[0], times[0], 1
+        for t in times[1:]:
+            if t - last > 30:
+                want.append((key or "", start, last + 30, n))
+                start, n = t, 0
+            last, n = t, n + 1
+        want.append((key or "", start, last + 30, n))
+    assert got == sorted(want)
