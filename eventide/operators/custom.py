@@ -269,9 +269,11 @@ def window_aggregate(
 ) -> DataFrame:
     """Aggregate each group of ``keys`` with an incremental user aggregate.
 
-    Every task first folds its own rows into one accumulator per group
-    (map-side combine); only those partials are shuffled, clustered by key,
-    and merged and finished many groups per Arrow batch.
+    Every task first sorts its own rows by key (Spark's spillable sort, no
+    shuffle) and folds each run of a key into one accumulator, emitted as
+    soon as the run ends, so memory holds one group at a time (map-side
+    combine).  Only those partials are shuffled, clustered by key, and merged
+    and finished many groups per Arrow batch.
     """
     keys, inputs = list(keys), list(inputs)
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
@@ -279,18 +281,23 @@ def window_aggregate(
     state_names = [f.name for f in StructType.fromDDL(state_schema).fields]
     result_names = [f.name for f in StructType.fromDDL(result_schema).fields]
 
+    n = len(keys)
+
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        accs: dict = {}
-        stamps: list[str] = []
+        current, acc = None, None
         for batch in batches:
             plain, stamps = _plain_keys(batch, keys)
+            done = []
             for rec in plain[keys + inputs].itertuples(index=False, name=None):
-                k, row = rec[: len(keys)], rec[len(keys):]
-                accs[k] = agg.add(accs.get(k, agg.create()), row)
-        out = pd.DataFrame([(*k, *a) for k, a in accs.items()], columns=keys + state_names)
-        yield _restore_keys(out, stamps)
-
-    n = len(keys)
+                k, row = rec[:n], rec[n:]
+                if acc is not None and k != current:
+                    done.append((*current, *acc))
+                    acc = None
+                current = k
+                acc = agg.add(agg.create() if acc is None else acc, row)
+            yield _restore_keys(pd.DataFrame(done, columns=keys + state_names), stamps)
+        if acc is not None:
+            yield _restore_keys(pd.DataFrame([(*current, *acc)], columns=keys + state_names), stamps)
 
     def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out, current, acc = [], None, None
@@ -310,7 +317,7 @@ def window_aggregate(
         yield _restore_keys(pd.DataFrame(out, columns=keys + result_names), stamps)
 
     needed = list(dict.fromkeys(keys + inputs))
-    partials = df.select(*needed).mapInPandas(partial, f"{key_ddl}, {state_schema}")
+    partials = df.select(*needed).sortWithinPartitions(*keys).mapInPandas(partial, f"{key_ddl}, {state_schema}")
     return _clustered(partials, keys).mapInPandas(final, f"{key_ddl}, {result_schema}")
 
 
