@@ -118,6 +118,19 @@ def session_window_stream(
     return _appended(spark, "sessions", so.session_counts(stream, gap_s))
 
 
+def tumbling_min_by_stream(
+    spark: SparkSession,
+    base: str,
+    size_s: int = 15,
+    delay: str = "0 seconds",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Coldest reading per sensor and event-time window over the reading stream,
+    appended once Spark's watermark closes the window."""
+    stream = table_stream(spark, base, "readings", max_files_per_trigger)
+    return _appended(spark, "coldest-per-window", so.coldest_per_window(stream, size_s, delay))
+
+
 def late_rows_stream(
     spark: SparkSession,
     base: str,

@@ -272,3 +272,12 @@ def test_bus_ingest_across_batches_drops_redeliveries(spark, medium):
     land(files[2:], landing, start_mtime=1_800_000_000)
     run_once()
     assert_same(spark.read.parquet(out), jobs.KAFKA_INGEST_READINGS_SQL, medium)
+
+
+def test_tumbling_min_by_stream_windows_are_final(spark, medium):
+    """Every window the stream emits equals the batch job's window."""
+    from eventide.plans import window_jobs
+
+    streamed = jobs.tumbling_min_by_stream(spark, medium)
+    assert streamed.count() > 0
+    assert streamed.exceptAll(window_jobs.tumbling_min_by(spark, medium)).count() == 0
