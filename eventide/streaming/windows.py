@@ -50,13 +50,14 @@ MARK = StructType([StructField("max_event_ms", LongType())])
 OUTPUT_COLUMNS = ["kind", "sensor_id", "window_start", "window_end", "trigger_seq", "seq", "event_s", "temperature"]
 
 
-def _latest(spark: SparkSession, path: str, schema: StructType, before: int) -> DataFrame | None:
-    """State written by the newest batch before ``before``, or None.
+def _latest(spark: SparkSession, path: str, schema: StructType, before: int | None) -> DataFrame | None:
+    """State written by the newest batch before ``before`` (any batch when
+    None), or None when there is none.
 
     Batch ids run consecutively, so the previous batch's folder is read
     directly; the whole history is listed only when it is missing.
     """
-    if before > 0:
+    if before is not None and before > 0:
         try:
             previous = spark.read.schema(schema).parquet(f"{path}/batch_id={before - 1}")
             previous.limit(0).collect()
@@ -67,7 +68,8 @@ def _latest(spark: SparkSession, path: str, schema: StructType, before: int) ->
     try:
         with_batch = StructType([*schema.fields, StructField("batch_id", LongType())])
         history = spark.read.schema(with_batch).parquet(path)
-        newest = history.where(F.col("batch_id") < before).agg(F.max("batch_id")).first()[0]
+        earlier = history if before is None else history.where(F.col("batch_id") < before)
+        newest = earlier.agg(F.max("batch_id")).first()[0]
     except Exception as err:
         if is_missing_path(err):
             return None
@@ -221,7 +223,7 @@ def run_coldest_window_stream(
     )
     run(query)
     if flush:
-        windows = _latest(spark, f"{state}/windows", WINDOW_STATE, 1 << 62)
+        windows = _latest(spark, f"{state}/windows", WINDOW_STATE, None)
         if windows is None:
             windows = spark.createDataFrame([], WINDOW_STATE)
         _fire(windows.where(~F.col("fired")), size_ms).select(*OUTPUT_COLUMNS).write.mode("overwrite").parquet(
