@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import personal_data, secrets, spans
+from eventide.llm.near_duplicates import near_duplicate_groups
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -39,3 +40,8 @@ def personal_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(by_kind("known"), 256).alias("base_sha256"),
         by_kind("personal").alias("spans"),
     )
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of nearly equal texts, compared by four-word shingles."""
+    return near_duplicate_groups(documents(spark, sf_dir), shingle_words=4)
