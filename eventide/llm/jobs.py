@@ -7,11 +7,30 @@ output, which is easy to compare between runs.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import personal_data, secrets, spans
+from eventide.llm.byte_pair import Tokenizer, encode_texts
+from eventide.llm.mixing import sample_mixture
 from eventide.llm.near_duplicates import near_duplicate_groups
+from eventide.llm.quality import resample
+from eventide.llm.sharding import shard_by_size
+from eventide.llm.url_filter import judge_pages
+from eventide.llm.vector_duplicates import near_duplicate_vectors
+
+VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+
+# Host with its subdomains, beginning of the path, and what happens to the page.
+URL_RULES = (
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+)
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -45,3 +64,47 @@ def personal_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of nearly equal texts, compared by four-word shingles."""
     return near_duplicate_groups(documents(spark, sf_dir), shingle_words=4)
+
+
+def mixture_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents drawn so that sources, languages and topics meet their target shares."""
+    return sample_mixture(documents(spark, sf_dir), keep=["doc_id", "source", "lang"])
+
+
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's place in 40 shards of nearly equal bytes."""
+    placed = shard_by_size(documents(spark, sf_dir), 40, keep=["doc_id"])
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def byte_pair_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Token count of every document, with digests of its ids and of the text they decode to."""
+    tokenizer = Tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    encoded = encode_texts(documents(spark, sf_dir), tokenizer, keep=["doc_id"])
+    return encoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"),
+    )
+
+
+def good_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents drawn as good text by importance resampling."""
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    return resample(documents(spark, sf_dir), labels, keep=["doc_id"])
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, and the rule that says so."""
+    rules = spark.range(1).select(
+        F.inline(F.array(*[F.struct(*[F.lit(x).alias(n) for x, n in zip(r, ("host", "path", "verdict"))]) for r in URL_RULES]))
+    )
+    return judge_pages(spark.read.parquet(f"{sf_dir}/pages.parquet"), rules, keep=["page_id"])
+
+
+def vector_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and group of every vector among those of its label."""
+    return near_duplicate_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
