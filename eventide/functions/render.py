@@ -11,19 +11,21 @@ from eventide.functions.text import as_col
 def plain_double(c: Column | str) -> Column:
     """Shortest decimal that reads back as the same double, never in E notation.
 
-    Spark already prints the shortest digits (``36.0``, ``35.8``); only its
-    scientific form for very small or large magnitudes is expanded, through an
-    exact decimal, with trailing zeros trimmed to one digit after the point.
-    NaN prints as ``NaN`` and null stays null.
+    Spark already prints the shortest digits (``36.0``, ``1.5E20``); for the
+    scientific form, the point moves within these digits and zeros fill the
+    rest.  NaN prints as ``NaN`` and null stays null.
     """
     v = as_col(c)
     s = v.cast("string")
-    expanded = F.regexp_replace(
-        F.regexp_replace(s.try_cast("decimal(38,19)").cast("string"), r"0+\z", ""), r"\.\z", ".0"
-    )
-    return F.when(F.isnan(v), F.lit("NaN")).when(
-        s.contains("E"), F.coalesce(expanded, s)
-    ).otherwise(s)
+    part = lambda i: F.regexp_extract(s, r"^(-?)(\d)\.(\d+)E(-?\d+)$", i)
+    digits = F.concat(part(2), F.regexp_replace(part(3), r"0+$", ""))
+    power = part(4).try_cast("int")
+    whole = F.rpad(digits, power + 1, "0")
+    rest = F.substring(digits, power + 2, F.length(digits))
+    large = F.concat(whole, F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    moved = F.concat(part(1), F.when(power >= 0, large).otherwise(small))
+    return F.when(s.contains("E"), moved).otherwise(s)
 
 
 def sensor_reading(

@@ -31,6 +31,8 @@ from pyspark.sql.types import StructType
 
 from eventide.operators.scan import DEFAULT_ROWS_PER_BUCKET, bucket_plan
 
+OUTPUT_ROWS = 10_000
+
 
 def map_rows(df: DataFrame, fn: Callable[..., pd.Series], inputs: Sequence[str], name: str, dtype: str) -> DataFrame:
     """Add column ``name`` = ``fn(*input series)``, a vectorised pandas function."""
@@ -57,7 +59,7 @@ def flat_map(
         def eval(self, *args: Any) -> Iterator[tuple]:
             yield from fn(*args)
 
-    table_fn = udtf(Rows, returnType=schema)
+    table_fn = udtf(Rows, returnType=schema, useArrow=True)
     out = df.lateralJoin(table_fn(*[F.col(c).outer() for c in inputs]))
     names = [f.name for f in StructType.fromDDL(schema).fields]
     return out.select(*keep, *names)
@@ -104,18 +106,29 @@ def keyed_reduce(
     fn: Callable[[tuple, tuple], tuple],
     values: Sequence[str],
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    associative: bool = False,
 ) -> DataFrame:
     """Fold each key's rows in ``order`` with ``fn(acc, row)``, emitting the fold at every row.
 
     ``fn`` takes and returns tuples of ``values``; the first row of a key
-    passes unchanged.  Missing numbers arrive as NaN, as in pandas.  ``fn``
-    must be associative: rows are folded per (key, order range) in parallel,
-    each range's total is folded into the carry of the next, and each range
-    is folded again from its carry.
+    passes unchanged.  Missing numbers arrive as NaN, as in pandas.
+
+    Each key's rows stream through one task, in order.  Say ``associative``
+    when ``fn(fn(a, b), c)`` equals ``fn(a, fn(b, c))``: then rows are folded
+    per (key, order range) in parallel, each range's total is folded into the
+    carry of the next, and each range is folded again from its carry.
     """
     values = list(values)
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     cols = [key, order, *values]
+    if not associative:
+
+        def fold(k: Any, row: tuple, state: dict) -> list[tuple]:
+            new = tuple(row[2:])
+            state["acc"] = tuple(fn(state["acc"], new)) if "acc" in state else new
+            return [(row[0], row[1], *state["acc"])]
+
+        return keyed_process(df, key, order, fold, ", ".join(f"`{c}` {types[c]}" for c in cols), cols)
     lo, width, buckets = bucket_plan(df, order, rows_per_bucket)
     staged = df.select(*cols).withColumn(
         "__bucket", F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("long")
@@ -312,6 +325,9 @@ def window_aggregate(
                 if acc is not None:
                     out.append((*current, *agg.result(acc)))
                 current, acc = key, agg.merge(agg.create(), partial_acc)
+            if out:
+                yield _restore_keys(pd.DataFrame(out, columns=keys + result_names), stamps)
+                out = []
         if acc is not None:
             out.append((*current, *agg.result(acc)))
         yield _restore_keys(pd.DataFrame(out, columns=keys + result_names), stamps)
@@ -339,7 +355,11 @@ def window_apply(
         out = []
         for key, rows in _sorted_groups(batches, keys):
             out.extend(fn(key, rows))
-        yield pd.DataFrame(out, columns=names)
+            if len(out) >= OUTPUT_ROWS:
+                yield pd.DataFrame(out, columns=names)
+                out = []
+        if out:
+            yield pd.DataFrame(out, columns=names)
 
     return _clustered(df, keys).mapInPandas(run, schema)
 

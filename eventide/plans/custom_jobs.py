@@ -79,7 +79,8 @@ def keyed_reduce(spark: SparkSession, base: str) -> DataFrame:
     """Fold each sensor's readings into (latest event time, highest temperature)."""
     readings = tables.readings(spark, base)
     folded = custom.keyed_reduce(
-        readings, "sensor_id", "seq", latest_time_max_temperature, ["event_s", "temperature"]
+        readings, "sensor_id", "seq", latest_time_max_temperature, ["event_s", "temperature"],
+        associative=True,
     )
     return folded.select(
         "seq", "sensor_id", "event_s",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.render import sensor_reading
 from eventide.operators import partitioning, routing
-from eventide.session import fresh_folder
+from eventide.session import fresh_folder, write_branches
 from eventide.sinks import console
 from eventide.sources import tables
 
@@ -30,21 +30,16 @@ def project_id_temperature(spark: SparkSession, base: str) -> DataFrame:
 
 def split_threshold(spark: SparkSession, base: str, threshold: float = 35.0) -> DataFrame:
     """High and low branches written as separate outputs; returns both read back."""
-    out = fresh_folder(spark, "threshold-branches")
     tagged = routing.split_threshold(tables.readings(spark, base), threshold)
-    tagged.select("branch", "seq", "sensor_id", "event_s", "temperature").write.partitionBy(
-        "branch"
-    ).parquet(out)
-    return spark.read.parquet(out).select("branch", "seq", "sensor_id", "event_s", "temperature")
+    return write_branches(
+        tagged.select("branch", "seq", "sensor_id", "event_s", "temperature"), "threshold-branches", "branch"
+    )
 
 
 def side_output_labels(spark: SparkSession, base: str, threshold: float = 35.0) -> DataFrame:
     """Labelled text per branch, each branch written as its own output."""
-    out = fresh_folder(spark, "side-outputs")
-    routing.side_output_labels(tables.readings(spark, base), threshold).write.partitionBy(
-        "branch"
-    ).parquet(out)
-    return spark.read.parquet(out).select("seq", "line")
+    labels = routing.side_output_labels(tables.readings(spark, base), threshold)
+    return write_branches(labels, "side-outputs", "branch").select("seq", "line")
 
 
 def select_where_sensor(spark: SparkSession, base: str, sensor: str = "sensor_1") -> DataFrame:

@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 
 from eventide.functions import text as T
 from eventide.operators import parse
+from eventide.operators import running as running_ops
 from eventide.operators.running import running_record_count as number_rows
 from eventide.plans import sql_text
 from eventide.plans.ingest_jobs import INGEST_SENSOR_LINES_SQL
-from eventide.session import fresh_folder, is_missing_path
+from eventide.session import fresh_folder
 from eventide.sinks.files import tuple_line
+from eventide.streaming import history
 from eventide.streaming import operators as so
 from eventide.streaming import sinks
 from eventide.streaming import windows as sw
@@ -46,14 +48,25 @@ def _appended(spark: SparkSession, name: str, stream: DataFrame, partition_by=()
     return spark.read.schema(stream.schema).parquet(out)
 
 
+def _readings(spark: SparkSession, base: str, max_files_per_trigger: int | None) -> DataFrame:
+    stream = table_stream(spark, base, "readings", max_files_per_trigger)
+    return stream.select("seq", "sensor_id", "event_s", "temperature")
+
+
+def _running(spark: SparkSession, name: str, stream: DataFrame, operate, summarise) -> DataFrame:
+    out, checkpoint = _folders(spark, name)
+    history.run_running(stream, operate, summarise, out, checkpoint)
+    return history.read_batches(spark, out)
+
+
 def running_sum_stream(
     spark: SparkSession,
     base: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Per sensor, for every reading of the stream, its temperature sum so far."""
-    stream = table_stream(spark, base, "readings", max_files_per_trigger)
-    return _appended(spark, "running-sum", so.running_sum(stream))
+    readings = _readings(spark, base, max_files_per_trigger)
+    return _running(spark, "running-sum", readings, running_ops.running_sum, history.keep_total("sensor_id", "temperature"))
 
 
 def rolling_max_record_stream(
@@ -62,8 +75,10 @@ def rolling_max_record_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Per sensor, for every reading of the stream, the record holding its maximum."""
-    stream = table_stream(spark, base, "readings", max_files_per_trigger)
-    return _appended(spark, "rolling-max", so.rolling_max_record(stream))
+    readings = _readings(spark, base, max_files_per_trigger)
+    return _running(
+        spark, "rolling-max", readings, running_ops.rolling_max_record, history.keep_highest("sensor_id", "temperature")
+    )
 
 
 def jump_alert_stream(
@@ -73,8 +88,9 @@ def jump_alert_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Jump alerts over the reading stream."""
-    stream = table_stream(spark, base, "readings", max_files_per_trigger)
-    return _appended(spark, "jump-alerts", so.jump_alerts(stream, threshold))
+    readings = _readings(spark, base, max_files_per_trigger)
+    alerts = lambda rows: running_ops.jump_alerts(rows, threshold)
+    return _running(spark, "jump-alerts", readings, alerts, history.keep_last("sensor_id"))
 
 
 def count_window_avg_stream(
@@ -83,8 +99,8 @@ def count_window_avg_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Every second reading of a sensor, the mean of its last ten, over the stream."""
-    stream = table_stream(spark, base, "readings", max_files_per_trigger)
-    return _appended(spark, "count-window", so.count_window_avg(stream))
+    readings = _readings(spark, base, max_files_per_trigger)
+    return _running(spark, "count-window", readings, running_ops.count_window_avg, history.keep_tail("sensor_id", 10, 2))
 
 
 def running_category_total_stream(
@@ -93,8 +109,21 @@ def running_category_total_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Running quantity per category over the order stream, one row per order."""
-    stream = table_stream(spark, base, "order_events", max_files_per_trigger)
-    return _appended(spark, "category-total", so.running_category_total(stream))
+    orders = table_stream(spark, base, "order_events", max_files_per_trigger)
+    orders = orders.select("seq", "category", F.col("quantity").cast("long").alias("quantity"))
+    return _running(spark, "category-total", orders, running_ops.running_total, history.keep_total("category", "quantity"))
+
+
+def run_topic_words(records: DataFrame, out: str, checkpoint: str, topic: str = "prose-lines") -> None:
+    """Count the words of a bus topic's records as they arrive, each record once."""
+    order = ["micros", "partition", "offset"]
+
+    def process(batch: DataFrame, memory: history.Memory) -> None:
+        fresh = history.fresh_records(batch.where(F.col("topic") == topic), memory)
+        lines = fresh.where("value is not null").withColumn("micros", F.unix_micros("timestamp"))
+        history.write_batch(history.count_words(lines, order, memory).drop("micros"), out, memory)
+
+    history.run_batches(records, process, checkpoint)
 
 
 def word_count_topic_stream(
@@ -103,8 +132,24 @@ def word_count_topic_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Running word counts over prose records arriving on a bus topic."""
-    stream = table_stream(spark, base, "topic_messages", max_files_per_trigger)
-    return _appended(spark, "topic-words", so.word_count_topic(stream))
+    out, checkpoint = _folders(spark, "topic-words")
+    run_topic_words(table_stream(spark, base, "topic_messages", max_files_per_trigger), out, checkpoint)
+    return history.read_batches(spark, out)
+
+
+def run_sessions(readings: DataFrame, out: str, checkpoint: str, gap_s: int = 30, lateness_s: int = 172_800) -> DataFrame:
+    """Sessions of streamed readings; rows up to ``lateness_s`` late still extend or join them."""
+    single = lambda rows: rows.select(
+        "sensor_id", F.col("event_s").alias("start"), F.col("event_s").alias("last"), F.lit(1).cast("long").alias("count")
+    )
+    merge = lambda spans: history.merge_sessions(spans, gap_s)
+    found = history.run_windows(readings, single, merge, out, checkpoint, gap_s, lateness_s)
+    return found.select(
+        "sensor_id",
+        F.timestamp_seconds("start").alias("session_start"),
+        F.timestamp_seconds(F.col("last") + gap_s).alias("session_end"),
+        "count",
+    )
 
 
 def session_window_stream(
@@ -114,21 +159,34 @@ def session_window_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Event-time sessions per sensor over the reading stream, closed by the watermark."""
-    stream = table_stream(spark, base, "readings", max_files_per_trigger)
-    return _appended(spark, "sessions", so.session_counts(stream, gap_s))
+    out, checkpoint = _folders(spark, "sessions")
+    return run_sessions(table_stream(spark, base, "readings", max_files_per_trigger), out, checkpoint, gap_s)
+
+
+def run_coldest(readings: DataFrame, out: str, checkpoint: str, size_s: int = 15, lateness_s: int = 172_800) -> DataFrame:
+    """Coldest reading per sensor and window of a stream; rows up to ``lateness_s`` late still count."""
+    start = F.col("event_s") - F.pmod("event_s", F.lit(size_s))
+    numbers = lambda rows: rows.where("temperature is not null and not isnan(temperature)").select(
+        "sensor_id", start.alias("start"), (start + size_s).alias("last"), "seq", "event_s", "temperature"
+    )
+    found = history.run_windows(readings, numbers, history.coldest_rows, out, checkpoint, 0, lateness_s)
+    return found.select(
+        "sensor_id",
+        F.timestamp_seconds("start").alias("window_start"),
+        F.timestamp_seconds("last").alias("window_end"),
+        "seq", "event_s", "temperature",
+    )
 
 
 def tumbling_min_by_stream(
     spark: SparkSession,
     base: str,
     size_s: int = 15,
-    delay: str = "0 seconds",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Coldest reading per sensor and event-time window over the reading stream,
-    appended once Spark's watermark closes the window."""
-    stream = table_stream(spark, base, "readings", max_files_per_trigger)
-    return _appended(spark, "coldest-per-window", so.coldest_per_window(stream, size_s, delay))
+    """Coldest reading per sensor and event-time window over the reading stream, late rows included."""
+    out, checkpoint = _folders(spark, "coldest-per-window")
+    return run_coldest(table_stream(spark, base, "readings", max_files_per_trigger), out, checkpoint, size_s)
 
 
 def late_rows_stream(
@@ -136,16 +194,13 @@ def late_rows_stream(
     base: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Late readings captured over the reading stream, alongside the live window results.
+    """Readings that come more than a minute after their window closed, over the reading stream.
 
-    Runs the late-data window job (per-row watermark carried across
-    micro-batches); late rows and window results are separate outputs.
-    :func:`eventide.streaming.operators.coldest_window_with_late_rows` is the
-    lighter variant driven by Spark's per-micro-batch watermark.
+    The live window results go to their own output of the same run.
     """
-    out, checkpoint = _folders(spark, "late-rows")
-    sw.run_coldest_window_stream(table_stream(spark, base, "readings", max_files_per_trigger), out, checkpoint)
-    return sw.read_results(spark, out)
+    return coldest_window_job(spark, base, max_files_per_trigger).where("kind = 'late'").select(
+        "seq", "sensor_id", "event_s", "temperature", "window_start"
+    )
 
 
 def coldest_window_job(
@@ -181,7 +236,8 @@ def ingest_sensor_stream(
     """Continuously parse landed sensor lines; returns the typed rows."""
     out, checkpoint = _folders(spark, "sensor-stream")
     run_ingest_sensor_stream(table_stream(spark, base, "sensor_lines", max_files_per_trigger), out, checkpoint)
-    return spark.read.parquet(out).where("output = 'typed'").select("line_id", "id", "timestamp", "temperature")
+    schema = "line_id long, id string, timestamp long, temperature double, value string, output string"
+    return spark.read.schema(schema).parquet(out).where("output = 'typed'").select("line_id", "id", "timestamp", "temperature")
 
 
 def sql_stream_filter_job(
@@ -211,6 +267,32 @@ def sql_stream_filter_job(
     )
 
 
+def run_bus_ingest(records: DataFrame, out: str, checkpoint: str, topic: str = "sensor-readings") -> None:
+    """Parse a bus topic's records as they arrive, each once; typed rows and failures land apart.
+
+    ``records`` may come from :func:`eventide.sources.bus.read_topic`.
+    """
+
+    def process(batch: DataFrame, memory: history.Memory) -> None:
+        tagged = so.parse_bus_values(history.fresh_records(batch.where(F.col("topic") == topic), memory))
+        typed = tagged.where("ok").select("partition", "offset", "id", "timestamp", "temperature")
+        history.write_batch(typed, f"{out}/typed", memory)
+        history.write_batch(tagged.where("not ok").select("partition", "offset", "value"), f"{out}/quarantine", memory)
+
+    history.run_batches(records, process, checkpoint)
+
+
+def run_bus_relay(records: DataFrame, out: str, checkpoint: str, topic: str = "sensor-readings") -> None:
+    """Pass on every non-null value of a bus topic unchanged, each record once."""
+
+    def process(batch: DataFrame, memory: history.Memory) -> None:
+        fresh = history.fresh_records(batch.where(F.col("topic") == topic), memory).where("value is not null")
+        names = {"source_partition": "partition", "source_offset": "offset", "value": "value"}
+        history.write_batch(fresh.select(*[F.col(c).alias(n) for n, c in names.items()]), out, memory)
+
+    history.run_batches(records, process, checkpoint)
+
+
 def kafka_ingest_readings(
     spark: SparkSession,
     base: str,
@@ -221,15 +303,9 @@ def kafka_ingest_readings(
     The table of bus records stands in for the topic; the same operator runs
     on :func:`eventide.sources.bus.read_topic`.
     """
-    tagged = so.parse_bus_readings(table_stream(spark, base, "topic_messages", max_files_per_trigger))
-    rows = tagged.select(
-        F.when(F.col("ok"), "typed").otherwise("quarantine").alias("output"),
-        "partition", "offset", "id", "timestamp", "temperature",
-        F.when(~F.col("ok"), F.col("value")).alias("value"),
-    )
-    return _appended(spark, "bus-readings", rows, ["output"]).where("output = 'typed'").select(
-        "partition", "offset", "id", "timestamp", "temperature"
-    )
+    out, checkpoint = _folders(spark, "bus-readings")
+    run_bus_ingest(table_stream(spark, base, "topic_messages", max_files_per_trigger), out, checkpoint)
+    return history.read_batches(spark, f"{out}/typed")
 
 
 def kafka_topic_relay(
@@ -243,12 +319,9 @@ def kafka_topic_relay(
     partition and offset; :func:`eventide.sinks.bus.relay_values` writes the
     same rows to a real topic.
     """
-    records = table_stream(spark, base, "topic_messages", max_files_per_trigger)
-    fresh = so.first_delivery(records.where("topic = 'sensor-readings'"))
-    relayed = fresh.where(F.col("value").isNotNull()).select(
-        F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"), "value"
-    )
-    return _appended(spark, "relay", relayed).dropDuplicates(["source_partition", "source_offset"])
+    out, checkpoint = _folders(spark, "relay")
+    run_bus_relay(table_stream(spark, base, "topic_messages", max_files_per_trigger), out, checkpoint)
+    return history.read_batches(spark, out)
 
 
 def run_counts_stream(stream: DataFrame, key: str, out: str, checkpoint: str, name: str) -> None:
@@ -287,23 +360,17 @@ def run_word_occurrences_to_text(lines: DataFrame, out: str, checkpoint: str) ->
     Each micro-batch is computed once, kept while both outputs are written
     under its batch id, and rewritten whole if the batch is replayed.
     """
-    counted = so.running_word_count(lines.select("line_id", "value"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def process(batch: DataFrame, memory: history.Memory) -> None:
+        counted = history.count_words(batch, ["line_id"], memory).persist()
         try:
-            batch.write.mode("overwrite").parquet(f"{out}/rows/batch_id={batch_id}")
-            batch.select(tuple_line("word", "count").alias("value")).write.mode("overwrite").text(
-                f"{out}/text/batch_id={batch_id}"
-            )
+            history.write_batch(counted, f"{out}/rows", memory)
+            lines_out = counted.select(tuple_line("word", "count").alias("value"))
+            lines_out.write.mode("overwrite").text(f"{out}/text/batch_id={memory.batch_id}")
         finally:
-            batch.unpersist()
+            counted.unpersist()
 
-    query = (
-        counted.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-        .foreachBatch(write).trigger(availableNow=True).start()
-    )
-    sinks.run(query)
+    history.run_batches(lines, process, checkpoint)
 
 
 def running_word_count_to_text(
@@ -320,42 +387,17 @@ def running_word_count_to_text(
 def run_record_numbers(stream: DataFrame, out: str, checkpoint: str, order: str = "seq") -> None:
     """Number streamed rows 1, 2, 3 ... across micro-batches and restarts.
 
-    Every micro-batch records its row count under its batch id next to the
-    numbered rows; the next batch starts from the sum of the committed
-    counts, so a restart from the checkpoint continues the numbering and a
-    replayed batch rewrites the same numbers.
+    The count so far lies in the checkpoint, so a restart continues the
+    numbering wherever the output goes, and a repeated batch gets the same numbers.
     """
-    spark = stream.sparkSession
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        try:
-            done = (
-                spark.read.parquet(f"{out}/counts")
-                .where(F.col("batch_id") < batch_id)
-                .agg(F.sum("rows"))
-                .first()[0]
-                or 0
-            )
-        except Exception as err:
-            if not is_missing_path(err):
-                raise
-            done = 0
-        batch = batch.select(order).persist()
-        try:
-            numbered = number_rows(batch, order).select(order, (F.col("n") + F.lit(done)).alias("n"))
-            numbered.write.mode("overwrite").parquet(f"{out}/rows/batch_id={batch_id}")
-            rows = batch.count()
-            spark.createDataFrame([(rows,)], "rows long").write.mode("overwrite").parquet(
-                f"{out}/counts/batch_id={batch_id}"
-            )
-        finally:
-            batch.unpersist()
+    def process(batch: DataFrame, memory: history.Memory) -> None:
+        done = (memory.read("count", "rows long").first() or [0])[0]
+        numbered = number_rows(batch.select(order), order).select(order, (F.col("n") + F.lit(done)).alias("n"))
+        history.write_batch(numbered, f"{out}/rows", memory)
+        memory.write("count", batch.agg((F.count("*") + F.lit(done)).alias("rows")))
 
-    query = (
-        stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-        .foreachBatch(write).trigger(availableNow=True).start()
-    )
-    sinks.run(query)
+    history.run_batches(stream, process, checkpoint)
 
 
 def running_record_count(

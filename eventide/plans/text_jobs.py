@@ -12,7 +12,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from eventide.operators import text as ops
 from eventide.plans import sql_text
-from eventide.session import fresh_folder
+from eventide.session import fresh_folder, write_branches
 from eventide.sinks import files
 from eventide.sources import tables
 
@@ -73,9 +73,8 @@ def line_transform_fanout(spark: SparkSession, base: str, prefix: str = "sensor_
     One scan builds every output row of a line at once; the write is
     partitioned by branch, so each branch lands in its own folder.
     """
-    out = fresh_folder(spark, "line-fanout")
-    ops.fanout(tables.sensor_lines(spark, base), prefix).write.partitionBy("branch").parquet(out)
-    return spark.read.parquet(out).select("branch", "line_id", "pos", "value", "n")
+    rows = ops.fanout(tables.sensor_lines(spark, base), prefix)
+    return write_branches(rows, "line-fanout", "branch").select("branch", "line_id", "pos", "value", "n")
 
 
 _FIELDS = sql_text.FIELDS

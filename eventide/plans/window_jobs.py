@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import lateness, windows
-from eventide.session import fresh_folder
+from eventide.session import write_branches
 from eventide.sources import tables
 
 
@@ -59,11 +59,9 @@ def coldest_window_job(spark: SparkSession, base: str) -> DataFrame:
     outputs in one job; the union of both is returned.  At the end of the
     input every open window is flushed.
     """
-    out = fresh_folder(spark, "coldest-window")
     result = lateness.coldest_window(tables.readings(spark, base))
     output = F.when(F.col("kind") == "late", "late_rows").otherwise("window_results")
-    result.withColumn("output", output).write.partitionBy("output").parquet(out)
-    return spark.read.parquet(out).select(
+    return write_branches(result.withColumn("output", output), "coldest-window", "output").select(
         "kind", "sensor_id", "window_start", "window_end", "trigger_seq", "seq", "event_s", "temperature"
     )
 

@@ -47,6 +47,16 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_branches(df: DataFrame, purpose: str, branch: str) -> DataFrame:
+    """Write one folder per value of the string column ``branch`` and read all back.
+
+    The schema is passed on, since an empty result leaves no file to infer it from.
+    """
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.partitionBy(branch).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def is_missing_path(err: Exception) -> bool:
     """True when a read failed because its path does not exist (yet)."""
     text = str(err)

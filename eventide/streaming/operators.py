@@ -92,24 +92,6 @@ def arrival_counts(stream: DataFrame, size_s: int = 10, clock: str | None = None
     )
 
 
-def coldest_per_window(stream: DataFrame, size_s: int = 15, delay: str = "0 seconds") -> DataFrame:
-    """Coldest reading per sensor and event-time window, emitted when the watermark closes it.
-
-    Rows behind the watermark are dropped by Spark here; use
-    :func:`coldest_window_with_late_rows` to keep them.
-    """
-    timed = stream.withColumn("event_time", F.timestamp_seconds("event_s")).withWatermark("event_time", delay)
-    v = F.when(~F.isnan("temperature"), F.col("temperature"))
-    cand = F.when(v.isNotNull(), F.struct(v.alias("v"), F.col("seq").alias("o"), F.col("event_s").alias("t")))
-    return (
-        timed.groupBy("sensor_id", F.window("event_time", f"{size_s} seconds").alias("w"))
-        .agg(F.min(cand).alias("m"))
-        .where(F.col("m").isNotNull())
-        .select("sensor_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                F.col("m.o").alias("seq"), F.col("m.t").alias("event_s"), F.col("m.v").alias("temperature"))
-    )
-
-
 def jump_alerts(stream: DataFrame, threshold: float = 10.0) -> DataFrame:
     """Alerts where a sensor moved at least ``threshold`` from its previous reading."""
     return S.keyed_running(
@@ -140,66 +122,18 @@ def running_word_count(stream: DataFrame, ids=("line_id",), value: str = "value"
     return S.keyed_running(toks, ["word"], [*ids, "pos"], S.occurrence_count_step(ids), out, "count long")
 
 
-BUS_COLUMNS = ("topic", "partition", "offset", "value", "timestamp")
-
-
-def _first_delivery(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(frames), ignore_index=True)
-    seen = state.get[0] if state.exists else -1
-    rows = rows.drop_duplicates(subset=["offset"]).sort_values("offset", ignore_index=True)
-    rows = rows[rows["offset"] > seen]
-    if len(rows):
-        state.update((int(rows["offset"].iloc[-1]),))
-    yield rows[list(BUS_COLUMNS)]
-
-
-def first_delivery(records: DataFrame) -> DataFrame:
-    """Drop bus records delivered again after a restart.
-
-    A partition's records first arrive in offset order, so a record is a copy
-    exactly when its offset is not above the highest offset already passed
-    on for its partition.  The state is one number per partition.
-    """
-    return records.select(*BUS_COLUMNS).groupBy("topic", "partition").applyInPandasWithState(
-        _first_delivery,
-        "topic string, partition int, offset long, value string, timestamp timestamp",
-        "max_offset long",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-
-
-def word_count_topic(records: DataFrame, topic: str = "prose-lines", redelivery: str = "1 hour") -> DataFrame:
-    """Running word counts over prose records of a bus topic, each record once.
-
-    Copies of a record (same partition and offset) are dropped while the
-    watermark on the record timestamp is within ``redelivery`` of them, so the
-    dedupe state stays bounded; Spark allows one per-key state function per
-    query, which the word counts use.
-    """
-    prose = (
-        records.where((F.col("topic") == topic) & F.col("value").isNotNull())
-        .withWatermark("timestamp", redelivery)
-        .dropDuplicatesWithinWatermark(["partition", "offset"])
-    )
-    counted = running_word_count(prose.select("timestamp", "partition", "offset", "value"),
-                                 ids=("timestamp", "partition", "offset"))
-    return counted.select("partition", "offset", "pos", "word", "count")
-
-
-def parse_bus_readings(records: DataFrame, topic: str = "sensor-readings") -> DataFrame:
-    """Tag every first delivery of the sensor topic with ``ok`` and typed fields.
+def parse_bus_values(records: DataFrame) -> DataFrame:
+    """Tag bus records with ``ok`` and typed fields.
 
     Valid values are ``id,timestamp,temperature`` under the same positional
     rules as landed sensor lines; the timestamp is kept in whatever unit the
     record carries.  A null value fails.
     """
-    fresh = first_delivery(records.where(F.col("topic") == topic))
     f = T.fields("value")
     ts, temp = T.trimmed(F.get(f, 1)), T.trimmed(F.get(f, 2))
     ok = (F.size(f) >= 3) & T.is_integer(ts, "bigint") & T.is_decimal(temp, allow_nan=True)
     ok = F.coalesce(ok, F.lit(False))
-    return fresh.select(
+    return records.select(
         "partition", "offset", "value", ok.alias("ok"),
         F.when(ok, F.get(f, 0)).alias("id"),
         F.when(ok, ts.cast("bigint")).alias("timestamp"),
@@ -283,13 +217,3 @@ def coldest_window_with_late_rows(
         F.timestamp_millis("ws").alias("window_start"), F.timestamp_millis("we").alias("window_end"),
         "trigger_seq", "seq", "event_s", "temperature",
     )
-
-
-def session_counts(stream: DataFrame, gap_s: int = 30, delay: str = "10 minutes") -> DataFrame:
-    """Event-time sessions per sensor, emitted once the watermark closes them."""
-    timed = stream.withColumn("event_time", F.timestamp_seconds("event_s")).withWatermark("event_time", delay)
-    return (
-        timed.groupBy("sensor_id", F.session_window("event_time", f"{gap_s} seconds").alias("s"))
-        .agg(F.count(F.lit(1)).alias("count"))
-        .select("sensor_id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "count")
-    )

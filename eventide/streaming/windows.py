@@ -47,6 +47,10 @@ WINDOW_STATE = StructType(
     ]
 )
 MARK = StructType([StructField("max_event_ms", LongType())])
+RESULT = (
+    "kind string, sensor_id string, window_start timestamp, window_end timestamp, "
+    "trigger_seq long, seq long, event_s long, temperature double"
+)
 OUTPUT_COLUMNS = ["kind", "sensor_id", "window_start", "window_end", "trigger_seq", "seq", "event_s", "temperature"]
 
 
@@ -233,9 +237,9 @@ def run_coldest_window_stream(
 
 def read_results(spark: SparkSession, out: str) -> DataFrame:
     """All window results and late rows written by :func:`run_coldest_window_stream`."""
-    batches = spark.read.parquet(f"{out}/batches").select(*OUTPUT_COLUMNS)
+    batches = spark.read.schema(RESULT).parquet(f"{out}/batches").select(*OUTPUT_COLUMNS)
     try:
-        flushed = spark.read.parquet(f"{out}/flush").select(*OUTPUT_COLUMNS)
+        flushed = spark.read.schema(RESULT).parquet(f"{out}/flush").select(*OUTPUT_COLUMNS)
     except Exception as err:
         if is_missing_path(err):
             return batches

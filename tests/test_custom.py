@@ -28,11 +28,23 @@ def test_keyed_reduce_split(spark, medium):
     readings = tables.readings(spark, medium)
     folded = custom.keyed_reduce(
         readings, "sensor_id", "seq", jobs.latest_time_max_temperature, ["event_s", "temperature"],
-        rows_per_bucket=900,
+        rows_per_bucket=900, associative=True,
     ).select("seq", "sensor_id", "event_s", F.when(~F.isnan("temperature"), F.col("temperature")).alias("temperature"))
     assert_same(folded, running_jobs.ROLLING_MAX_LATEST_SQL, medium)
 
 
+def test_keyed_reduce_keeps_order_at_any_size(spark):
+    """Halving the sum of fold and row is not associative, so only the order of rows gives the answer."""
+    rows = spark.range(1, 9).selectExpr("id as seq", "'k' as sensor_id", "double(id) as x")
+    want, acc = {}, None
+    for i in range(1, 9):
+        acc = float(i) if acc is None else (acc + i) / 2
+        want[i] = acc
+    for size in (2, 1000):
+        folded = custom.keyed_reduce(rows, "sensor_id", "seq", lambda a, r: ((a[0] + r[0]) / 2,), ["x"], rows_per_bucket=size)
+        assert {r["seq"]: r["x"] for r in folded.collect()} == want
+
+
 def test_map_with_context_tags_tasks(spark, medium):
     df = jobs.map_with_context(spark, medium)
     checked = df.withColumn("p", F.spark_partition_id())

@@ -8,22 +8,23 @@ import math
 
 import pytest
 
+from eventide.functions.render import plain_double
 from eventide.functions.text import fields, tokens
 from eventide.operators import lateness, parse, routing, running, text, windows
 from eventide.sources.text import read_lines
 
 SENSORS = [
-    (1, "sensor_1", 1547718199, 35.8),
-    (2, "sensor_1", 1547718111, 38.8),
-    (3, "sensor_1", 5477181920, 37.8),
-    (4, "sensor_1", 1547718194, 31.8),
-    (5, "sensor_1", 1547718121, 38.8),
-    (6, "sensor_2", 1547718201, 10.4),
-    (7, "sensor_2", 1547718250, 12.4),
-    (8, "sensor_2", 1547718222, 14.4),
-    (9, "sensor_2", 1547718233, 15.4),
-    (10, "sensor_3", 1547718244, 6.7),
-    (11, "sensor_4", 1547718205, 38.1),
+    (1, "kiln", 1000, 20.0),
+    (2, "kiln", 1040, 26.0),
+    (3, "kiln", 90000, 25.0),
+    (4, "kiln", 1010, 19.5),
+    (5, "kiln", 1045, 26.0),
+    (6, "silo", 1100, 8.0),
+    (7, "silo", 1161, 9.0),
+    (8, "silo", 1130, 10.5),
+    (9, "silo", 1131, 12.0),
+    (10, "vent", 1140, 5.5),
+    (11, "dock", 1085, 30.0),
 ]
 SCHEMA = "seq long, sensor_id string, event_s long, temperature double"
 
@@ -44,30 +45,30 @@ def by_seq(df, col):
 
 def test_running_sum(sensors, rpb):
     got = by_seq(running.running_sum(sensors, rows_per_bucket=rpb), "total")
-    want = {1: 35.8, 2: 74.6, 3: 112.4, 4: 144.2, 5: 183.0, 6: 10.4, 7: 22.8, 8: 37.2, 9: 52.6, 10: 6.7, 11: 38.1}
+    want = {1: 20.0, 2: 46.0, 3: 71.0, 4: 90.5, 5: 116.5, 6: 8.0, 7: 17.0, 8: 27.5, 9: 39.5, 10: 5.5, 11: 30.0}
     assert all(math.isclose(got[k], v, rel_tol=1e-12) for k, v in want.items())
 
 
 def test_three_maxima_differ_on_time(sensors, rpb):
     rec = {r["seq"]: r for r in running.rolling_max_record(sensors, rows_per_bucket=rpb).collect()}
-    assert (rec[5]["max_seq"], rec[5]["max_event_s"], rec[5]["max_temperature"]) == (2, 1547718111, 38.8)
+    assert (rec[5]["max_seq"], rec[5]["max_event_s"], rec[5]["max_temperature"]) == (2, 1040, 26.0)
     first = {r["seq"]: r for r in running.rolling_max_first_fields(sensors, rows_per_bucket=rpb).collect()}
-    assert (first[5]["event_s"], first[5]["temperature"]) == (1547718199, 38.8)
+    assert (first[5]["event_s"], first[5]["temperature"]) == (1000, 26.0)
     latest = {r["seq"]: r for r in running.rolling_max_latest(sensors, rows_per_bucket=rpb).collect()}
-    assert (latest[5]["event_s"], latest[5]["temperature"]) == (1547718121, 38.8)
+    assert (latest[5]["event_s"], latest[5]["temperature"]) == (1045, 26.0)
 
 
 def test_every_third_and_count_window(sensors, rpb):
     avg3 = by_seq(running.running_avg_every_n(sensors, rows_per_bucket=rpb), "avg")
-    assert set(avg3) == {3, 8} and math.isclose(avg3[3], 37.4666666667, rel_tol=1e-9)
-    assert math.isclose(avg3[8], 12.4)
+    assert set(avg3) == {3, 8} and math.isclose(avg3[3], 71 / 3, rel_tol=1e-9)
+    assert math.isclose(avg3[8], 27.5 / 3)
     cw = by_seq(running.count_window_avg(sensors, rows_per_bucket=max(rpb, 1)), "avg")
-    assert {k: round(v, 6) for k, v in cw.items()} == {2: 37.3, 4: 36.05, 7: 11.4, 9: 13.15}
+    assert {k: round(v, 6) for k, v in cw.items()} == {2: 23.0, 4: 22.625, 7: 8.5, 9: 9.875}
 
 
 def test_jump_alerts_threshold_five(sensors, rpb):
     got = [(r["temperature"], r["previous"]) for r in running.jump_alerts(sensors, 5.0, rows_per_bucket=rpb).orderBy("seq").collect()]
-    assert got == [(31.8, 37.8), (38.8, 31.8)]
+    assert got == [(26.0, 20.0), (19.5, 25.0), (26.0, 19.5)]
     assert running.jump_alerts(sensors, rows_per_bucket=rpb).count() == 0
 
 
@@ -98,7 +99,7 @@ def test_split_threshold_nan_and_edge(spark):
 
 def test_sessions(sensors):
     got = sorted((r["sensor_id"], r["count"]) for r in windows.session_count(sensors).collect())
-    assert got == [("sensor_1", 1), ("sensor_1", 2), ("sensor_1", 2), ("sensor_2", 4), ("sensor_3", 1), ("sensor_4", 1)]
+    assert got == [("dock", 1), ("kiln", 1), ("kiln", 4), ("silo", 4), ("vent", 1)]
 
 
 def test_session_gap_is_inclusive(spark):
@@ -115,13 +116,13 @@ def test_tumbling_min_edges(spark):
 
 def test_lateness_classes(sensors):
     got = {r["seq"]: r["class"] for r in lateness.lateness_classes(sensors).collect()}
-    assert sorted(s for s, c in got.items() if c == "on_time") == [1, 3]
-    assert sorted(s for s, c in got.items() if c == "late") == [2, 4, 5, 6, 7, 8, 9, 10, 11]
+    assert sorted(s for s, c in got.items() if c == "on_time") == [1, 2, 3]
+    assert sorted(s for s, c in got.items() if c == "late") == [4, 5, 6, 7, 8, 9, 10, 11]
     without = sensors.where("seq != 3")
     got = {r["seq"]: r["class"] for r in lateness.lateness_classes(without).collect()}
-    assert sorted(s for s, c in got.items() if c == "on_time") == [1, 6, 7, 10]
-    assert sorted(s for s, c in got.items() if c == "refire") == [4, 8, 9, 11]
-    assert sorted(s for s, c in got.items() if c == "late") == [2, 5]
+    assert sorted(s for s, c in got.items() if c == "on_time") == [1, 2, 5, 6, 7]
+    assert sorted(s for s, c in got.items() if c == "refire") == [4, 8, 9, 10]
+    assert sorted(s for s, c in got.items() if c == "late") == [11]
 
 
 def test_fields_like_java_split(spark):
@@ -166,3 +167,10 @@ def test_read_lines_keeps_order(spark, tmp_path):
     path.write_text("".join(f"line {i}\n" for i in range(500)))
     got = [r["value"] for r in read_lines(spark, str(path)).orderBy("seq").collect()]
     assert got == [f"line {i}" for i in range(500)]
+
+
+def test_plain_doubles(spark):
+    cases = {1e-25: "0." + "0" * 24 + "1", 1.5e20: "15" + "0" * 19 + ".0", -1.234567890123456e-10: "-0.0000000001234567890123456",
+             12345678.912: "12345678.912", 0.0: "0.0", 36.6: "36.6", float("nan"): "NaN"}
+    df = spark.createDataFrame([(x,) for x in cases], "x double").select("x", plain_double("x").alias("s"))
+    assert [r["s"] for r in df.collect()] == list(cases.values())

@@ -3,8 +3,10 @@ import tempfile
 
 import pytest
 
-from eventide.plans import ingest_jobs, routing_jobs, running_jobs, stream_jobs as jobs, text_jobs
+from eventide.plans import ingest_jobs, routing_jobs, running_jobs, stream_jobs as jobs, text_jobs, window_jobs
 from eventide.sources.tables import table
+from eventide.operators import running
+from eventide.streaming import history
 from eventide.streaming import operators as so
 from eventide.streaming.sources import folder_stream
 from tests.oracle import assert_same
@@ -17,6 +19,9 @@ SINGLE_BATCH = [
     (jobs.count_window_avg_stream, running_jobs.COUNT_WINDOW_AVG_SQL),
     (jobs.running_category_total_stream, running_jobs.RUNNING_CATEGORY_TOTAL_SQL),
     (jobs.running_record_count, running_jobs.RUNNING_RECORD_COUNT_SQL),
+    (jobs.session_window_stream, window_jobs.SESSION_WINDOW_COUNT_SQL),
+    (jobs.tumbling_min_by_stream, window_jobs.TUMBLING_MIN_BY_SQL),
+    (jobs.late_rows_stream, window_jobs.LATE_ROWS_SQL),
     (jobs.word_count_topic_stream, jobs.WORD_COUNT_TOPIC_STREAM_SQL),
     (jobs.ingest_sensor_stream, ingest_jobs.INGEST_SENSOR_LINES_SQL),
     (jobs.kafka_ingest_readings, jobs.KAFKA_INGEST_READINGS_SQL),
@@ -131,7 +136,7 @@ def test_late_rows_stream_subset_of_exact(spark, medium):
 
 
 def test_windowed_stream_counts(spark, medium):
-    """Arrival-time counts and coldest windows over the stream; closed windows equal the batch."""
+    """Arrival-time counts over the stream; closed windows equal the batch."""
     from eventide.plans import window_jobs
 
     stage, files = split_table(medium, "readings", "seq", 4)
@@ -146,12 +151,6 @@ def test_windowed_stream_counts(spark, medium):
     assert got.count() > 0
     batch = window_jobs.tumbling_count(spark, medium)
     assert got.exceptAll(batch).count() == 0
-    out2, ck2 = os.path.join(work, "coldest"), os.path.join(work, "ck2")
-    jobs.run_append(so.coldest_per_window(folder_stream(spark, landing, schema, max_files_per_trigger=1),
-                                          delay="1 day"), out2, ck2)
-    got2 = spark.read.parquet(out2)
-    assert got2.count() > 0
-    assert got2.exceptAll(window_jobs.tumbling_min_by(spark, medium)).count() == 0
 
 
 def test_coldest_window_stream_equals_batch(spark, medium):
@@ -204,19 +203,6 @@ def test_user_keyed_operators_on_streams(spark, medium):
         assert_same(spark.read.parquet(out), sql, medium)
 
 
-def test_session_stream_emits_final_sessions(spark, medium):
-    """Sessions closed by the watermark equal the batch sessions; only ones
-    still open at the end of the input are held back."""
-    from eventide.plans import window_jobs
-
-    streamed = jobs.session_window_stream(spark, medium)
-    batch = window_jobs.session_window_count(spark, medium)
-    assert streamed.count() > 0
-    assert streamed.exceptAll(batch).count() == 0
-    held_back = batch.exceptAll(streamed).groupBy("sensor_id").count().where("count > 1").count()
-    assert held_back == 0
-
-
 def test_stateless_operators_on_streams(spark, medium):
     """Routing and the line fan-out are the same functions on a stream: one
     read per micro-batch, outputs partitioned by branch in a file sink."""
@@ -265,19 +251,77 @@ def test_bus_ingest_across_batches_drops_redeliveries(spark, medium):
     schema = table(spark, medium, "topic_messages").schema
 
     def run_once():
-        tagged = so.parse_bus_readings(folder_stream(spark, landing, schema, max_files_per_trigger=1))
-        jobs.run_append(tagged.where("ok").select("partition", "offset", "id", "timestamp", "temperature"), out, ck)
+        jobs.run_bus_ingest(folder_stream(spark, landing, schema, max_files_per_trigger=1), out, ck)
 
     run_once()
     land(files[2:], landing, start_mtime=1_800_000_000)
     run_once()
-    assert_same(spark.read.parquet(out), jobs.KAFKA_INGEST_READINGS_SQL, medium)
+    assert_same(history.read_batches(spark, f"{out}/typed"), jobs.KAFKA_INGEST_READINGS_SQL, medium)
+
+
+def _landed(medium, name, order, parts, first=None):
+    """The table in ``parts`` files; returns landing, output and checkpoint folders and the files left."""
+    _, files = split_table(medium, name, order, parts)
+    work = tempfile.mkdtemp(prefix="eventide-run-")
+    landing, out, ck = (os.path.join(work, d) for d in ("landing", "out", "ck"))
+    land(files[:first], landing)
+    return landing, out, ck, files[first:] if first else []
+
+
+HISTORY = [
+    ("readings", running.running_sum, history.keep_total("sensor_id", "temperature"), running_jobs.RUNNING_SUM_SQL),
+    ("readings", running.rolling_max_record, history.keep_highest("sensor_id", "temperature"), running_jobs.ROLLING_MAX_RECORD_SQL),
+    ("readings", running.rolling_max_latest, history.keep_highest("sensor_id", "temperature"), running_jobs.ROLLING_MAX_LATEST_SQL),
+    ("readings", running.jump_alerts, history.keep_last("sensor_id"), running_jobs.JUMP_ALERTS_SQL),
+    ("readings", running.count_window_avg, history.keep_tail("sensor_id", 10, 2), running_jobs.COUNT_WINDOW_AVG_SQL),
+]
+
+
+@pytest.mark.parametrize("i", range(len(HISTORY)))
+def test_history_carries_over_batches_and_restarts(spark, medium, i):
+    """One file per micro-batch, small scan buckets, and a stop after the second file."""
+    name, operate, summarise, sql = HISTORY[i]
+    landing, out, ck, rest = _landed(medium, name, "seq", 4, 2)
+    schema = table(spark, medium, name).schema
+    small_buckets = lambda rows: operate(rows, rows_per_bucket=3000)
+    run = lambda: history.run_running(folder_stream(spark, landing, schema, max_files_per_trigger=1), small_buckets, summarise, out, ck)
+    run()
+    land(rest, landing, start_mtime=1_800_000_000)
+    run()
+    assert_same(history.read_batches(spark, out), sql, medium)
+
+
+def test_lagging_partition_loses_no_records(spark):
+    """A partition that runs hours behind, and a copy delivered again (both made up for the test)."""
+    hour = lambda h: f"timestamp '2024-03-04 {h:02d}:00:00'"
+    rows = lambda *r: spark.sql(" union all ".join(
+        f"select 'prose-lines' topic, {p} partition, {o}L offset, 'tide {o}' value, {hour(h)} timestamp" for p, o, h in r
+    ))
+    work = tempfile.mkdtemp(prefix="eventide-run-")
+    landing = os.path.join(work, "landing")
+    for batch in (rows((0, 1, 9), (0, 2, 10)), rows((1, 1, 3), (1, 2, 4), (0, 2, 10)), rows((1, 3, 5), (0, 3, 11))):
+        batch.coalesce(1).write.mode("append").parquet(landing)
+        stream = folder_stream(spark, landing, batch.schema, max_files_per_trigger=1)
+        jobs.run_topic_words(stream, os.path.join(work, "out"), os.path.join(work, "ck"))
+    got = history.read_batches(spark, os.path.join(work, "out")).where("word = 'tide'").collect()
+    assert sorted(r["count"] for r in got) == [1, 2, 3, 4, 5, 6]
+    assert len({(r["partition"], r["offset"]) for r in got}) == 6
 
 
-def test_tumbling_min_by_stream_windows_are_final(spark, medium):
-    """Every window the stream emits equals the batch job's window."""
+def test_late_rows_correct_streamed_windows(spark, medium):
+    """Over many micro-batches, sessions and coldest windows equal the batch jobs'."""
     from eventide.plans import window_jobs
 
-    streamed = jobs.tumbling_min_by_stream(spark, medium)
-    assert streamed.count() > 0
-    assert streamed.exceptAll(window_jobs.tumbling_min_by(spark, medium)).count() == 0
+    schema = table(spark, medium, "readings").schema
+    for job, sql in ((jobs.run_sessions, window_jobs.SESSION_WINDOW_COUNT_SQL), (jobs.run_coldest, window_jobs.TUMBLING_MIN_BY_SQL)):
+        landing, out, ck, _ = _landed(medium, "readings", "seq", 6)
+        assert_same(job(folder_stream(spark, landing, schema, max_files_per_trigger=1), out, ck), sql, medium)
+
+
+def test_too_late_rows_go_to_their_own_output(spark, medium):
+    schema = table(spark, medium, "readings").schema
+    landing, out, ck, _ = _landed(medium, "readings", "seq", 6)
+    stream = folder_stream(spark, landing, schema, max_files_per_trigger=1)
+    counted = jobs.run_sessions(stream, out, ck, lateness_s=600).agg({"count": "sum"}).first()[0]
+    late = history.read_batches(spark, f"{out}/late").count()
+    assert late > 0 and counted + late == table(spark, medium, "readings").count()
