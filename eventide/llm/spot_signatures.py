@@ -2,8 +2,8 @@
 
 Articles, conjunctions and prepositions are spread evenly over real prose
 but are rare in menus, lists and boilerplate.  Each occurrence of such an
-anchor marks a spot, and the next two content words after it are the spot's
-signature.  A text's fingerprint is its set of signatures; texts are alike as far as
+anchor marks a spot, and the chain of the next two content words after it, with the
+short words between them, is the spot's signature.  A text's fingerprint is its set of signatures; texts are alike as far as
 their sets overlap (Jaccard).  Sets whose sizes differ too much cannot be
 alike enough, so they are told apart by size alone.
 """
@@ -21,10 +21,19 @@ ANCHORS = (
     "el y los las por con para no se su al lo"
 ).split()
 
+
+
+def _any_of(words: set[str]) -> str:
+    """A pattern for ``words`` that looks at a text's first letter only once."""
+    rests: dict[str, list[str]] = {}
+    for w in sorted(words):
+        rests.setdefault(w[0], []).append(w[1:])
+    return "(?:" + "|".join(f"{first}(?:{'|'.join(rest)})" for first, rest in rests.items()) + ")"
+
+
 # A content word has four letters or more; up to four shorter words may stand before it.
-_NEXT_WORD = r"\P{L}{1,8}(?:\p{L}{1,3}\P{L}{1,8}){0,4}\p{L}{4,40}"
-SPOT = rf"(?<!\p{{L}})(?:{'|'.join(sorted(set(ANCHORS)))})(?=({_NEXT_WORD}{_NEXT_WORD}))"
-_SKIPPED = r"\P{L}+(?:\p{L}{1,3}\P{L}+){0,4}"
+_CONTENT = r"(?:\p{L}{1,3}\P{L}{1,8}){0,4}\p{L}{4,40}"
+SPOT = rf"(?<!\p{{L}}){_any_of(set(ANCHORS))}(?=\P{{L}}{{1,8}}({_CONTENT}\P{{L}}{{1,8}}{_CONTENT}))"
 
 
 def fingerprint(text: Column) -> Column:
@@ -35,12 +44,11 @@ def fingerprint(text: Column) -> Column:
     and has an empty fingerprint.  Equal texts have equal fingerprints.
     """
     lower = F.lower(F.coalesce(text, F.lit("")))
-    spots = F.regexp_extract_all(lower, F.lit(SPOT), F.lit(1))
-    chains = F.transform(spots, lambda s: F.crc32(F.regexp_replace(s, _SKIPPED, " ").cast("binary")))
-    words = F.transform(
-        F.filter(F.split(lower, r"\s+"), lambda w: w != ""), lambda w: F.crc32(w.cast("binary"))
-    )
-    found = F.when(F.size(chains) > 0, chains).otherwise(words)
+    numbers = lambda strings: F.transform(strings, lambda s: F.crc32(s.cast("binary")))
+    words = F.filter(F.split(lower, r"\s+"), lambda w: w != "")
+    # Within this transform of one element, the spots are a variable and are found once.
+    spots = F.array(F.regexp_extract_all(lower, F.lit(SPOT), F.lit(1)))
+    found = F.get(F.transform(spots, lambda s: numbers(F.when(F.size(s) > 0, s).otherwise(words))), F.lit(0))
     return F.array_join(F.array_sort(F.array_distinct(found)), " ")
 
 
