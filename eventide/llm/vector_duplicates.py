@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from eventide.llm.components import connected_components
 from eventide.session import stage
 
-CELL_ROWS = 500
+CELL_ROWS = 5_000
 MOST_CELLS = 512
 TRAINING_ROWS = 20_000
 BLOCK_ROWS = 1_500
+VISITS_AT_ONCE = 50_000
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -50,16 +51,18 @@ def _visits(centres, reach: float):
     apart = np.linalg.norm(centres.value[:, None] - centres.value[None], axis=2)
 
     def run(batches):
+        # A vector can visit every cell, so few vectors are placed at a time.
+        step = max(1, VISITS_AT_ONCE // len(apart))
         for batch in batches:
-            if not len(batch):
-                continue
-            near = _unit(np.stack(batch["vector"]).astype(float)) @ centres.value.T
-            home = np.argmax(near, axis=1)
-            behind = near[np.arange(len(near)), home][:, None] - near
-            row, cell = np.nonzero(behind <= reach * apart[home] + 1e-9)
-            out = batch.iloc[row].reset_index(drop=True)
-            out["cell"], out["home"] = cell, home[row] == cell
-            yield out
+            for first in range(0, len(batch), step):
+                part = batch.iloc[first : first + step]
+                near = _unit(np.stack(part["vector"]).astype(float)) @ centres.value.T
+                home = np.argmax(near, axis=1)
+                behind = near[np.arange(len(near)), home][:, None] - near
+                row, cell = np.nonzero(behind <= reach * apart[home] + 1e-9)
+                out = part.iloc[row].reset_index(drop=True)
+                out["cell"], out["home"] = cell, home[row] == cell
+                yield out
 
     return run
 
