@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.scan import DEFAULT_ROWS_PER_BUCKET, Agg, bucket_plan, numeric, running
@@ -127,21 +127,32 @@ def running_avg_every_n(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """On every n-th row of a key, the mean of all its numeric values so far."""
+    return mean_every_n(tally(df, key, order, value), n, key, order, rows_per_bucket)
+
+
+def tally(df: DataFrame, key: str = "sensor_id", order: str = "seq", value: str = "temperature") -> DataFrame:
+    """What each row adds to its key's mean: ``rows``, ``numbers`` and ``total``."""
     v = numeric(F.col(value))
-    res = running(
-        df,
-        key,
-        order,
-        [
-            Agg("__rows", F.lit(1).cast("long"), "sum"),
-            Agg("__sum", v, "sum"),
-            Agg("__cnt", F.when(v.isNotNull(), F.lit(1).cast("long")), "sum"),
-        ],
-        rows_per_bucket=rows_per_bucket,
-    )
-    return res.where(F.col("__rows") % n == 0).select(
-        order, key, (F.col("__sum") / F.col("__cnt")).alias("avg")
-    )
+    one = F.lit(1).cast("long")
+    return df.select(order, key, one.alias("rows"), F.when(v.isNotNull(), one).alias("numbers"), v.alias("total"))
+
+
+def mean_every_n(
+    tallied: DataFrame,
+    n: int = 3,
+    key: str = "sensor_id",
+    order: str = "seq",
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+) -> DataFrame:
+    """:func:`running_avg_every_n` over rows of :func:`tally`, of which one may stand for many."""
+    sums = [Agg(f"__{c}", F.col(c), "sum") for c in ("rows", "numbers", "total")]
+    res = running(tallied, key, order, sums, rows_per_bucket=rows_per_bucket)
+    return res.where(F.col("__rows") % n == 0).select(order, key, (F.col("__total") / F.col("__numbers")).alias("avg"))
+
+
+def jumped(value: Column, previous: Column, threshold: float) -> Column:
+    """True where two numbers differ by at least ``threshold``; false next to a null or NaN."""
+    return F.coalesce(F.abs(numeric(value) - numeric(previous)) >= F.lit(threshold), F.lit(False))
 
 
 def jump_alerts(
@@ -161,12 +172,7 @@ def jump_alerts(
         df, key, order, [Agg("previous", F.col(value), "last", exclusive=True)],
         rows_per_bucket=rows_per_bucket,
     )
-    cur, prev = F.col(value), F.col("previous")
-    hit = (
-        cur.isNotNull() & prev.isNotNull() & ~F.isnan(cur) & ~F.isnan(prev)
-        & (F.abs(cur - prev) >= F.lit(threshold))
-    )
-    return res.where(hit).select(order, key, value, "previous")
+    return res.where(jumped(F.col(value), F.col("previous"), threshold)).select(order, key, value, "previous")
 
 
 def running_record_count(

@@ -72,7 +72,7 @@ def map_with_context(spark: SparkSession, base: str) -> DataFrame:
 def latest_time_max_temperature(acc: tuple, row: tuple) -> tuple:
     """Reduce: the newer row's event time with the higher temperature."""
     best = [t for t in (acc[1], row[1]) if t is not None and not math.isnan(t)]
-    return row[0], (max(best) if best else math.nan)
+    return row[0], (max(best) if best else None)
 
 
 def keyed_reduce(spark: SparkSession, base: str) -> DataFrame:
@@ -92,7 +92,7 @@ def jump_alert(key: Any, row: Any, state: dict):
     """Keyed process: alert when a reading moved 10 degrees from the previous one."""
     prev = state.get("last")
     cur = row.temperature
-    if prev is not None and not math.isnan(prev) and not math.isnan(cur) and abs(cur - prev) >= 10.0:
+    if prev is not None and cur is not None and abs(cur - prev) >= 10.0:
         yield row.seq, key, cur, prev
     state["last"] = cur
 

@@ -81,6 +81,29 @@ def rolling_max_record_stream(
     )
 
 
+def rolling_max_latest_stream(
+    spark: SparkSession,
+    base: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Per sensor, for every reading of the stream, the running maximum with the reading's own event_s."""
+    readings = _readings(spark, base, max_files_per_trigger)
+    highest = history.keep_highest("sensor_id", "temperature")
+    return _running(spark, "rolling-max-latest", readings, running_ops.rolling_max_latest, highest)
+
+
+def running_avg_every_third_stream(
+    spark: SparkSession,
+    base: str,
+    n: int = 3,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """On every third reading of a sensor in the stream, the mean of all its temperatures so far."""
+    tallied = running_ops.tally(_readings(spark, base, max_files_per_trigger))
+    means = lambda rows: running_ops.mean_every_n(rows, n)
+    return _running(spark, "running-mean", tallied, means, history.keep_total("sensor_id", "rows", "numbers", "total"))
+
+
 def jump_alert_stream(
     spark: SparkSession,
     base: str,
@@ -114,6 +137,79 @@ def running_category_total_stream(
     return _running(spark, "category-total", orders, running_ops.running_total, history.keep_total("category", "quantity"))
 
 
+def run_landed_maximum(lines: DataFrame, out: str, checkpoint: str) -> None:
+    """Parse landed sensor lines; every reading gets the record that first reached its sensor's maximum."""
+    highest = lambda rows: running_ops.rolling_max_record(rows, "id", "line_id", carry=["timestamp"])
+    summary = history.keep_highest("id", "temperature", "line_id")
+
+    def process(batch: DataFrame, memory: history.Memory) -> None:
+        tagged = parse.classify_sensor_lines(batch)
+        history.write_batch(tagged.where("not ok").select("line_id", "value"), f"{out}/quarantine", memory)
+        typed = tagged.where("ok").select(*parse.SENSOR_COLUMNS)
+        history.write_batch(history.advance(typed, memory, highest, summary, "line_id"), f"{out}/rows", memory)
+
+    history.run_batches(lines, process, checkpoint)
+
+
+def landed_rolling_max(
+    spark: SparkSession,
+    base: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """For every reading in landed sensor lines, the record that first reached its sensor's maximum so far."""
+    out, checkpoint = _folders(spark, "landed-maximum")
+    run_landed_maximum(table_stream(spark, base, "sensor_lines", max_files_per_trigger), out, checkpoint)
+    return history.read_batches(spark, f"{out}/rows")
+
+
+def run_arrival_counts(readings: DataFrame, out: str, checkpoint: str, size_s: int = 10) -> DataFrame:
+    """Readings per sensor and window of arrival time.
+
+    Each micro-batch adds what it holds of every window, so windows stay open
+    for rows that come in any later one.
+    """
+    window = F.window("arrived_at", f"{size_s} seconds")
+    keys = ["sensor_id", "window_start", "window_end"]
+
+    def process(batch: DataFrame, memory: history.Memory) -> None:
+        rows = batch.select("sensor_id", window.start.alias("window_start"), window.end.alias("window_end"))
+        history.write_batch(rows.groupBy(*keys).count(), out, memory)
+
+    history.run_batches(readings, process, checkpoint)
+    return history.read_batches(readings.sparkSession, out).groupBy(*keys).agg(F.sum("count").alias("count"))
+
+
+def tumbling_count_stream(
+    spark: SparkSession,
+    base: str,
+    size_s: int = 10,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Readings per sensor per 10 seconds of arrival time, over the reading stream."""
+    out, checkpoint = _folders(spark, "arrival-counts")
+    return run_arrival_counts(table_stream(spark, base, "readings", max_files_per_trigger), out, checkpoint, size_s)
+
+
+def run_watermarks(readings: DataFrame, out: str, checkpoint: str, delay_s: int = 0) -> DataFrame:
+    """The watermark that each reading's micro-batch ran under.
+
+    It trails the highest event time of all earlier micro-batches by
+    ``delay_s`` and is null in the first.
+    """
+
+    def process(batch: DataFrame, memory: history.Memory) -> None:
+        mark = memory.read("mark", "high long")
+        high = (mark.first() or [None])[0]
+        watermark = (F.lit(high).cast("long") - delay_s) * 1000
+        rows = batch.select("seq", (F.col("event_s") * 1000).alias("event_ms"), watermark.alias("watermark_ms"))
+        history.write_batch(rows, out, memory)
+        memory.write("mark", mark.unionByName(batch.select(F.col("event_s").alias("high"))).agg(F.max("high").alias("high")))
+
+    history.run_batches(readings, process, checkpoint)
+    columns = "seq long, event_ms long, batch_id long, watermark_ms long"
+    return readings.sparkSession.read.schema(columns).parquet(out).select("seq", "event_ms", "batch_id", "watermark_ms")
+
+
 def run_topic_words(records: DataFrame, out: str, checkpoint: str, topic: str = "prose-lines") -> None:
     """Count the words of a bus topic's records as they arrive, each record once."""
     order = ["micros", "partition", "offset"]
@@ -445,6 +541,16 @@ SELECT DISTINCT partition AS source_partition, "offset" AS source_offset, value
 FROM topic_messages WHERE topic = 'sensor-readings' AND value IS NOT NULL
 """
 
+LANDED_ROLLING_MAX_SQL = f"""
+WITH best AS (
+  SELECT line_id, id,
+         max(CASE WHEN NOT isnan(temperature)
+                  THEN struct_pack(t := temperature, nl := -line_id, l := line_id, ts := timestamp) END)
+           OVER (PARTITION BY id ORDER BY line_id) AS b
+  FROM ({INGEST_SENSOR_LINES_SQL}))
+SELECT line_id, id, b.l AS max_line_id, b.ts AS max_timestamp, b.t AS max_temperature FROM best
+"""
+
 SQL_STREAM_FILTER_JOB_SQL = f"""
 SELECT line_id, id, temperature FROM ({INGEST_SENSOR_LINES_SQL}) WHERE id = 'sensor_1'
 """

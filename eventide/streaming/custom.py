@@ -1,79 +1,98 @@
-"""Streaming forms of the user-function keyed operators.
+"""User functions with state per key, over streams.
 
-Both keep per-key state in Spark's state store between micro-batches:
-
-* :func:`keyed_reduce` keeps the running fold (a tuple of the value columns);
-* :func:`keyed_process` keeps the user's state dict, pickled into one binary
-  column, so value and list state alike survive restarts.
-
-Rows of a key are handed over in ``order`` within each micro-batch; later
-micro-batches must hold later rows, as with the other per-row operators.
+Each micro-batch sends a key's rows, in order, through one task in Arrow
+batches, so a hot key never has to fit in memory.  The key's state comes first
+and leaves last: it is pickled into one row per key and kept with the
+checkpoint, so it survives restarts, and a batch that is repeated after a failure
+starts from the same state.  Batches must arrive in the order of the order column.
 """
 
 from __future__ import annotations
 
 import pickle
+from collections import namedtuple
 from typing import Any, Callable, Iterable, Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from eventide.session import stage
+from eventide.streaming.history import Memory, run_batches, write_batch
 
-def keyed_reduce(
-    stream: DataFrame,
-    key: str,
-    order: str,
-    fn: Callable[[tuple, tuple], tuple],
-    values: Sequence[str],
-) -> DataFrame:
-    """Fold each key's rows with ``fn(acc, row)`` and emit the fold at every row."""
-    values = list(values)
-    types = {f.name: f.dataType.simpleString() for f in stream.schema.fields}
-    value_ddl = ", ".join(f"`{v}` {types[v]}" for v in values)
-    out_ddl = f"`{key}` {types[key]}, `{order}` {types[order]}, {value_ddl}"
-    state_ddl = f"has boolean, {value_ddl}"
-
-    def apply(k: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(frames), ignore_index=True).sort_values(order, ignore_index=True)
-        acc = tuple(state.get[1:]) if state.exists and state.get[0] else None
-        folded = []
-        for rec in rows[values].itertuples(index=False, name=None):
-            acc = rec if acc is None else tuple(fn(acc, rec))
-            folded.append(acc)
-        state.update((True, *acc))
-        res = pd.DataFrame(folded, columns=values)
-        res.insert(0, order, rows[order].to_numpy())
-        res.insert(0, key, k[0])
-        yield res
-
-    return stream.select(key, order, *values).groupBy(key).applyInPandasWithState(
-        apply, out_ddl, state_ddl, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def keyed_process(
+STATE = "__state"
+
+
+def run_keyed_process(
     stream: DataFrame,
     key: str,
     order: str,
     process: Callable[[Any, tuple, dict], Iterable[tuple]],
     schema: str,
+    out: str,
+    checkpoint: str,
     columns: Sequence[str] | None = None,
-) -> DataFrame:
-    """Run ``process(key, row, state)`` per row; ``state`` is a dict kept per key."""
+) -> None:
+    """Run ``process(key, row, state)`` for every streamed row; its rows land under ``out``.
+
+    ``row`` is a named tuple of ``columns``, with None for nulls.  ``state``
+    is the key's own dict of anything that pickles.
+    """
     columns = list(columns or stream.columns)
-    names = [f.name for f in StructType.fromDDL(schema).fields]
-
-    def apply(k: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(frames), ignore_index=True).sort_values(order, ignore_index=True)
-        user_state = pickle.loads(state.get[0]) if state.exists else {}
-        out = []
-        for rec in rows.itertuples(index=False, name="Row"):
-            out.extend(process(k[0], rec, user_state))
-        state.update((pickle.dumps(user_state),))
-        yield pd.DataFrame(out, columns=names)
-
-    return stream.select(*columns).groupBy(key).applyInPandasWithState(
-        apply, schema, "blob binary", "append", GroupStateTimeout.NoTimeout
-    )
+    key_type = stream.schema[key].dataType.simpleString()
+    results = StructType.fromDDL(schema)
+    names = results.names
+    both = StructType.fromDDL(f"{schema}, __key {key_type}, {STATE} binary")
+    arrow = to_arrow_schema(both)
+    Row = namedtuple("Row", columns, rename=True)
+
+    def run(k: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name, state = k[0].as_py(), {}
+        for batch in batches:
+            found = []
+            *values, saved = [batch.column(c).to_pylist() for c in [*columns, STATE]]
+            for blob, *row in zip(saved, *values):
+                if blob is None:
+                    found.extend(process(name, Row(*row), state))
+                else:
+                    state = pickle.loads(blob)
+            if found:
+                yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in found], schema=arrow)
+        yield pa.RecordBatch.from_pylist([{"__key": name, STATE: pickle.dumps(state)}], schema=arrow)
+
+    def step(batch: DataFrame, memory: Memory) -> None:
+        states = memory.read("states", f"`{key}` {key_type}, {STATE} binary")
+        rows = batch.select(*columns).unionByName(states, allowMissingColumns=True)
+        ordered = rows.repartition(key).sortWithinPartitions(key, F.col(STATE).isNull(), order)
+        done = stage(ordered.groupBy(key).applyInArrow(run, both), "processed")
+        write_batch(done.where(F.col(STATE).isNull()).select(*names), out, memory)
+        memory.write("states", done.where(F.col(STATE).isNotNull()).select(F.col("__key").alias(key), STATE))
+
+    run_batches(stream, step, checkpoint)
+
+
+def run_keyed_reduce(
+    stream: DataFrame,
+    key: str,
+    order: str,
+    fn: Callable[[tuple, tuple], tuple],
+    values: Sequence[str],
+    out: str,
+    checkpoint: str,
+) -> None:
+    """Fold each key's rows one after another with ``fn(fold, row)``; every row gets the fold so far.
+
+    ``fn`` takes and returns tuples of ``values``.  A key's first row is its
+    first fold, unchanged.
+    """
+    columns = [order, key, *values]
+
+    def fold(k: Any, row: tuple, state: dict) -> list[tuple]:
+        new = tuple(row[2:])
+        state["fold"] = tuple(fn(state["fold"], new)) if "fold" in state else new
+        return [(row[0], k, *state["fold"])]
+
+    schema = ", ".join(f"`{c}` {stream.schema[c].dataType.simpleString()}" for c in columns)
+    run_keyed_process(stream, key, order, fold, schema, out, checkpoint, columns)

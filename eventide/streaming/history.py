@@ -72,8 +72,11 @@ def run_batches(stream: DataFrame, process: Callable[[DataFrame, Memory], None],
     return Memory(spark, state, max([r["id"] for r in done if r], default=-1) + 1)
 
 
-def write_batch(rows: DataFrame, out: str, memory: Memory) -> None:
-    rows.write.mode("overwrite").parquet(f"{out}/batch_id={memory.batch_id}")
+def write_batch(rows: DataFrame, out: str, memory: Memory) -> DataFrame:
+    """Write one batch's rows under ``out`` and read them back."""
+    path = f"{out}/batch_id={memory.batch_id}"
+    rows.write.mode("overwrite").parquet(path)
+    return memory.spark.read.schema(rows.schema).parquet(path)
 
 
 def read_batches(spark: SparkSession, out: str) -> DataFrame:
@@ -81,6 +84,20 @@ def read_batches(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(out).drop("batch_id")
 
 
+def advance(
+    batch: DataFrame,
+    memory: Memory,
+    operate: Callable[[DataFrame], DataFrame],
+    summarise: Callable[[DataFrame], DataFrame],
+    order: str = "seq",
+) -> DataFrame:
+    """The operator's results for the rows of ``batch``; the summary rows then cover them too."""
+    first = batch.agg(F.min(order)).first()[0]
+    rows = memory.read("summary", batch.schema).unionByName(batch)
+    memory.write("summary", summarise(rows).select(*batch.columns))
+    return operate(rows).where(F.col(order) >= F.lit(first))
+
+
 def run_running(
     stream: DataFrame,
     operate: Callable[[DataFrame], DataFrame],
@@ -92,21 +109,19 @@ def run_running(
     """Run a per-row keyed operator over the stream; ``summarise`` gives its summary rows."""
 
     def process(batch: DataFrame, memory: Memory) -> None:
-        first = batch.agg(F.min(order)).first()[0]
-        rows = memory.read("summary", batch.schema).unionByName(batch)
-        write_batch(operate(rows).where(F.col(order) >= F.lit(first)), out, memory)
-        memory.write("summary", summarise(rows).select(*batch.columns))
+        write_batch(advance(batch, memory, operate, summarise, order), out, memory)
 
     run_batches(stream, process, checkpoint)
 
 
-def keep_total(key: str, value: str, order: str = "seq") -> Callable[[DataFrame], DataFrame]:
-    """One row per key whose ``value`` is the key's sum so far."""
+def keep_total(key: str, *values: str) -> Callable[[DataFrame], DataFrame]:
+    """One row per key whose ``values`` are the key's sums so far."""
 
     def summarise(rows: DataFrame) -> DataFrame:
-        number = numeric(F.col(value)) if dict(rows.dtypes)[value] == "double" else F.col(value)
-        others = [F.max(c).alias(c) for c in rows.columns if c not in (key, value)]
-        return rows.groupBy(key).agg(F.sum(number).alias(value), *others)
+        number = lambda c: numeric(F.col(c)) if dict(rows.dtypes)[c] == "double" else F.col(c)
+        totals = [F.sum(number(c)).alias(c) for c in values]
+        others = [F.max(c).alias(c) for c in rows.columns if c != key and c not in values]
+        return rows.groupBy(key).agg(*totals, *others)
 
     return summarise
 

@@ -7,7 +7,7 @@ any sink can be used.
 
 from __future__ import annotations
 
-from typing import Iterator
+from typing import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -76,12 +76,13 @@ def running_avg_every_n(stream: DataFrame, n: int = 3) -> DataFrame:
     )
 
 
-def arrival_counts(stream: DataFrame, size_s: int = 10, clock: str | None = None, delay: str = "0 seconds") -> DataFrame:
+def arrival_counts(stream: DataFrame, delay: str, size_s: int = 10, clock: str | None = None) -> DataFrame:
     """Rows per sensor per tumbling window of processing time.
 
     The clock is a column (``arrived_at`` in the tables); without one, each
     row is stamped with the time its micro-batch started.  Windows are
-    emitted once the watermark on the clock passes their end.
+    emitted once the watermark on the clock passes their end; Spark drops rows
+    that come more than ``delay`` after that.
     """
     stamped = stream.withColumn("__clock", F.col(clock) if clock else F.current_timestamp())
     return (
@@ -122,19 +123,19 @@ def running_word_count(stream: DataFrame, ids=("line_id",), value: str = "value"
     return S.keyed_running(toks, ["word"], [*ids, "pos"], S.occurrence_count_step(ids), out, "count long")
 
 
-def parse_bus_values(records: DataFrame) -> DataFrame:
+def parse_bus_values(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Tag bus records with ``ok`` and typed fields.
 
     Valid values are ``id,timestamp,temperature`` under the same positional
     rules as landed sensor lines; the timestamp is kept in whatever unit the
-    record carries.  A null value fails.
+    record carries.  A null value fails.  ``keep`` names further columns to return.
     """
     f = T.fields("value")
     ts, temp = T.trimmed(F.get(f, 1)), T.trimmed(F.get(f, 2))
     ok = (F.size(f) >= 3) & T.is_integer(ts, "bigint") & T.is_decimal(temp, allow_nan=True)
     ok = F.coalesce(ok, F.lit(False))
     return records.select(
-        "partition", "offset", "value", ok.alias("ok"),
+        "partition", "offset", *keep, "value", ok.alias("ok"),
         F.when(ok, F.get(f, 0)).alias("id"),
         F.when(ok, ts.cast("bigint")).alias("timestamp"),
         F.when(ok, temp.cast("double")).alias("temperature"),

@@ -1,9 +1,12 @@
+import math
 import os
 import tempfile
 
 import pytest
 
-from eventide.plans import ingest_jobs, routing_jobs, running_jobs, stream_jobs as jobs, text_jobs, window_jobs
+from eventide.plans import (
+    custom_jobs, custom_stream_jobs, ingest_jobs, report_jobs, routing_jobs, running_jobs, stream_jobs as jobs, text_jobs, topic_jobs, window_jobs,
+)
 from eventide.sources.tables import table
 from eventide.operators import running
 from eventide.streaming import history
@@ -29,6 +32,15 @@ SINGLE_BATCH = [
     (jobs.word_count_stream, text_jobs.WORD_COUNT_SQL),
     (jobs.stream_resume_after_stop, routing_jobs.PARTITION_GLOBAL_SQL),
     (jobs.running_word_count_to_text, text_jobs.RUNNING_WORD_COUNT_SQL),
+    (jobs.rolling_max_latest_stream, running_jobs.ROLLING_MAX_LATEST_SQL),
+    (jobs.running_avg_every_third_stream, running_jobs.RUNNING_AVG_EVERY_THIRD_SQL),
+    (jobs.tumbling_count_stream, window_jobs.TUMBLING_COUNT_SQL),
+    (jobs.landed_rolling_max, jobs.LANDED_ROLLING_MAX_SQL),
+    (custom_stream_jobs.keyed_reduce_stream, custom_stream_jobs.KEYED_REDUCE_STREAM_SQL),
+    (custom_stream_jobs.keyed_process_stream, running_jobs.JUMP_ALERTS_SQL),
+    (topic_jobs.topic_jump_alerts, topic_jobs.TOPIC_JUMP_ALERTS_SQL),
+    (topic_jobs.publish_landed_readings, topic_jobs.PUBLISH_LANDED_READINGS_SQL),
+    (report_jobs.sensor_daily_report, report_jobs.SENSOR_DAILY_REPORT_SQL),
 ]
 
 
@@ -146,7 +158,7 @@ def test_windowed_stream_counts(spark, medium):
     land(files, landing)
     out, ck = os.path.join(work, "counts"), os.path.join(work, "ck1")
     jobs.run_append(so.arrival_counts(folder_stream(spark, landing, schema, max_files_per_trigger=1),
-                                      clock="arrived_at"), out, ck)
+                                      "0 seconds", clock="arrived_at"), out, ck)
     got = spark.read.parquet(out)
     assert got.count() > 0
     batch = window_jobs.tumbling_count(spark, medium)
@@ -172,35 +184,64 @@ def test_coldest_window_stream_equals_batch(spark, medium):
 
 def test_user_keyed_operators_on_streams(spark, medium):
     """User fold and user process with state, across micro-batches and a restart."""
-    from pyspark.sql import functions as F
-
-    from eventide.plans import custom_jobs
     from eventide.streaming import custom as sc
 
-    stage, files = split_table(medium, "readings", "seq", 4)
-    work = tempfile.mkdtemp(prefix="eventide-run-")
-    schema = table(spark, medium, "readings").schema
+    alert = "seq long, sensor_id string, temperature double, previous double"
+    fold = custom_jobs.latest_time_max_temperature
+    runs = (
+        (lambda s, o, c: sc.run_keyed_reduce(s, "sensor_id", "seq", fold, ["event_s", "temperature"], o, c),
+         custom_stream_jobs.KEYED_REDUCE_STREAM_SQL),
+        (lambda s, o, c: sc.run_keyed_process(s, "sensor_id", "seq", custom_jobs.jump_alert, alert, o, c),
+         running_jobs.JUMP_ALERTS_SQL),
+    )
+    for run, sql in runs:
+        assert_same(_with_restart(spark, medium, "readings", "seq", run), sql, medium)
 
-    def reduce_op(stream):
-        folded = sc.keyed_reduce(stream, "sensor_id", "seq", custom_jobs.latest_time_max_temperature,
-                                 ["event_s", "temperature"])
-        return folded.select("seq", "sensor_id", "event_s",
-                             F.when(~F.isnan("temperature"), F.col("temperature")).alias("temperature"))
 
-    def process_op(stream):
-        return sc.keyed_process(stream, "sensor_id", "seq", custom_jobs.jump_alert,
-                                "seq long, sensor_id string, temperature double, previous double",
-                                columns=["seq", "sensor_id", "temperature"])
+def test_fold_that_depends_on_order(spark):
+    """A fold that is not associative, and a key that starts with NaN (made up for the test)."""
+    from eventide.streaming import custom as sc
 
-    for op, sql, name in ((reduce_op, running_jobs.ROLLING_MAX_LATEST_SQL, "reduce"),
-                          (process_op, running_jobs.JUMP_ALERTS_SQL, "process")):
-        out, ck = os.path.join(work, f"{name}-out"), os.path.join(work, f"{name}-ck")
-        target = os.path.join(work, f"{name}-landing")
-        land(files[:2], target)
-        jobs.run_append(op(folder_stream(spark, target, schema, max_files_per_trigger=1)), out, ck)
-        land(files[2:], target, start_mtime=1_800_000_000)
-        jobs.run_append(op(folder_stream(spark, target, schema, max_files_per_trigger=1)), out, ck)
-        assert_same(spark.read.parquet(out), sql, medium)
+    work = tempfile.mkdtemp(prefix="eventide-run-")
+    landing, out, ck = (os.path.join(work, d) for d in ("landing", "out", "ck"))
+    halve = lambda fold, row: ((fold[0] + row[0]) / 2,)
+    for rows in ([(1, "a", 1.0), (2, "a", 2.0), (3, "b", float("nan"))], [(4, "a", 3.0), (5, None, None)]):
+        batch = spark.createDataFrame(rows, "seq long, k string, v double")
+        batch.coalesce(1).write.mode("append").parquet(landing)
+        sc.run_keyed_reduce(folder_stream(spark, landing, batch.schema), "k", "seq", halve, ["v"], out, ck)
+    got = {r["seq"]: r["v"] for r in history.read_batches(spark, out).collect()}
+    assert math.isnan(got.pop(3))
+    assert got == {1: 1.0, 2: 1.5, 4: 2.25, 5: None}
+
+
+def test_new_rows_of_open_windows_and_records_count(spark, medium):
+    """Jobs that keep their own outputs, across micro-batches and a restart."""
+    counts = lambda s, o, c: jobs.run_arrival_counts(s, o, c)
+    got = _with_restart(spark, medium, "readings", "seq", counts)
+    assert_same(got.groupBy("sensor_id", "window_start", "window_end").agg({"count": "sum"}).withColumnRenamed(
+        "sum(count)", "count"), window_jobs.TUMBLING_COUNT_SQL, medium)
+    got = _with_restart(spark, medium, "sensor_lines", "line_id", jobs.run_landed_maximum, "rows")
+    assert_same(got, jobs.LANDED_ROLLING_MAX_SQL, medium)
+
+
+def test_watermark_of_each_batch(spark, medium):
+    rows = _with_restart(spark, medium, "readings", "seq", lambda s, o, c: jobs.run_watermarks(s, o, c, 5), keep_batch=True)
+    by_batch = {}
+    for r in rows.orderBy("seq").collect():
+        by_batch.setdefault(r["batch_id"], []).append(r)
+    high = None
+    assert sorted(by_batch) == list(range(4))
+    for batch in sorted(by_batch):
+        assert {r["watermark_ms"] for r in by_batch[batch]} == {None if high is None else high - 5000}
+        high = max([r["event_ms"] for r in by_batch[batch]] + [high or 0])
+
+
+def test_topic_alerts_over_batches(spark, medium):
+    sent = []
+    run = lambda s, o, c: topic_jobs.run_topic_alerts(s, o, c, publish=lambda rows: sent.extend(rows.collect()))
+    got = _with_restart(spark, medium, "topic_messages", "timestamp", run, "alerts")
+    assert_same(got, topic_jobs.TOPIC_JUMP_ALERTS_SQL, medium)
+    assert len(sent) == got.count() > 0
 
 
 def test_stateless_operators_on_streams(spark, medium):
@@ -259,6 +300,17 @@ def test_bus_ingest_across_batches_drops_redeliveries(spark, medium):
     assert_same(history.read_batches(spark, f"{out}/typed"), jobs.KAFKA_INGEST_READINGS_SQL, medium)
 
 
+def _with_restart(spark, base, name, order, run, part="", keep_batch=False):
+    """Four files, one per micro-batch, and a stop after the second; returns what was written."""
+    landing, out, ck, rest = _landed(base, name, order, 4, 2)
+    schema = table(spark, base, name).schema
+    run(folder_stream(spark, landing, schema, max_files_per_trigger=1), out, ck)
+    land(rest, landing, start_mtime=1_800_000_000)
+    run(folder_stream(spark, landing, schema, max_files_per_trigger=1), out, ck)
+    written = spark.read.parquet(os.path.join(out, part))
+    return written if keep_batch else written.drop("batch_id")
+
+
 def _landed(medium, name, order, parts, first=None):
     """The table in ``parts`` files; returns landing, output and checkpoint folders and the files left."""
     _, files = split_table(medium, name, order, parts)
