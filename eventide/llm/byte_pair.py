@@ -18,6 +18,7 @@ from typing import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, Window
@@ -29,6 +30,7 @@ from eventide.session import stage
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK = 50_000
 OVERLAP = 2_000
+SLICE = 256
 
 
 def _encoder(vocabulary: dict) -> tiktoken.Encoding:
@@ -40,6 +42,13 @@ def _encoder(vocabulary: dict) -> tiktoken.Encoding:
     return vocabulary["encoder"]
 
 
+def _slices(batches: Iterator[pa.Array]) -> Iterator[list]:
+    """A few values at a time as Python objects, which take more memory than the Arrow batch that holds them."""
+    for batch in batches:
+        for start in range(0, len(batch), SLICE):
+            yield batch.slice(start, SLICE).to_pylist()
+
+
 class Tokenizer:
     """Column functions for one vocabulary of ranked byte strings.
 
@@ -51,18 +60,18 @@ class Tokenizer:
         with open(path, "rb") as f:
             vocabulary = spark.sparkContext.broadcast({"ranks": f.read()})
 
-        def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = _encoder(vocabulary.value)
-            for batch in texts:
-                yield pd.Series([np.array(encoder.encode_ordinary(t), "<u4").tobytes() for t in batch], dtype=object)
+            for some in _slices(texts):
+                yield pa.array([np.array(encoder.encode_ordinary(t), "<u4").tobytes() for t in some], pa.binary())
 
-        def decode(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        def decode(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = _encoder(vocabulary.value)
-            for batch in ids:
-                yield pd.Series([encoder.decode_bytes(np.frombuffer(b, "<u4").tolist()) for b in batch], dtype=object)
+            for some in _slices(ids):
+                yield pa.array([encoder.decode_bytes(np.frombuffer(b, "<u4").tolist()) for b in some], pa.binary())
 
-        self._encode = F.pandas_udf(encode, "binary")
-        self._decode = F.pandas_udf(decode, "binary")
+        self._encode = F.arrow_udf(encode, "binary")
+        self._decode = F.arrow_udf(decode, "binary")
 
     def encode(self, text: Column) -> Column:
         """Packed ids of ``text``; null gives none."""
