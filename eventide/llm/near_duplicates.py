@@ -15,8 +15,11 @@ because one link is enough to join it.  Thus a region costs about as much as
 its texts, not as the square of their number, and only each text's group
 leaves the task.  Equal sets are merged before all this and count as one text.
 
-The chance that two texts of similarity 0.8 meet in no tree is below 1e-9;
-every group is exact for the pairs that meet.
+The chance that two texts of similarity 0.8 meet in no tree is below 1e-9
+where regions are not crowded; every group is exact for the pairs that meet.
+Deeper regions part more pairs: a pair that is crowded in every tree down to
+twelve hashes meets in none with a chance of about 0.1.  Such crowds are groups
+of near copies, whose texts also reach each other over their other links.
 """
 
 from __future__ import annotations
