@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf, udtf
 from pyspark.sql.types import StructType
 
-from eventide.operators.scan import DEFAULT_ROWS_PER_BUCKET, bucket_plan
+from eventide.operators.scan import DEFAULT_ROWS_PER_BUCKET, bucket_plan, with_ranges
 
 OUTPUT_ROWS = 10_000
 
@@ -129,10 +129,8 @@ def keyed_reduce(
             return [(row[0], row[1], *state["acc"])]
 
         return keyed_process(df, key, order, fold, ", ".join(f"`{c}` {types[c]}" for c in cols), cols)
-    lo, width, buckets = bucket_plan(df, order, rows_per_bucket)
-    staged = df.select(*cols).withColumn(
-        "__bucket", F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("long")
-    )
+    plan = bucket_plan(df, order, rows_per_bucket)
+    staged = df.select(*cols)
     value_ddl = ", ".join(f"`{v}` {types[v]}" for v in values)
     row_ddl = f"`{key}` {types[key]}, `{order}` {types[order]}, {value_ddl}"
     group_ddl = f"`{key}` {types[key]}, __bucket long, {value_ddl}"
@@ -163,10 +161,11 @@ def keyed_reduce(
         res.insert(0, key, rows[key].to_numpy())
         return res
 
-    if buckets <= 1:
+    if plan.buckets <= 1:
         return staged.groupBy(key).applyInPandas(
             lambda pdf: finish(pdf.assign(__carry=1)), row_ddl
         )
+    staged = with_ranges(staged, plan, order, "__bucket")
     totals = staged.groupBy(key, "__bucket").applyInPandas(total, group_ddl)
     carries = (
         totals.groupBy(key).applyInPandas(carry, group_ddl)

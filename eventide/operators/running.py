@@ -225,7 +225,7 @@ def count_window_avg(
     v = numeric(F.col(value))
     base = df.select(order, key, v.alias("__v"))
     plan = bucket_plan(base, order, rows_per_bucket)
-    if plan[2] <= 1:
+    if plan.buckets <= 1:
         by_key = Window.partitionBy(key).orderBy(order)
         last_rows = by_key.rowsBetween(-(size - 1), 0)
         res = base.select(

@@ -33,8 +33,12 @@ from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
+
+from eventide.session import stage
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
+QUANTILES = 64
 
 _CARRY_FLAG = "__carry"
 _BUCKET = "__bucket"
@@ -58,36 +62,84 @@ def _cols(names: Sequence[str] | str) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
 
 
+@dataclass(frozen=True)
+class Ranges:
+    """How the order column is cut: ``buckets`` ranges of about equal row counts.
+
+    ``pieces`` lists (first value, width of a range, first range's number,
+    ranges), by first value.  It is empty where the column holds no number;
+    then the rows themselves are sorted into ranges.
+    """
+
+    buckets: int
+    pieces: tuple[tuple[int, int, int, int], ...] = ()
+
+    def number(self, column: str) -> Column:
+        """The number of the range that a value lies in; null for a null."""
+        value = F.col(column)
+
+        def inside(at: int) -> Column:
+            low, width, first, ranges = self.pieces[at]
+            if ranges == 1:
+                return F.lit(first).cast("long")
+            step = F.floor((value - F.lit(low)) / F.lit(width)).cast("long")
+            # Values beyond the last piece get further ranges of their own.
+            return F.lit(first) + (step if at == len(self.pieces) - 1 else F.least(step, F.lit(ranges - 1)))
+
+        def search(start: int, end: int) -> Column:
+            if end - start == 1:
+                return inside(start)
+            middle = (start + end) // 2
+            return F.when(value < F.lit(self.pieces[middle][0]), search(start, middle)).otherwise(search(middle, end))
+
+        return F.when(value.isNotNull(), search(0, len(self.pieces)))
+
+
 def bucket_stats(column: str) -> list[Column]:
     """The aggregates :func:`plan_from_stats` needs, to run in any ``agg``."""
-    return [
-        F.count(F.col(column)).alias("__n"),
-        F.percentile_approx(F.col(column), [0.001, 0.999], 100).alias("__q"),
-    ]
+    shares = [0.001, *[i / QUANTILES for i in range(1, QUANTILES)], 0.999]
+    return [F.count(F.col(column)).alias("__n"), F.percentile_approx(F.col(column), shares, 1000).alias("__q")]
 
 
-def plan_from_stats(row, rows_per_bucket: int) -> tuple[int, int, int]:
-    """``(low, width, buckets)`` from a row holding :func:`bucket_stats`."""
+def plan_from_stats(row, rows_per_bucket: int) -> Ranges:
+    """The ranges for a row holding :func:`bucket_stats`."""
     n = row["__n"] or 0
     if n <= rows_per_bucket:
-        return 0, 1, 1
-    lo, hi = int(row["__q"][0]), int(row["__q"][1])
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    return lo, width, buckets
-
-
-def bucket_plan(df: DataFrame, column: str, rows_per_bucket: int) -> tuple[int, int, int]:
-    """Choose ``(low, width, buckets)`` so ranges of ``column`` hold about
-    ``rows_per_bucket`` rows each.
-
-    Width comes from the 0.1 % and 99.9 % quantiles, so a few far outliers do
-    not stretch every bucket; outliers simply get bucket numbers of their own.
-    The quantiles only set the width, so a coarse sketch (1 % rank error)
-    is enough, and it keeps the final merge small when every one of many
-    thousands of map tasks sends its own sketch.
+        return Ranges(1)
+    edges = [int(q) for q in row["__q"]]
+    starts = [i for i, edge in enumerate(edges[:-1]) if i == 0 or edge > edges[i - 1]]
+    pieces, buckets, filled = [], 0, 0.0
+    for start, end in zip(starts, [*starts[1:], QUANTILES]):
+        wanted = (end - start) / QUANTILES * n / rows_per_bucket
+        if pieces and filled + wanted <= 1:
+            filled += wanted
+            continue
+        ranges = math.ceil(wanted)
+        width = max(1, math.ceil((edges[end] - edges[start] + 1) / ranges))
+        pieces.append((edges[start], width, buckets, ranges))
+        buckets += ranges
+        filled = max(wanted, 1.0) if ranges > 1 else wanted
+    return Ranges(max(2, buckets), tuple(pieces))
+
+
+def bucket_plan(df: DataFrame, column: str, rows_per_bucket: int) -> Ranges:
+    """Cut ``column`` into ranges that hold about ``rows_per_bucket`` rows each.
+
+    Edges come from 64 approximate quantiles, so bursts and gaps do not make
+    ranges uneven; on larger input, each stretch between two quantiles is cut
+    into equal widths.  A column that holds no number is only counted.
     """
-    return plan_from_stats(df.agg(*bucket_stats(column)).first(), rows_per_bucket)
+    if isinstance(df.schema[column].dataType, NumericType):
+        return plan_from_stats(df.agg(*bucket_stats(column)).first(), rows_per_bucket)
+    return Ranges(max(1, math.ceil(df.count() / rows_per_bucket)))
+
+
+def with_ranges(df: DataFrame, plan: Ranges, column: str, name: str) -> DataFrame:
+    """Add the number of each row's range as the column ``name``."""
+    if plan.pieces:
+        return df.withColumn(name, plan.number(column))
+    by_range = df.repartitionByRange(plan.buckets, column)
+    return stage(by_range.withColumn(name, F.spark_partition_id().cast("long")), "ranges")
 
 
 def _window_expr(a: Agg, v: str, ordered: Window) -> Column:
@@ -140,32 +192,32 @@ def running(
     *,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     bucket_on: str | None = None,
-    plan: tuple[int, int, int] | None = None,
+    plan: Ranges | None = None,
 ) -> DataFrame:
     """Add one column per ``Agg``: its value over the key's rows in ``order``.
 
     ``keys`` may be empty for a scan over the whole input.  ``order`` must be
-    unique within a key; its first column (or ``bucket_on``) must be integral
-    and is what the input is cut into ranges by.  ``plan`` reuses the
-    ``(low, width, buckets)`` of an earlier :func:`bucket_plan` over the same
-    column, which saves a pass when the input is itself an expensive result.
+    unique within a key; its first column (or ``bucket_on``) is what the input
+    is cut into ranges by.  Where that column is not a number, such as the
+    place of a line in a set of files, the rows are sorted into ranges and
+    written once.  ``plan`` reuses the ranges of an earlier :func:`bucket_plan`
+    over the same column, which saves a pass when the input is itself an
+    expensive result.
     """
     keys, order = _cols(keys), _cols(order)
     bucket_on = bucket_on or order[0]
     names = [f"__v{i}" for i in range(len(aggs))]
     staged = df.select("*", *[a.value.alias(v) for a, v in zip(aggs, names)])
 
-    lo, width, buckets = plan or bucket_plan(df, bucket_on, rows_per_bucket)
-    if buckets <= 1:
+    plan = plan or bucket_plan(df, bucket_on, rows_per_bucket)
+    if plan.buckets <= 1:
         w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
         out = staged.select(
             "*", *[_window_expr(a, v, w).alias(a.name) for a, v in zip(aggs, names)]
         )
         return out.drop(*names)
 
-    staged = staged.withColumn(
-        _BUCKET, F.floor((F.col(bucket_on) - F.lit(lo)) / F.lit(width)).cast("long")
-    )
+    staged = with_ranges(staged, plan, bucket_on, _BUCKET)
     order_struct = F.struct(*[F.col(o) for o in order])
     partial = staged.groupBy(*keys, _BUCKET).agg(
         *[_partial_expr(a, v, order_struct) for a, v in zip(aggs, names)]

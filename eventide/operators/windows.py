@@ -9,6 +9,8 @@ one task alone.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,10 +75,16 @@ def tumbling_window_end_count(
 def sliding_count(
     df: DataFrame, size_s: int = 60, slide_s: int = 10, key: str = "sensor_id", ts: str = "arrived_at"
 ) -> DataFrame:
-    """Rows per key in windows of ``size_s`` starting every ``slide_s``."""
+    """Rows per key in windows of ``size_s`` starting every ``slide_s``.
+
+    Rows are counted once per stretch that no window's edge cuts; only these counts are
+    copied into the windows they belong to.
+    """
+    pane = F.window(ts, _interval(math.gcd(size_s, slide_s))).start
+    panes = df.groupBy(key, pane.alias("pane")).agg(F.count(F.lit(1)).alias("n"))
     return (
-        df.groupBy(key, F.window(ts, _interval(size_s), _interval(slide_s)).alias("w"))
-        .agg(F.count(F.lit(1)).alias("count"))
+        panes.groupBy(key, F.window("pane", _interval(size_s), _interval(slide_s)).alias("w"))
+        .agg(F.sum("n").alias("count"))
         .select(key, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "count")
     )
 
@@ -107,7 +115,7 @@ def session_count(
         "__start",
         F.when(F.col("__prev").isNull() | ((F.col(time_s) - F.col("__prev")) > gap_s), F.col(time_s)),
     ).drop("__prev")
-    if plan[2] > 1:
+    if plan.buckets > 1:
         starts = stage(starts, "session-starts")
     sessions = running(
         starts, key, ordering, [Agg("__session", F.col("__start"), "max")],

@@ -1,8 +1,12 @@
 import pytest
+from pyspark.sql import functions as F
 
 from eventide.operators import running as ops
+from eventide.operators.scan import bucket_plan
+from eventide.operators.text import running_word_count
 from eventide.plans import running_jobs as jobs
 from eventide.sources import tables
+from eventide.sources.text import read_lines
 from tests.oracle import assert_same
 
 CASES = [
@@ -43,3 +47,24 @@ def test_split_scan_matches_single_window(spark, medium, i):
     """Small buckets force the two-level scan with carried prefixes."""
     build, sql = SPLIT[i]
     assert_same(build(tables.readings(spark, medium)), sql, medium)
+
+
+def test_ranges_stay_even_in_a_burst(spark):
+    """Most of these rows, made up for the test, arrived within a short stretch of the order column."""
+    rows = spark.range(40_000).select(F.when(F.col("id") < 36_000, F.col("id")).otherwise(F.col("id") * 1000).alias("seq"))
+    for size in (300, 3000):
+        plan = bucket_plan(rows, "seq", size)
+        counts = [r["count"] for r in rows.groupBy(plan.number("seq")).count().collect()]
+        assert sum(counts) == 40_000 and max(counts) <= 2 * size
+        ordered = rows.groupBy(plan.number("seq").alias("b")).agg(F.min("seq"), F.max("seq")).orderBy("b").collect()
+        assert all(before[2] < after[1] for before, after in zip(ordered, ordered[1:]))
+
+
+def test_running_count_over_the_lines_of_files(spark, tmp_path):
+    """Lines are ordered by their place in the files, which is not a number."""
+    for name in ("a", "b"):
+        (tmp_path / f"{name}.txt").write_text("so it goes\nit goes so\n" * 40)
+    lines = read_lines(spark, str(tmp_path))
+    for size in (50, 10_000):
+        got = running_word_count(lines, ids="seq", rows_per_bucket=size).where("word = 'goes'").orderBy("seq").collect()
+        assert [r["count"] for r in got] == list(range(1, 161))
