@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import DEFAULT_ROWS_PER_BUCKET, Agg, bucket_plan, numeric, running
+from eventide.operators.scan import DEFAULT_ROWS_PER_BUCKET, Agg, Ranges, bucket_plan, numeric, running
 from eventide.session import stage
 
 ON_TIME, REFIRE, LATE = "on_time", "refire", "late"
@@ -30,7 +30,7 @@ def watermark(
     order: str = "seq",
     time_s: str = "event_s",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    plan: tuple[int, int, int] | None = None,
+    plan: Ranges | None = None,
 ) -> DataFrame:
     """Add ``event_ms`` and ``watermark_ms`` (null for the first row)."""
     staged = df.withColumn("event_ms", F.col(time_s) * 1000)
@@ -49,7 +49,7 @@ def classify(
     order: str = "seq",
     time_s: str = "event_s",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    plan: tuple[int, int, int] | None = None,
+    plan: Ranges | None = None,
 ) -> DataFrame:
     """Add ``window_start_ms`` and ``class`` to every row."""
     wm = watermark(df, delay_ms, order, time_s, rows_per_bucket, plan)
@@ -116,21 +116,24 @@ def coldest_window(
             F.timestamp_millis(F.col("window_start_ms") + size_ms).alias("window_end"),
         ]
 
-    fire = (
+    coldest = (
         c.where(F.col("class") == ON_TIME)
         .groupBy(key, "window_start_ms")
         .agg(F.min(cand).alias("m"))
         .where(F.col("m").isNotNull())
-        .select(
-            F.lit("fire").alias("kind"), key, *bounds(), F.lit(None).cast("bigint").alias("trigger_seq"),
-            F.col("m.o").alias("seq"), F.col("m.t").alias("event_s"), F.col("m.v").alias(value),
-        )
     )
-    open_rows = c.where(F.col("class").isin(ON_TIME, REFIRE)).select(
-        key, "window_start_ms", "seq", "class", cand.alias("__cand")
+    fire = coldest.select(
+        F.lit("fire").alias("kind"), key, *bounds(), F.lit(None).cast("bigint").alias("trigger_seq"),
+        F.col("m.o").alias("seq"), F.col("m.t").alias("event_s"), F.col("m.v").alias(value),
+    )
+    # The watermark never falls, so a window's on-time rows all precede its refire
+    # rows, and the coldest of them stands for them all.
+    on_time = coldest.select(
+        key, "window_start_ms", F.col("m.o").alias("seq"), F.lit(ON_TIME).alias("class"), F.col("m").alias("__cand")
     )
+    refiring = c.where(F.col("class") == REFIRE).select(key, "window_start_ms", "seq", "class", cand.alias("__cand"))
     running_min = running(
-        open_rows, [key, "window_start_ms"], "seq", [Agg("m", F.col("__cand"), "min")],
+        refiring.unionByName(on_time), [key, "window_start_ms"], "seq", [Agg("m", F.col("__cand"), "min")],
         rows_per_bucket=rows_per_bucket, plan=plan,
     )
     refire = running_min.where((F.col("class") == REFIRE) & F.col("m").isNotNull()).select(

@@ -145,28 +145,29 @@ def coldest_window_batch(
             F.col("seq").alias("trigger_seq"), "seq", "event_s", "temperature",
         )
         open_rows = classified.where(F.col("class") != "late")
-        markers = windows.select(
-            "sensor_id", "window_start_ms", F.col("all_min").alias("cand"), F.lit(0).alias("__flag"),
-            F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast("string").alias("class"),
+        touched = open_rows.groupBy("sensor_id", "window_start_ms").agg(
+            F.min(F.when(F.col("class") == "on_time", F.col("cand"))).alias("on_min"),
+            F.min("cand").alias("all_min"),
+        )
+        # The watermark never falls, so all on-time rows of a window precede its refire
+        # rows: only the latter are sorted, after the coldest row of what came before.
+        window = ["sensor_id", "window_start_ms"]
+        before = windows.select(*window, F.col("all_min").alias("cand")).unionByName(
+            touched.select(*window, F.col("on_min").alias("cand"))
         )
-        merged = open_rows.select(
-            "sensor_id", "window_start_ms", "cand", F.lit(1).alias("__flag"), "seq", "class"
-        ).unionByName(markers)
-        so_far = F.min("cand").over(
-            Window.partitionBy("sensor_id", "window_start_ms").orderBy("__flag", "seq")
+        refiring = open_rows.where(F.col("class") == "refire")
+        merged = refiring.select(*window, "cand", "seq", F.lit(1).alias("__flag")).unionByName(
+            before.withColumn("seq", F.lit(None).cast("bigint")).withColumn("__flag", F.lit(0))
         )
+        so_far = F.min("cand").over(Window.partitionBy(*window).orderBy("__flag", "seq"))
         refire = (
             merged.withColumn("m", so_far)
-            .where((F.col("class") == "refire") & F.col("m").isNotNull())
+            .where((F.col("__flag") == 1) & F.col("m").isNotNull())
             .select(*_rows("refire", size_ms, F.col("seq"), "m"))
         )
 
         known = [x for x in (carried, batch_max) if x is not None]
         new_high = max(known) if known else None
-        touched = open_rows.groupBy("sensor_id", "window_start_ms").agg(
-            F.min(F.when(F.col("class") == "on_time", F.col("cand"))).alias("on_min"),
-            F.min("cand").alias("all_min"),
-        )
         combined = (
             windows.select("sensor_id", "window_start_ms", "fired", "on_min", "all_min")
             .unionByName(touched.withColumn("fired", F.lit(False)))
