@@ -184,10 +184,11 @@ def _confirm(size: int, percent: int):
         return pa.RecordBatch.from_arrays([pa.array(ids[found]), pa.array(roots[found])], schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Rows come sorted by region; the last region of a batch waits for its rest.
+        # Rows come sorted by region; the last region of a slice waits for its rest.
         waiting = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
+        few_rows = (batch.slice(first, REGION_ROWS) for batch in batches for first in range(0, len(batch), REGION_ROWS))
+        for rows in few_rows:
+            table = pa.Table.from_batches([rows])
             waiting = table if waiting is None else pa.concat_tables([waiting, table])
             regions = waiting.column("region").to_numpy()
             open_from = int(np.searchsorted(regions, regions[-1]))
