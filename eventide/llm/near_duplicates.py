@@ -9,17 +9,19 @@ depth adapts to how crowded each part of the corpus is.  A crowd that shares
 even the deepest prefix is dealt into parts at random, differently in each
 tree.
 
+Splitting parts some similar texts, so all texts of crowded regions are then
+joined exactly.  Two sets can only be alike enough if they share one of their
+rarest shingles, a fifth of each set at 80 per cent.  Texts that share one are
+compared, unless the regions have already put them into one group.
+
 Within a region, links are confirmed on the full sets of shingles.  A text that
 already belongs to a group is not compared again with that group's texts,
 because one link is enough to join it.  Thus a region costs about as much as
 its texts, not as the square of their number, and only each text's group
 leaves the task.  Equal sets are merged before all this and count as one text.
 
-The chance that two texts of similarity 0.8 meet in no tree is below 1e-9
-where regions are not crowded; every group is exact for the pairs that meet.
-Deeper regions part more pairs: a pair that is crowded in every tree down to
-twelve hashes meets in none with a chance of about 0.1.  Such crowds are groups
-of near copies, whose texts also reach each other over their other links.
+The chance that two texts of similarity 0.8 share the first three hashes in no
+tree is below 1e-9.  All other pairs are found, in crowded regions too.
 """
 
 from __future__ import annotations
@@ -40,6 +42,7 @@ DEPTH = 3
 SIGNATURE = TREES * DEPTH
 DEEPEST = 4 * DEPTH
 REGION_ROWS = 1000
+BUCKET_BITS = 18
 LANGUAGE_BLANKS = hashing.spaced_classes()
 
 _SEEDS = np.random.default_rng(11).integers(1, 1 << 63, SIGNATURE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -102,11 +105,15 @@ def _region_key(level: int):
     return F.xxhash64(F.col("region"), F.col("tree"), *parts)
 
 
-def _regions(texts: DataFrame, region_rows: int) -> DataFrame:
-    """Rows (``region``, ``doc_id``): the texts that each region of the forest compares."""
+def _regions(texts: DataFrame, region_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """Rows (``region``, ``doc_id``): the texts that each region of the forest compares.
+
+    Also returns the ``doc_id`` of all texts whose region had to be split, or
+    None if no region had to.
+    """
     trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
     level_rows = texts.select("doc_id", "signature", trees).withColumn("region", F.lit(0).cast("long"))
-    done = []
+    done, crowd = [], None
     for level in range(DEEPEST // DEPTH):
         keyed = level_rows.withColumn("region", _region_key(level))
         members = keyed.groupBy("region").agg(
@@ -123,6 +130,8 @@ def _regions(texts: DataFrame, region_rows: int) -> DataFrame:
         if crowded.isEmpty():
             break
         level_rows = stage(keyed.join(crowded, "region"), "regions")
+        if crowd is None:
+            crowd = level_rows.select("doc_id").distinct()
         if level == DEEPEST // DEPTH - 1:
             part = F.pmod(F.xxhash64("doc_id", "tree"), F.ceil(F.col("n") / region_rows))
             done.append(level_rows.select(F.xxhash64("region", part).alias("region"), "doc_id"))
@@ -130,13 +139,110 @@ def _regions(texts: DataFrame, region_rows: int) -> DataFrame:
     out = done[0]
     for more in done[1:]:
         out = out.unionByName(more)
-    return out
+    return out, crowd
+
+
+def _buckets(values: np.ndarray) -> np.ndarray:
+    return (values >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+
+
+def _bucket_counts(size: int):
+    schema = pa.schema([("bucket", pa.int64()), ("n", pa.int64())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << BUCKET_BITS, np.int64)
+        for batch in batches:
+            for values, _ in _sets(batch.column("text"), size):
+                total += np.bincount(_buckets(values), minlength=len(total))
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], schema=schema)
+
+    return run
+
+
+def _rarest(size: int, percent: int, frequency: np.ndarray):
+    """The shingles of each text of which a similar text must share one.
+
+    Any order of shingles that is the same for all texts gives right results;
+    with the rarest first, few texts share one.
+    """
+    schema = pa.schema([("doc_id", pa.int64()), ("node", pa.int64()), ("shingle", pa.int64())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, nodes = batch.column("doc_id").to_numpy(), batch.column("node").to_numpy()
+            done = 0
+            for values, counts in _sets(batch.column("text"), size):
+                row = np.repeat(np.arange(len(counts)), counts)
+                order = np.lexsort((values, frequency[_buckets(values)], row))
+                place = np.arange(len(values)) - np.repeat(np.cumsum(counts) - counts, counts)
+                least_shared = -(-percent * counts // 100)
+                chosen = place <= np.repeat(counts - least_shared, counts)
+                at = done + row[chosen]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[at]), pa.array(nodes[at]), pa.array(values[order[chosen]].view(np.int64))], schema=schema
+                )
+                done += len(counts)
+
+    return run
+
+
+def _crowd_meetings(texts: DataFrame, size: int, percent: int, region_rows: int) -> DataFrame:
+    """Rows (``region``, ``doc_id``, ``node``) that bring together all similar texts of different groups.
+
+    ``texts`` has ``doc_id``, ``text`` and the text's group so far as ``node``.
+    Where more than ``region_rows`` texts share a shingle, they are dealt into
+    blocks and every two blocks meet, except two blocks of the largest group.
+    """
+    found = texts.select("text").mapInArrow(_bucket_counts(size), "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    found = found.toArrow()
+    frequency = np.zeros(1 << BUCKET_BITS, np.int64)
+    frequency[found.column("bucket").to_numpy()] = found.column("n").to_numpy()
+    rare = stage(texts.mapInArrow(_rarest(size, percent, frequency), "doc_id long, node long, shingle long"), "rare")
+    shared = (
+        rare.groupBy("shingle", "node")
+        .agg(
+            F.count("*").alias("n"),
+            F.bit_xor(F.xxhash64("doc_id")).alias("who"),
+            F.sum(F.xxhash64("doc_id", F.lit(1)) % 1_000_003).alias("whom"),
+        )
+        .groupBy("shingle")
+        .agg(
+            F.count("*").alias("groups"),
+            F.sum("n").alias("n"),
+            F.max(F.struct("n", "node")).alias("largest"),
+            F.bit_xor("who").alias("who"),
+            F.sum("whom").alias("whom"),
+        )
+        .where("groups > 1")
+    )
+    # Shingles shared by the same texts need one comparison.
+    shared = shared.groupBy("n", "who", "whom").agg(F.min_by(F.struct("shingle", "largest"), "shingle").alias("s"))
+    block = max(1, region_rows // 2)
+    blocks = lambda n: F.when(F.col("n") <= region_rows, 1).otherwise(F.ceil(n / block)).cast("int")
+    shared = shared.select(
+        F.col("s.shingle").alias("shingle"),
+        F.col("s.largest.node").alias("largest"),
+        blocks(F.col("s.largest.n")).alias("own"),
+        blocks(F.col("n") - F.col("s.largest.n")).alias("other"),
+    )
+    spread = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
+    part = F.when(F.col("node") == F.col("largest"), spread("own")).otherwise(F.col("own") + spread("other"))
+    placed = rare.join(shared, "shingle").withColumn("part", part)
+    partners = F.filter(
+        F.sequence(F.lit(0), F.col("own") + F.col("other") - 1),
+        lambda k: (k != F.col("part")) & (F.greatest(k, F.col("part")) >= F.col("own")),
+    )
+    met = placed.select("shingle", "doc_id", "node", "part", F.explode(partners).alias("partner"))
+    region = F.xxhash64("shingle", F.least("part", "partner"), F.greatest("part", "partner"))
+    return met.select(region.alias("region"), "doc_id", "node")
 
 
 def group_region(ids: np.ndarray, values: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
     """The smallest id that each text of a region reaches over links between its texts.
 
-    Texts are linked when ``100 * |intersection| >= percent * |union|``.
+    Texts are linked when ``100 * |intersection| >= percent * |union|``, and
+    when they have the same id.
     """
     _, shingle = np.unique(values, return_inverse=True)
     starts = np.cumsum(counts) - counts
@@ -147,7 +253,8 @@ def group_region(ids: np.ndarray, values: np.ndarray, counts: np.ndarray, percen
     for seed in order:
         if root[seed] >= 0:
             continue
-        root[seed], queue = seed, [seed]
+        same = left[ids[left] == ids[seed]]
+        root[same], queue = seed, same.tolist()
         while queue:
             at = queue.pop()
             left = left[root[left] < 0]
@@ -161,6 +268,7 @@ def group_region(ids: np.ndarray, values: np.ndarray, counts: np.ndarray, percen
             shared = np.add.reduceat(marked[shingle[where]].astype(np.int64), ends - sizes)
             marked[own] = False
             linked = left[100 * shared >= percent * (len(own) + sizes - shared)]
+            linked = left[np.isin(ids[left], ids[linked])]
             root[linked] = seed
             queue.extend(linked.tolist())
     return ids[root]
@@ -171,7 +279,7 @@ def _confirm(size: int, percent: int):
 
     def linked(table: pa.Table) -> pa.RecordBatch:
         regions = table.column("region").to_numpy()
-        ids = table.column("doc_id").to_numpy()
+        ids = table.column("node").to_numpy()
         values, counts = zip(*_sets(table.column("text").combine_chunks(), size))
         values, counts = np.concatenate(values), np.concatenate(counts)
         edges = np.concatenate([[0], np.flatnonzero(regions[1:] != regions[:-1]) + 1, [len(regions)]])
@@ -226,18 +334,29 @@ def near_duplicate_groups(
         F.min("doc_id").alias("doc_id"), F.min_by("signature", "doc_id").alias("signature")
     )
     distinct = stage(distinct, "sets")
-    meetings = stage(_regions(distinct.select("doc_id", "signature"), region_rows), "meetings")
-    links = (
-        meetings.join(rows, "doc_id")
-        .select("region", "doc_id", "text")
-        .repartition("region")
-        .sortWithinPartitions("region")
-        .mapInArrow(_confirm(shingle_words, percent), "a long, b long")
-    )
-    groups = connected_components(links)
-    named = distinct.join(groups, distinct["doc_id"] == groups["node"], "left").select(
-        "set_a", "set_b", F.coalesce("component", "doc_id").alias("component_id")
-    )
+    meetings, crowd = _regions(distinct.select("doc_id", "signature"), region_rows)
+
+    def linked(meetings: DataFrame) -> DataFrame:
+        return connected_components(
+            stage(meetings, "meetings")
+            .join(rows, "doc_id")
+            .select("region", "node", "text")
+            .repartition("region")
+            .sortWithinPartitions("region")
+            .mapInArrow(_confirm(shingle_words, percent), "a long, b long")
+        )
+
+    def grouped(named: DataFrame, groups: DataFrame) -> DataFrame:
+        joined = named.join(groups, named["component_id"] == groups["node"], "left")
+        return joined.select("set_a", "set_b", "doc_id", F.coalesce("component", "component_id").alias("component_id"))
+
+    named = distinct.select("set_a", "set_b", "doc_id", F.col("doc_id").alias("component_id"))
+    named = grouped(named, linked(meetings.withColumn("node", F.col("doc_id"))))
+    if crowd is not None:
+        members = named.select("doc_id", F.col("component_id").alias("node")).distinct().join(crowd, "doc_id")
+        texts = stage(members.join(rows, "doc_id").select("doc_id", "node", "text"), "crowd")
+        named = grouped(named, linked(_crowd_meetings(texts, shingle_words, percent, region_rows)))
+    named = named.drop("doc_id")
     out = compared.select("doc_id", "n_shingles", "set_a", "set_b").join(named, ["set_a", "set_b"])
     alone = features.where("n_shingles = 0 or doc_id is null").withColumn("component_id", F.col("doc_id"))
     columns = ["doc_id", "n_shingles", "component_id"]
