@@ -2,8 +2,8 @@
 
 Articles, conjunctions and prepositions are spread evenly over real prose
 but are rare in menus, lists and boilerplate.  Each occurrence of such an
-anchor marks a spot, and the chain of the next two content words after it, with the
-short words between them, is the spot's signature.  A text's fingerprint is its set of signatures; texts are alike as far as
+anchor marks a spot, and the next two content words after it are the spot's
+signature, whatever stands between them.  A text's fingerprint is its set of signatures; texts are alike as far as
 their sets overlap (Jaccard).  Sets whose sizes differ too much cannot be
 alike enough, so they are told apart by size alone.
 """
@@ -33,7 +33,9 @@ def _any_of(words: set[str]) -> str:
 
 # A content word has four letters or more; up to four shorter words may stand before it.
 _CONTENT = r"(?:\p{L}{1,3}\P{L}{1,8}){0,4}\p{L}{4,40}"
-SPOT = rf"(?<!\p{{L}}){_any_of(set(ANCHORS))}(?=\P{{L}}{{1,8}}({_CONTENT}\P{{L}}{{1,8}}{_CONTENT}))"
+SPOT = rf"(?<!\p{{L}}){_any_of(set(ANCHORS))}(?=(\P{{L}}{{1,8}}{_CONTENT}\P{{L}}{{1,8}}{_CONTENT}))"
+# What stands before each content word of a spot.
+_SKIPPED = r"\P{L}++(?:\p{L}{1,3}\P{L}++)*+"
 
 
 def fingerprint(text: Column) -> Column:
@@ -48,7 +50,8 @@ def fingerprint(text: Column) -> Column:
     words = F.filter(F.split(lower, r"\s+"), lambda w: w != "")
     # Within this transform of one element, the spots are a variable and are found once.
     spots = F.array(F.regexp_extract_all(lower, F.lit(SPOT), F.lit(1)))
-    found = F.get(F.transform(spots, lambda s: numbers(F.when(F.size(s) > 0, s).otherwise(words))), F.lit(0))
+    chains = lambda s: F.transform(s, lambda spot: F.regexp_replace(spot, _SKIPPED, " "))
+    found = F.get(F.transform(spots, lambda s: numbers(F.when(F.size(s) > 0, chains(s)).otherwise(words))), F.lit(0))
     return F.array_join(F.array_sort(F.array_distinct(found)), " ")
 
 
