@@ -3,8 +3,9 @@
 Articles, conjunctions and prepositions are spread evenly over real prose
 but are rare in menus, lists and boilerplate.  Each occurrence of such an
 anchor marks a spot, and the next two content words after it are the spot's
-signature, whatever stands between them.  A text's fingerprint is its set of signatures; texts are alike as far as
-their sets overlap (Jaccard).  Sets whose sizes differ too much cannot be
+signature, whatever stands between them.  A text's fingerprint is its set of spot signatures
+and distinct words; texts are alike as far as their sets overlap (Jaccard).  The
+words let texts with few spots or none be compared with all others.  Sets whose sizes differ too much cannot be
 alike enough, so they are told apart by size alone.
 """
 
@@ -39,20 +40,18 @@ _SKIPPED = r"\P{L}++(?:\p{L}{1,3}\P{L}++)*+"
 
 
 def fingerprint(text: Column) -> Column:
-    """The text's set of spot signatures as numbers in order, separated by spaces.
+    """The text's set of spot signatures and words as numbers in order, separated by spaces.
 
-    A text without any spot, such as a list or a script without these anchors,
-    is described by its distinct words instead.  A null text counts as empty
-    and has an empty fingerprint.  Equal texts have equal fingerprints.
+    Words are what stands between blanks and punctuation.  A null text counts
+    as empty and has an empty fingerprint, as has a text of punctuation only.
+    Equal texts have equal fingerprints.
     """
     lower = F.lower(F.coalesce(text, F.lit("")))
-    numbers = lambda strings: F.transform(strings, lambda s: F.crc32(s.cast("binary")))
-    words = F.filter(F.split(lower, r"\s+"), lambda w: w != "")
-    # Within this transform of one element, the spots are a variable and are found once.
-    spots = F.array(F.regexp_extract_all(lower, F.lit(SPOT), F.lit(1)))
-    chains = lambda s: F.transform(s, lambda spot: F.regexp_replace(spot, _SKIPPED, " "))
-    found = F.get(F.transform(spots, lambda s: numbers(F.when(F.size(s) > 0, chains(s)).otherwise(words))), F.lit(0))
-    return F.array_join(F.array_sort(F.array_distinct(found)), " ")
+    number = lambda s: F.crc32(s.cast("binary"))
+    words = F.filter(F.split(lower, r"[\s\p{Z}\p{P}]+"), lambda w: w != "")
+    spots = F.regexp_extract_all(lower, F.lit(SPOT), F.lit(1))
+    chains = F.transform(spots, lambda s: number(F.regexp_replace(s, _SKIPPED, " ")))
+    return F.array_join(F.sort_array(F.array_distinct(F.concat(chains, F.transform(words, number)))), " ")
 
 
 def likeness(a: Column, b: Column, at_least: float = 0.0) -> Column:
