@@ -19,9 +19,6 @@ from eventide.llm.personal_data import mask_personal_data
 from eventide.llm.quality import resample
 from eventide.session import stage
 
-# Most of what passed the filters is good text, so mixing only trims what is over-represented.
-MIXED_SHARE = 0.9
-
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that importance resampling does not draw."""
@@ -39,8 +36,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample documents towards the target shares of sources, languages and topics."""
-    return sample_mixture(docs, token_share=MIXED_SHARE).select(*docs.columns)
+    """Keep as many documents as the target shares of sources, languages and topics allow."""
+    return sample_mixture(docs, token_share=None).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -95,15 +95,54 @@ def _scale(cells: DataFrame, token_share: float) -> float:
     return factor
 
 
+def largest_share(cells: DataFrame, slack: float = 0.01) -> float:
+    """The largest share of all tokens at which a sample still meets the targets.
+
+    The more is kept, the more combinations would need more than all their
+    documents.  Every value's share of the kept tokens stays within ``slack``
+    of its share of the weighted tokens.
+    """
+    tokens, weight = F.col("tokens"), F.col("weight")
+    heaviest, lightest = cells.where("weight > 0").agg(F.max("weight"), F.min("weight")).first()
+    if not heaviest:
+        return 0.0
+    total = cells.agg(F.sum("tokens")).first()[0]
+    values = F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in DIMENSIONS])).alias("of")
+    low, high, share = 1 / heaviest, 1 / lightest, 0.0
+    for _ in range(2):
+        steps = [low * (high / low) ** (i / 32) for i in range(33)]
+        factors = F.explode(F.array(*[F.lit(f) for f in steps])).alias("factor")
+        tried = cells.select("tokens", "weight", *DIMENSIONS, factors).select("tokens", "weight", "factor", values)
+        kept = tried.groupBy("factor", "of").agg(
+            F.sum(tokens * F.least(F.lit(1.0), weight * F.col("factor"))).alias("kept"), F.sum(tokens * weight).alias("wanted")
+        )
+        sums = kept.groupBy("factor", "of.dimension").agg(F.sum("kept").alias("all_kept"), F.sum("wanted").alias("all_wanted"))
+        missed = F.abs(F.col("kept") / F.col("all_kept") - F.col("wanted") / F.col("all_wanted"))
+        rows = (
+            kept.withColumn("dimension", F.col("of.dimension"))
+            .join(sums, ["factor", "dimension"])
+            .groupBy("factor")
+            .agg(F.max(missed).alias("missed"), F.max("all_kept").alias("kept"))
+            .orderBy("factor")
+            .collect()
+        )
+        best = max((i for i, r in enumerate(rows) if r["missed"] <= slack), default=0)
+        share = rows[best]["kept"] / total
+        low, high = steps[best], steps[min(best + 1, 32)]
+    return share
+
+
 def sample_mixture(
     docs: DataFrame,
     targets: dict[str, float | dict[str, float]] | None = None,
-    token_share: float = 0.5,
+    token_share: float | None = 0.5,
     seed: int = 1,
     keep: list[str] | None = None,
 ) -> DataFrame:
     """A sample of ``docs`` with about ``token_share`` of all tokens, in the target mix.
 
+    Without a ``token_share``, as much is kept as the targets allow (:func:`largest_share`).
+
     ``docs`` needs ``text``, ``source`` and ``lang``; the topic comes from
     :func:`leading_topic`.  The columns named in ``keep`` (default all) come
     back with ``mix_topic``, ``mix_tokens`` and ``mix_probability``, the
@@ -129,7 +168,7 @@ def sample_mixture(
     )
     cells = stage(rows.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")), "cells")
     weighted = rake(cells, targets)
-    factor = _scale(weighted, token_share)
+    factor = _scale(weighted, largest_share(weighted) if token_share is None else token_share)
     chances = weighted.select(*DIMENSIONS, F.least(F.lit(1.0), F.col("weight") * factor).alias("probability"))
     return (
         rows.join(chances, list(DIMENSIONS))
