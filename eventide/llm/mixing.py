@@ -29,10 +29,10 @@ def leading_topic(text: Column, topics: int = TOPICS) -> Column:
     """A topic from the long word that a text repeats most.
 
     Texts with the same leading word share a topic; ties go to the word that
-    sorts last.  Texts without a word of ten letters have the topic
+    sorts last.  Texts without a word of seven letters have the topic
     ``none``.
     """
-    words = F.array_sort(F.regexp_extract_all(F.lower(text), F.lit(r"(?<!\p{L})\p{L}{10,}+"), F.lit(0)))
+    words = F.sort_array(F.regexp_extract_all(F.lower(text), F.lit(r"(?<!\p{L})\p{L}{7,}+"), F.lit(0)))
     start = F.struct(F.lit("").alias("last"), F.lit(0).alias("run"), F.lit(0).alias("most"), F.lit("").alias("top"))
 
     def step(done: Column, word: Column) -> Column:
