@@ -6,9 +6,10 @@ identifiers of other forms:
 
 1. Each seed, and each other string that looks like an identifier, has a
    lexical pattern: the two words before it.
-2. Patterns and strings form a graph.  In each round a pattern's confidence
-   for a kind is the share of its distinct strings believed to be of that kind,
-   and a string is believed as much as its best pattern.
+2. Patterns and strings form a graph.  A pattern's confidence for a kind is the
+   share of its distinct strings believed to be of that kind.  Strings under a
+   confident pattern are believed as much as that pattern, and so can make
+   further patterns confident, until no more are found.
 3. Strings under a confident pattern are reported with the pattern's kind.
 
 Spark keeps the graph as one row per pattern and string, so a phrase that
@@ -91,15 +92,14 @@ def _strings(found: str | Column, kind: str | None) -> Column:
     )
 
 
-def learn_patterns(
-    strings: DataFrame, rounds: int = 3, min_strings: int = 5, min_confidence: float = 0.8
-) -> DataFrame:
+def learn_patterns(strings: DataFrame, min_strings: int = 5, min_confidence: float = 0.8) -> DataFrame:
     """Confident patterns, one row per ``context``: its ``kind`` and ``confidence``.
 
     ``strings`` has one row per occurrence: ``context``, ``string`` and
     ``kind`` (null unless the string is a seed).  Occurrences without a
-    context teach nothing.  A pattern needs ``min_strings`` distinct seeds;
-    with fewer, one chance neighbour would decide.
+    context teach nothing.  A pattern needs ``min_strings`` distinct strings that
+    are seeds or stand under other confident patterns; with fewer, one chance
+    neighbour would decide.  A pattern's own strings never vouch for it.
     """
     edges = stage(
         strings.where(F.trim("context") != "").groupBy("context", "string").agg(F.max("kind").alias("kind")), "patterns"
@@ -107,30 +107,31 @@ def learn_patterns(
     totals = edges.groupBy("context").agg(F.count("*").alias("n"))
     seeds = edges.where("kind is not null").select("context", "string", "kind", F.lit(1.0).alias("belief"))
     unknown = edges.where("kind is null").select("context", "string")
-    believed = seeds
-    for _ in range(rounds):
-        support = believed.groupBy("context", "kind").agg(
-            F.sum("belief").alias("support"), F.sum((F.col("belief") == 1).cast("int")).alias("seeds")
-        )
-        scored = (
-            support.where(F.col("seeds") >= min_strings)
+    best = F.max_by(F.struct("kind", "confidence"), F.struct("confidence", "kind")).alias("best")
+    believed, learnt = seeds, None
+    while True:
+        support = believed.groupBy("context", "kind").agg(F.sum("belief").alias("support"), F.count("*").alias("strings"))
+        confident = (
+            support.where(F.col("strings") >= min_strings)
             .join(totals, "context")
-            .select("context", "kind", (F.col("support") / F.col("n")).alias("confidence"))
+            .withColumn("confidence", F.col("support") / F.col("n"))
+            .where(F.col("confidence") >= min_confidence)
+            .groupBy("context")
+            .agg(best)
+            .select("context", "best.kind", "best.confidence")
         )
-        scored = stage(scored, "patterns")
+        if learnt is not None:
+            confident = confident.join(learnt, "context", "left_anti")
+        new = stage(confident, "patterns")
+        if learnt is not None and new.isEmpty():
+            return learnt
+        learnt = new if learnt is None else stage(learnt.unionByName(new), "patterns")
         beliefs = (
-            unknown.join(scored, "context")
+            unknown.join(learnt, "context")
             .groupBy("string", "kind")
             .agg(F.least(F.max("confidence"), F.lit(0.99)).alias("belief"))
         )
         believed = seeds.unionByName(unknown.join(beliefs, "string").select("context", "string", "kind", "belief"))
-    best = F.max_by(F.struct("kind", "confidence"), F.struct("confidence", "kind")).alias("best")
-    return (
-        scored.where(F.col("confidence") >= min_confidence)
-        .groupBy("context")
-        .agg(best)
-        .select("context", F.col("best.kind").alias("kind"), F.col("best.confidence").alias("confidence"))
-    )
 
 
 def find_personal_data(docs: DataFrame, keep: list[str] | None = None, **learning) -> DataFrame:
