@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from eventide.llm import personal_data, secrets, spans
 from eventide.llm.byte_pair import Tokenizer, encode_texts
+from eventide.llm.decontamination import find_benchmark_text
+from eventide.llm.filter_audit import audit_orders, count_survivors, measure_texts
 from eventide.llm.mixing import sample_mixture
 from eventide.llm.near_duplicates import near_duplicate_groups
 from eventide.llm.quality import resample
@@ -108,3 +110,38 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def vector_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Links and group of every vector among those of its label."""
     return near_duplicate_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
+
+
+def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document stand in benchmark items, and in which ones."""
+    found = find_benchmark_text(documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five text filters remove per language, in every order.
+
+    A document fails A with under 200 words, B if more than half of its words
+    are repeats, C with over 3 % capitals, D with any symbol and E as a copy.
+    """
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").groupBy("doc_id").agg(
+        (F.max("quality") == 1).alias("good"), (F.max("toxic") == 1).alias("toxic")
+    )
+    measured = measure_texts(documents(spark, sf_dir)).withColumn("part", F.coalesce("lang", F.lit("")))
+    failures = {
+        "A": F.col("words") < 200,
+        "B": 100 * F.col("distinct") < 50 * F.col("words"),
+        "C": 100 * F.col("capitals") > 3 * F.col("characters"),
+        "D": F.col("symbols") > 0,
+        "E": F.col("copy"),
+    }
+    marks = {"good": F.col("good"), "toxic": F.col("toxic")}
+    survivors = count_survivors(measured.join(labels, "doc_id", "left"), "part", list(failures.values()), marks)
+    return audit_orders(survivors, "".join(failures), list(marks))

@@ -146,19 +146,22 @@ def sample_mixture(
     ``docs`` needs ``text``, ``source`` and ``lang``; the topic comes from
     :func:`leading_topic`.  The columns named in ``keep`` (default all) come
     back with ``mix_topic``, ``mix_tokens`` and ``mix_probability``, the
-    chance with which the document was kept.  No document is repeated, so a
+    chance with which the document was kept; existing columns of these names
+    are replaced.  No document is repeated, so a
     combination that would need more than all its documents gets just those.
     Nulls in source or language count as the value "".  Equal rows are kept or
     dropped together, as the draw depends on the row's id, text and ``seed`` alone.
     """
     targets = targets or DEFAULT_TARGETS
+    new = ("mix_topic", "mix_tokens", "mix_probability")
+    keep = [c for c in (docs.columns if keep is None else keep) if c not in new]
     text = F.coalesce("text", F.lit(""))
     named = {"source": F.coalesce(F.col("source").cast("string"), F.lit("")), "lang": F.coalesce(F.col("lang").cast("string"), F.lit(""))}
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 40)) / float(1 << 40)
     tokens = F.greatest(F.ceil(F.octet_length(text) / BYTES_PER_TOKEN), F.lit(1)).cast("long")
     rows = stage(
         docs.select(
-            F.struct(*(keep or docs.columns)).alias("doc"),
+            F.struct(*keep).alias("doc"),
             *[c.alias(d) for d, c in named.items()],
             leading_topic(text).alias("topic"),
             tokens.alias("tokens"),

@@ -16,7 +16,6 @@ from __future__ import annotations
 from typing import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,23 +26,32 @@ from eventide.session import stage
 BUCKETS = 1 << 14
 LABELLED_ROWS = 40_000
 SMOOTHING = 1.0
+SLICE_WORDS = 1 << 17
+STEPS = 1000
 WORDS = hashing.punctuated_classes()
 
 
 def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For slices of ``texts``: buckets of all words and word pairs, and each text's first one.
+    """Some words and word pairs at a time: the row of each, and its bucket.
 
     A word that repeats the word before it counts as the pair "again",
     whatever the word is.
     """
-    for _, _, data, offsets in hashing.chunks(texts):
+    for first, last, data, offsets in hashing.chunks(texts):
         words, starts = hashing.words(data, offsets, WORDS, False)
-        before = np.concatenate([np.zeros(1, np.uint64), words[:-1]])[: len(words)]
-        before[starts[:-1][starts[:-1] < len(words)]] = 0
-        pairs = hashing.mix(before * np.uint64(3) + words)
-        pairs[before == words] = 1
-        both = np.stack([words, pairs], axis=1).ravel() % np.uint64(BUCKETS)
-        yield both.astype(np.int64), 2 * starts
+        rows = np.repeat(np.arange(first, last, dtype=np.int32), np.diff(starts))
+        opens = np.zeros(len(words) + 1, bool)
+        opens[starts] = True
+        for low in range(0, len(words), SLICE_WORDS):
+            here = slice(low, low + SLICE_WORDS)
+            part = words[here]
+            before = np.empty_like(part)
+            before[0], before[1:] = words[low - 1], part[:-1]
+            before[opens[:-1][here]] = 0
+            pairs = hashing.mix(before * np.uint64(3) + part)
+            pairs[before == part] = 1
+            both = np.stack([part, pairs], axis=1).ravel() % np.uint64(BUCKETS)
+            yield np.repeat(rows[here], 2), both.astype(np.int64)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,12 +59,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     every, good = np.zeros(BUCKETS), np.zeros(BUCKETS)
     for batch in batches:
         is_good = batch.column("good").to_numpy(zero_copy_only=False).astype(bool)
-        done = 0
-        for grams, starts in _ngrams(batch.column("text")):
+        for rows, grams in _ngrams(batch.column("text")):
             every += np.bincount(grams, minlength=BUCKETS)
-            of_good = np.repeat(is_good[done : done + len(starts) - 1], np.diff(starts))
-            good += np.bincount(grams[of_good], minlength=BUCKETS)
-            done += len(starts) - 1
+            good += np.bincount(grams[is_good[rows]], minlength=BUCKETS)
     yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), pa.array(every), pa.array(good)], ["bucket", "every", "good"])
 
 
@@ -79,15 +84,36 @@ def importance(spark, ratios: np.ndarray):
     """A column function: the log-likelihood ratio of a text, 0 for one without words."""
     shared = spark.sparkContext.broadcast(ratios)
 
-    def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in texts:
-            out = [np.zeros(0)]
-            for grams, starts in _ngrams(pa.array(batch, pa.large_string())):
-                total = np.concatenate([[0.0], np.cumsum(shared.value[grams])])
-                out.append(total[starts[1:]] - total[starts[:-1]])
-            yield pd.Series(np.concatenate(out))
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            total = np.zeros(len(texts))
+            for rows, grams in _ngrams(texts):
+                first = int(rows[0])
+                sums = np.bincount(rows - first, weights=shared.value[grams])
+                total[first : first + len(sums)] += sums
+            yield pa.array(total)
 
-    return F.pandas_udf(score, "double")
+    return F.arrow_udf(score, "double")
+
+
+def kth_largest(rows: DataFrame, column: str, k: int) -> float:
+    """The exact k-th largest value of a column of finite numbers.
+
+    Each pass counts the values in a thousand equal steps of the stretch that
+    holds the k-th, and goes on within that one step.
+    """
+    value = F.col(column)
+    low, high = rows.agg(F.min(value), F.max(value)).first()
+    while low < high:
+        step = F.least(F.floor((value - low) / (high - low) * STEPS), F.lit(STEPS - 1))
+        inside = rows.where((value >= low) & (value <= high))
+        counts = inside.groupBy(step.alias("step")).agg(F.count("*").alias("n"), F.min(value).alias("low"), F.max(value).alias("high"))
+        for found in sorted(counts.collect(), key=lambda r: -r["step"]):
+            if k <= found["n"]:
+                low, high = found["low"], found["high"]
+                break
+            k -= found["n"]
+    return low
 
 
 def best_cut(scores: np.ndarray, good: np.ndarray) -> float:
@@ -114,8 +140,8 @@ def resample(docs: DataFrame, labels: DataFrame, keep: list[str] | None = None,
     names the columns to return (default all); an existing column
     ``importance`` is replaced.
 
-    A null or empty text has the importance 0.  Repeated rows are drawn or
-    left together.  Without labels of both kinds nothing is known to be bad,
+    A null or empty text has the importance 0.  Exactly as many rows are drawn as
+    score like good text; repeated rows are drawn or left together.  Without labels of both kinds nothing is known to be bad,
     and all rows are returned.
     """
     spark = docs.sparkSession
@@ -137,10 +163,8 @@ def resample(docs: DataFrame, labels: DataFrame, keep: list[str] | None = None,
     scored = stage(labelled.select("doc", "good", score("text").alias("importance"), noise.alias("noise")), "scored")
     known = scored.where("good is not null").select("importance", "good").toPandas()
     cut = best_cut(known["importance"].to_numpy(float), known["good"].to_numpy(bool))
-    drawn = F.col("importance") + F.col("noise")
     if np.isfinite(cut):
-        count, wanted = scored.agg(F.count("*"), F.count_if(F.col("importance") >= cut)).first()
-        # The k-th largest value, to one row in 100,000.
-        least = scored.agg(F.percentile_approx(drawn, F.lit(1 - wanted / count), F.lit(100_000))).first()[0]
-        scored = scored.where(drawn >= least)
+        scored = scored.withColumn("drawn", F.col("importance") + F.col("noise"))
+        wanted = scored.where(F.col("importance") >= cut).count()
+        scored = scored.where(F.col("drawn") >= kth_largest(scored, "drawn", wanted))
     return scored.select("doc.*", "importance")
