@@ -9,7 +9,7 @@ too far away.  Letter order decides among the words that remain.
 Words of one length share a tree.  Its upper part, fitted on a sample, deals the
 words of the whole vocabulary to cells of a few thousand words, and a word is also
 sent to each other cell that it can reach.  Within a cell, the tree goes on down to
-a few words.
+a few hundred words, which are compared at once.
 """
 
 from __future__ import annotations
@@ -38,8 +38,8 @@ WAITING_WORDS = 200_000
 SAMPLE_WORDS = 200_000
 CELL_WORDS = 4_000
 MOST_CELLS = 4_096
-LEAF_WORDS = 24
-COMPARED = 1 << 22
+LEAF_WORDS = 256
+COMPARED = 1 << 20
 
 WORD = pa.schema([("word", pa.string()), ("n", pa.int64())])
 PLACED = pa.schema([("length", pa.int32()), ("cell", pa.int32()), ("resident", pa.bool_()), *WORD])
@@ -90,7 +90,7 @@ def letter_counts(words: list[str]) -> np.ndarray:
     letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
     row = np.repeat(np.arange(len(words)), [len(w) for w in words])
     counts = np.bincount(row * DIMENSIONS + letters % DIMENSIONS, minlength=len(words) * DIMENSIONS)
-    return np.minimum(counts, 10_000).astype(np.int16).reshape(-1, DIMENSIONS)
+    return np.minimum(counts, 255).astype(np.int16).reshape(-1, DIMENSIONS)
 
 
 @dataclass
@@ -119,7 +119,7 @@ def fit_boxes(points: np.ndarray, cells: int, first: int = 0) -> tuple[Box, int]
 
 def reachable(box: Box, points: np.ndarray, reach: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each cell with the points that lie in it or at most ``reach`` away."""
-    bounds = (np.full(DIMENSIONS, -1), np.full(DIMENSIONS, 20_000))
+    bounds = (np.full(DIMENSIONS, -1), np.full(DIMENSIONS, 255))
     waiting = [(box, np.arange(len(points)), *bounds)]
     while waiting:
         box, at, low, high = waiting.pop()
@@ -137,27 +137,33 @@ def reachable(box: Box, points: np.ndarray, reach: int) -> Iterator[tuple[int, n
 
 
 def range_search(points: np.ndarray, asking: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs (row of ``asking``, row of ``points``) at most ``reach`` apart, some at a time."""
+    """Pairs (row of ``asking``, row of ``points``) at most ``reach`` apart, some at a time.
+
+    The words on either side must be of one length.  Then steps of one letter are
+    the only ones within reach, and the distance can be taken from squares, which
+    one matrix product gives for a whole leaf.
+    """
+    square = lambda rows: (rows * rows).sum(1, keepdims=True)
+    one = lambda rows: np.ones((len(rows), 1), np.float32)
+    points, asking = points.astype(np.float32), asking.astype(np.float32)
+    right, left = np.hstack([points, square(points), one(points)]), np.hstack([2 * asking, -one(asking), reach - square(asking)])
     waiting = [(np.arange(len(points)), np.arange(len(asking)))]
     while waiting:
         at, who = waiting.pop()
-        here = points[at]
-        low, high = here.min(0), here.max(0)
-        there = asking[who]
-        away = (np.maximum(low - there, 0) + np.maximum(there - high, 0)).sum(1)
+        here, there = points[at], asking[who]
+        away = np.abs(there - np.clip(there, here.min(0), here.max(0))).sum(1)
         who = who[away <= reach]
         if not len(who):
             continue
-        if len(at) > LEAF_WORDS and (low < high).any():
+        if len(at) > LEAF_WORDS and (here != here[0]).any():
             order = at[np.argsort(here[:, here.var(0).argmax()], kind="stable")]
             middle = len(order) // 2
             waiting += [(order[:middle], who), (order[middle:], who)]
             continue
-        some = max(1, COMPARED // (len(at) * DIMENSIONS))
+        some = max(1, COMPARED // len(at))
         for i in range(0, len(who), some):
             part = who[i : i + some]
-            close = np.abs(asking[part][:, None, :] - here[None, :, :]).sum(2) <= reach
-            a, b = np.nonzero(close)
+            a, b = np.divmod(np.flatnonzero(left[part] @ right[at].T >= 0), len(at))
             yield part[a], at[b]
 
 
