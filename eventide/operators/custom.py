@@ -271,28 +271,17 @@ def _restore_keys(frame: pd.DataFrame, stamps: Sequence[str]) -> pd.DataFrame:
     return frame
 
 
-def window_aggregate(
-    df: DataFrame,
-    keys: Sequence[str],
-    inputs: Sequence[str],
-    agg: Aggregate,
-    state_schema: str,
-    result_schema: str,
-) -> DataFrame:
-    """Aggregate each group of ``keys`` with an incremental user aggregate.
+def partial_states(df: DataFrame, keys: Sequence[str], inputs: Sequence[str], agg: Aggregate, state_schema: str) -> DataFrame:
+    """Fold the rows of each group of ``keys`` into accumulators, at most one per group and task.
 
     Every task first sorts its own rows by key (Spark's spillable sort, no
     shuffle) and folds each run of a key into one accumulator, emitted as
-    soon as the run ends, so memory holds one group at a time (map-side
-    combine).  Only those partials are shuffled, clustered by key, and merged
-    and finished many groups per Arrow batch.
+    soon as the run ends, so memory holds one group at a time.
     """
     keys, inputs = list(keys), list(inputs)
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     key_ddl = ", ".join(f"`{k}` {types[k]}" for k in keys)
-    state_names = [f.name for f in StructType.fromDDL(state_schema).fields]
-    result_names = [f.name for f in StructType.fromDDL(result_schema).fields]
-
+    state_names = StructType.fromDDL(state_schema).names
     n = len(keys)
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -311,6 +300,26 @@ def window_aggregate(
         if acc is not None:
             yield _restore_keys(pd.DataFrame([(*current, *acc)], columns=keys + state_names), stamps)
 
+    needed = list(dict.fromkeys(keys + inputs))
+    return df.select(*needed).sortWithinPartitions(*keys).mapInPandas(partial, f"{key_ddl}, {state_schema}")
+
+
+def merge_states(
+    partials: DataFrame, keys: Sequence[str], agg: Aggregate, state_schema: str, result_schema: str | None = None
+) -> DataFrame:
+    """Merge the accumulators of each group of ``keys``; with a ``result_schema``, return results instead.
+
+    The accumulators are shuffled by key and merged many groups per Arrow batch.
+    """
+    keys = list(keys)
+    types = {f.name: f.dataType.simpleString() for f in partials.schema.fields}
+    key_ddl = ", ".join(f"`{k}` {types[k]}" for k in keys)
+    state_names = StructType.fromDDL(state_schema).names
+    out_schema = result_schema or state_schema
+    names = keys + StructType.fromDDL(out_schema).names
+    finish = agg.result if result_schema else (lambda acc: acc)
+    n = len(keys)
+
     def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out, current, acc = [], None, None
         stamps: list[str] = []
@@ -322,18 +331,32 @@ def window_aggregate(
                     acc = agg.merge(acc, partial_acc)
                     continue
                 if acc is not None:
-                    out.append((*current, *agg.result(acc)))
+                    out.append((*current, *finish(acc)))
                 current, acc = key, agg.merge(agg.create(), partial_acc)
             if out:
-                yield _restore_keys(pd.DataFrame(out, columns=keys + result_names), stamps)
+                yield _restore_keys(pd.DataFrame(out, columns=names), stamps)
                 out = []
         if acc is not None:
-            out.append((*current, *agg.result(acc)))
-        yield _restore_keys(pd.DataFrame(out, columns=keys + result_names), stamps)
+            out.append((*current, *finish(acc)))
+        yield _restore_keys(pd.DataFrame(out, columns=names), stamps)
 
-    needed = list(dict.fromkeys(keys + inputs))
-    partials = df.select(*needed).sortWithinPartitions(*keys).mapInPandas(partial, f"{key_ddl}, {state_schema}")
-    return _clustered(partials, keys).mapInPandas(final, f"{key_ddl}, {result_schema}")
+    return _clustered(partials.select(*keys, *state_names), keys).mapInPandas(final, f"{key_ddl}, {out_schema}")
+
+
+def window_aggregate(
+    df: DataFrame,
+    keys: Sequence[str],
+    inputs: Sequence[str],
+    agg: Aggregate,
+    state_schema: str,
+    result_schema: str,
+) -> DataFrame:
+    """Aggregate each group of ``keys`` with an incremental user aggregate.
+
+    Rows are folded where they lie, and only those partial results are shuffled.
+    """
+    partials = partial_states(df, keys, inputs, agg, state_schema)
+    return merge_states(partials, keys, agg, state_schema, result_schema)
 
 
 def window_apply(

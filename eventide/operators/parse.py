@@ -9,6 +9,8 @@ needs a single read of the input (see :func:`eventide.sinks.files.write_split`).
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +43,41 @@ def classify_sensor_lines(df: DataFrame, id_col: str = "line_id", value: str = "
     )
 
 
+def count_faults(lines: DataFrame, by: str, value: str = "value") -> DataFrame:
+    """Per ``by``: all lines, those that parse as readings, and the others by their first fault."""
+    f = T.fields(value)
+    ts, temp = T.trimmed(F.get(f, 1)), T.trimmed(F.get(f, 2))
+    good = lambda c: F.coalesce(c, F.lit(False))
+    fault = (
+        F.when(~good(F.size(f) >= 3), "too_short")
+        .when(~good(T.is_integer(ts, "bigint")), "bad_timestamp")
+        .when(~good(T.is_decimal(temp, allow_nan=True)), "bad_temperature")
+        .otherwise("parsed")
+    )
+    kinds = ("parsed", "too_short", "bad_timestamp", "bad_temperature")
+    counts = [F.count_if(F.col("fault") == k).alias(k) for k in kinds]
+    return lines.select(by, fault.alias("fault")).groupBy(by).agg(F.count("*").alias("lines"), *counts)
+
+
+def parse_bus_values(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Tag bus records with ``ok`` and typed fields.
+
+    Valid values are ``id,timestamp,temperature`` under the same positional
+    rules as landed sensor lines; the timestamp is kept in whatever unit the
+    record carries.  A null value fails.  ``keep`` names further columns to return.
+    """
+    f = T.fields("value")
+    ts, temp = T.trimmed(F.get(f, 1)), T.trimmed(F.get(f, 2))
+    ok = (F.size(f) >= 3) & T.is_integer(ts, "bigint") & T.is_decimal(temp, allow_nan=True)
+    ok = F.coalesce(ok, F.lit(False))
+    return records.select(
+        "partition", "offset", *keep, "value", ok.alias("ok"),
+        F.when(ok, F.get(f, 0)).alias("id"),
+        F.when(ok, ts.cast("bigint")).alias("timestamp"),
+        F.when(ok, temp.cast("double")).alias("temperature"),
+    )
+
+
 def parse_sensor_lines(df: DataFrame, id_col: str = "line_id", value: str = "value") -> DataFrame:
     """Typed readings for the lines that parse."""
     return classify_sensor_lines(df, id_col, value).where("ok").select(*SENSOR_COLUMNS)

@@ -26,7 +26,6 @@ from eventide.plans.ingest_jobs import INGEST_SENSOR_LINES_SQL
 from eventide.session import fresh_folder
 from eventide.sinks.files import tuple_line
 from eventide.streaming import history
-from eventide.streaming import operators as so
 from eventide.streaming import sinks
 from eventide.streaming import windows as sw
 from eventide.streaming.sources import table_stream
@@ -370,7 +369,7 @@ def run_bus_ingest(records: DataFrame, out: str, checkpoint: str, topic: str = "
     """
 
     def process(batch: DataFrame, memory: history.Memory) -> None:
-        tagged = so.parse_bus_values(history.fresh_records(batch.where(F.col("topic") == topic), memory))
+        tagged = parse.parse_bus_values(history.fresh_records(batch.where(F.col("topic") == topic), memory))
         typed = tagged.where("ok").select("partition", "offset", "id", "timestamp", "temperature")
         history.write_batch(typed, f"{out}/typed", memory)
         history.write_batch(tagged.where("not ok").select("partition", "offset", "value"), f"{out}/quarantine", memory)

@@ -8,7 +8,7 @@ that table is what the jobs return, with or without a bus.
 
 from __future__ import annotations
 
-from typing import Callable
+from typing import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,31 +21,39 @@ from eventide.plans.ingest_jobs import INGEST_SENSOR_LINES_SQL
 from eventide.plans.stream_jobs import KAFKA_INGEST_READINGS_SQL
 from eventide.session import fresh_folder, write_branches
 from eventide.sources import tables
-from eventide.streaming import history
-from eventide.streaming.operators import parse_bus_values
+from eventide.streaming import history, reorder
 from eventide.streaming.sources import table_stream
 
 Publish = Callable[[DataFrame], None]
 
 
+def _topic(spark: SparkSession, base: str, topic: str, max_files_per_trigger: int | None) -> tuple[DataFrame, list[int]]:
+    """A topic's records as a stream, and the numbers of its partitions."""
+    stored = tables.topic_messages(spark, base).where(F.col("topic") == topic)
+    partitions = [r[0] for r in stored.select("partition").distinct().collect()]
+    return table_stream(spark, base, "topic_messages", max_files_per_trigger).where(F.col("topic") == topic), partitions
+
+
 def run_topic_alerts(
     records: DataFrame,
     out: str,
     checkpoint: str,
-    topic: str = "sensor-readings",
+    partitions: Iterable[int] = (),
     threshold: float = 10.0,
     publish: Publish | None = None,
+    ended: bool = True,
 ) -> None:
     """Publish an alert when a sensor's temperature on a bus topic moves by ``threshold`` or more.
 
-    ``records`` may come from :func:`eventide.sources.bus.read_topic`.  A
+    ``records`` are those of one topic, for instance from
+    :func:`eventide.sources.bus.read_topic`.  They are compared in the order of
+    log time over all partitions (see :mod:`eventide.streaming.reorder`).  A
     batch that is repeated after a failure publishes its alerts again.
     """
-    order = ["micros", "partition", "offset"]
+    order = list(reorder.ORDER)
 
     def process(batch: DataFrame, memory: history.Memory) -> None:
-        fresh = history.fresh_records(batch.where(F.col("topic") == topic), memory)
-        tagged = parse_bus_values(fresh.withColumn("micros", F.unix_micros("timestamp")), ["micros"])
+        tagged = parse.parse_bus_values(batch, ["time"])
         history.write_batch(tagged.where("not ok").select("partition", "offset", "value"), f"{out}/quarantine", memory)
         new = tagged.where("ok").select("id", "temperature", *order, F.lit(True).alias("is_new"))
         rows = memory.read("last", new.schema).unionByName(new)
@@ -63,7 +71,7 @@ def run_topic_alerts(
         if publish:
             publish(written)
 
-    history.run_batches(records, process, checkpoint)
+    reorder.run_in_order(records, process, checkpoint, partitions, ended=ended)
 
 
 def topic_jump_alerts(
@@ -75,11 +83,31 @@ def topic_jump_alerts(
 ) -> DataFrame:
     """Temperature jumps among the sensor records of a bus topic, each published as text."""
     root = fresh_folder(spark, "topic-alerts")
-    records = table_stream(spark, base, "topic_messages", max_files_per_trigger)
-    run_topic_alerts(records, f"{root}/out", f"{root}/checkpoint", threshold=threshold, publish=publish)
+    records, partitions = _topic(spark, base, "sensor-readings", max_files_per_trigger)
+    run_topic_alerts(records, f"{root}/out", f"{root}/checkpoint", partitions, threshold, publish)
     return history.read_batches(spark, f"{root}/out/alerts")
 
 
+def run_archive(records: DataFrame, out: str, checkpoint: str, partitions: Iterable[int] = (), ended: bool = True) -> None:
+    """Append a topic's records to an archive, numbered by log time over all partitions."""
+    columns = ["n", "partition", "offset", "key", "value", "timestamp"]
+    archive = lambda rows, memory: history.write_batch(rows.select(*columns), out, memory)
+    reorder.run_in_order(records, archive, checkpoint, partitions, ended=ended)
+
+
+def topic_ordered_archive(
+    spark: SparkSession,
+    base: str,
+    topic: str = "sensor-readings",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """All records of a bus topic, numbered in one order, so that order-dependent jobs can run again on them."""
+    root = fresh_folder(spark, "archive")
+    records, partitions = _topic(spark, base, topic, max_files_per_trigger)
+    run_archive(records, f"{root}/out", f"{root}/checkpoint", partitions)
+    return history.read_batches(spark, f"{root}/out")
+
+
 def publish_landed_readings(spark: SparkSession, base: str, publish: Publish | None = None) -> DataFrame:
     """Every reading parsed from landed sensor lines as text for a topic; other lines go to a quarantine."""
     tagged = parse.classify_sensor_lines(tables.sensor_lines(spark, base))
@@ -107,6 +135,12 @@ SELECT *, '(' || id || ',' || CAST(temperature AS VARCHAR) || ',' || CAST(previo
 FROM p WHERE NOT isnan(temperature) AND NOT isnan(previous) AND abs(temperature - previous) >= 10
 """
 
+TOPIC_ORDERED_ARCHIVE_SQL = """
+WITH r AS (SELECT DISTINCT partition, "offset", key, value, timestamp FROM topic_messages WHERE topic = 'sensor-readings'),
+t AS (SELECT *, max(timestamp) OVER (PARTITION BY partition ORDER BY "offset") AS logged FROM r)
+SELECT row_number() OVER (ORDER BY logged, partition, "offset") AS n, partition, "offset", key, value, timestamp FROM t
+"""
+
 PUBLISH_LANDED_READINGS_SQL = f"""
 SELECT line_id, 'SensorReading{{id=''' || id || ''', timestamp=' || CAST(timestamp AS VARCHAR) || ', temperature='
        || CASE WHEN isnan(temperature) THEN 'NaN' ELSE CAST(temperature AS VARCHAR) END || '}}' AS value

@@ -1,7 +1,8 @@
 """Small hand-built cases with known answers: ties, NaN, disorder, edges.
 
-The sensor rows below are made up for the test: eleven readings of four
-sensors with a tied maximum, out-of-order times and one far-future time.
+The readings below are made up for the tests.  Three sensors report in turns.
+Two of them reach their maximum twice, one starts with NaN, and some rows come
+just after their window has closed or long after.
 """
 
 import math
@@ -14,17 +15,18 @@ from eventide.operators import lateness, parse, routing, running, text, windows
 from eventide.sources.text import read_lines
 
 SENSORS = [
-    (1, "kiln", 1000, 20.0),
-    (2, "kiln", 1040, 26.0),
-    (3, "kiln", 90000, 25.0),
-    (4, "kiln", 1010, 19.5),
-    (5, "kiln", 1045, 26.0),
-    (6, "silo", 1100, 8.0),
-    (7, "silo", 1161, 9.0),
-    (8, "silo", 1130, 10.5),
-    (9, "silo", 1131, 12.0),
-    (10, "vent", 1140, 5.5),
-    (11, "dock", 1085, 30.0),
+    (1, "buoy", 600, 4.0),
+    (2, "mast", 601, 11.0),
+    (3, "buoy", 615, 7.0),
+    (4, "mast", 633, 2.0),
+    (5, "mast", 620, 11.0),
+    (6, "pier", 640, math.nan),
+    (7, "mast", 700, 12.5),
+    (8, "buoy", 610, 6.0),
+    (9, "buoy", 702, 7.0),
+    (10, "mast", 770, 12.5),
+    (11, "pier", 655, 3.5),
+    (12, "mast", 705, 1.0),
 ]
 SCHEMA = "seq long, sensor_id string, event_s long, temperature double"
 
@@ -45,31 +47,29 @@ def by_seq(df, col):
 
 def test_running_sum(sensors, rpb):
     got = by_seq(running.running_sum(sensors, rows_per_bucket=rpb), "total")
-    want = {1: 20.0, 2: 46.0, 3: 71.0, 4: 90.5, 5: 116.5, 6: 8.0, 7: 17.0, 8: 27.5, 9: 39.5, 10: 5.5, 11: 30.0}
-    assert all(math.isclose(got[k], v, rel_tol=1e-12) for k, v in want.items())
+    assert got == {1: 4.0, 2: 11.0, 3: 11.0, 4: 13.0, 5: 24.0, 6: None, 7: 36.5, 8: 17.0, 9: 24.0, 10: 49.0, 11: 3.5, 12: 50.0}
 
 
 def test_three_maxima_differ_on_time(sensors, rpb):
-    rec = {r["seq"]: r for r in running.rolling_max_record(sensors, rows_per_bucket=rpb).collect()}
-    assert (rec[5]["max_seq"], rec[5]["max_event_s"], rec[5]["max_temperature"]) == (2, 1040, 26.0)
+    rec = {r["seq"]: tuple(r)[2:] for r in running.rolling_max_record(sensors, rows_per_bucket=rpb).collect()}
+    assert (rec[5], rec[9], rec[10], rec[6]) == ((2, 601, 11.0), (3, 615, 7.0), (7, 700, 12.5), (None, None, None))
     first = {r["seq"]: r for r in running.rolling_max_first_fields(sensors, rows_per_bucket=rpb).collect()}
-    assert (first[5]["event_s"], first[5]["temperature"]) == (1000, 26.0)
+    assert (first[9]["event_s"], first[9]["temperature"]) == (600, 7.0)
     latest = {r["seq"]: r for r in running.rolling_max_latest(sensors, rows_per_bucket=rpb).collect()}
-    assert (latest[5]["event_s"], latest[5]["temperature"]) == (1045, 26.0)
+    assert (latest[9]["event_s"], latest[9]["temperature"]) == (702, 7.0)
 
 
 def test_every_third_and_count_window(sensors, rpb):
-    avg3 = by_seq(running.running_avg_every_n(sensors, rows_per_bucket=rpb), "avg")
-    assert set(avg3) == {3, 8} and math.isclose(avg3[3], 71 / 3, rel_tol=1e-9)
-    assert math.isclose(avg3[8], 27.5 / 3)
-    cw = by_seq(running.count_window_avg(sensors, rows_per_bucket=max(rpb, 1)), "avg")
-    assert {k: round(v, 6) for k, v in cw.items()} == {2: 23.0, 4: 22.625, 7: 8.5, 9: 9.875}
+    every_third = by_seq(running.running_avg_every_n(sensors, rows_per_bucket=rpb), "avg")
+    assert every_third == pytest.approx({5: 8.0, 8: 17 / 3, 12: 50 / 6})
+    windowed = by_seq(running.count_window_avg(sensors, rows_per_bucket=rpb), "avg")
+    assert windowed == pytest.approx({3: 5.5, 4: 6.5, 7: 9.125, 9: 6.0, 11: 3.5, 12: 50 / 6})
 
 
-def test_jump_alerts_threshold_five(sensors, rpb):
-    got = [(r["temperature"], r["previous"]) for r in running.jump_alerts(sensors, 5.0, rows_per_bucket=rpb).orderBy("seq").collect()]
-    assert got == [(26.0, 20.0), (19.5, 25.0), (26.0, 19.5)]
-    assert running.jump_alerts(sensors, rows_per_bucket=rpb).count() == 0
+def test_jump_alerts_by_threshold(sensors, rpb):
+    got = {r["seq"]: (r["temperature"], r["previous"]) for r in running.jump_alerts(sensors, 5.0, rows_per_bucket=rpb).collect()}
+    assert got == {4: (2.0, 11.0), 5: (11.0, 2.0), 12: (1.0, 12.5)}
+    assert [r["seq"] for r in running.jump_alerts(sensors, rows_per_bucket=rpb).collect()] == [12]
 
 
 def test_jump_alert_edge_values(spark, rpb):
@@ -80,7 +80,7 @@ def test_jump_alert_edge_values(spark, rpb):
 
 
 def test_record_count(sensors, rpb):
-    assert by_seq(running.running_record_count(sensors, rows_per_bucket=rpb), "n") == {i: i for i in range(1, 12)}
+    assert by_seq(running.running_record_count(sensors, rows_per_bucket=rpb), "n") == {i: i for i in range(1, 13)}
 
 
 def test_count_window_thirteen_rows(spark):
@@ -99,7 +99,7 @@ def test_split_threshold_nan_and_edge(spark):
 
 def test_sessions(sensors):
     got = sorted((r["sensor_id"], r["count"]) for r in windows.session_count(sensors).collect())
-    assert got == [("dock", 1), ("kiln", 1), ("kiln", 4), ("silo", 4), ("vent", 1)]
+    assert got == [("buoy", 1), ("buoy", 3), ("mast", 1), ("mast", 2), ("mast", 3), ("pier", 2)]
 
 
 def test_session_gap_is_inclusive(spark):
@@ -116,13 +116,9 @@ def test_tumbling_min_edges(spark):
 
 def test_lateness_classes(sensors):
     got = {r["seq"]: r["class"] for r in lateness.lateness_classes(sensors).collect()}
-    assert sorted(s for s, c in got.items() if c == "on_time") == [1, 2, 3]
-    assert sorted(s for s, c in got.items() if c == "late") == [4, 5, 6, 7, 8, 9, 10, 11]
-    without = sensors.where("seq != 3")
-    got = {r["seq"]: r["class"] for r in lateness.lateness_classes(without).collect()}
-    assert sorted(s for s, c in got.items() if c == "on_time") == [1, 2, 5, 6, 7]
-    assert sorted(s for s, c in got.items() if c == "refire") == [4, 8, 9, 10]
-    assert sorted(s for s, c in got.items() if c == "late") == [11]
+    assert {s for s, c in got.items() if c == "refire"} == {5, 12}
+    assert {s for s, c in got.items() if c == "late"} == {8, 11}
+    assert len(got) == 12
 
 
 def test_fields_like_java_split(spark):
@@ -139,7 +135,8 @@ def test_tokens(spark):
 
 
 def test_parse_sensor_lines(spark):
-    lines = ["sensor_1,1547718199,35.8", "sensor_1,1547718199,35.8,extra", "sensor_2, 12 ,+36.6\r", "s,1,NaN",
+    # made-up lines for the test
+    lines = ["sensor_7,640,21.5", "sensor_7,640,21.5,extra", "sensor_2, 12 ,+36.6\r", "s,1,NaN",
              "s,1,1e1", "s,,1.0", "s,1", "s,abc,1.0", "s,1,n/a", "s,1,35.8C", "s,99999999999999999999,1.0", "",
              ",,", "id,timestamp,temperature", "s,1,.5", "s,1,5."]
     df = spark.createDataFrame(list(enumerate(lines)), "line_id long, value string")

@@ -10,9 +10,8 @@ from eventide.plans import (
 from eventide.sources.tables import table
 from eventide.operators import running
 from eventide.streaming import history
-from eventide.streaming import operators as so
 from eventide.streaming.sources import folder_stream
-from tests.oracle import assert_same
+from tests.oracle import assert_same, duck_rows
 from tests.streams import land, split_table
 
 SINGLE_BATCH = [
@@ -59,33 +58,6 @@ def test_sql_stream_filter(spark, medium):
     assert_same(jobs.sql_stream_filter_job(spark, medium), sql, medium)
 
 
-MULTI_BATCH = [
-    ("readings", "seq", so.running_sum, running_jobs.RUNNING_SUM_SQL),
-    ("readings", "seq", so.rolling_max_record, running_jobs.ROLLING_MAX_RECORD_SQL),
-    ("readings", "seq", so.jump_alerts, running_jobs.JUMP_ALERTS_SQL),
-    ("readings", "seq", so.count_window_avg, running_jobs.COUNT_WINDOW_AVG_SQL),
-    ("order_events", "seq", so.running_category_total, running_jobs.RUNNING_CATEGORY_TOTAL_SQL),
-    ("readings", "seq", so.rolling_max_latest, running_jobs.ROLLING_MAX_LATEST_SQL),
-    ("readings", "seq", so.rolling_max_first_fields, running_jobs.ROLLING_MAX_FIRST_FIELDS_SQL),
-    ("readings", "seq", so.running_avg_every_n, running_jobs.RUNNING_AVG_EVERY_THIRD_SQL),
-]
-
-
-@pytest.mark.parametrize("i", range(len(MULTI_BATCH)))
-def test_stream_equals_batch_across_restarts(spark, medium, i):
-    """Five files, one per micro-batch, with a stop and restart after the second."""
-    name, order, op, sql = MULTI_BATCH[i]
-    stage, files = split_table(medium, name, order, 5)
-    work = tempfile.mkdtemp(prefix="eventide-run-")
-    landing, out, ck = (os.path.join(work, d) for d in ("landing", "out", "ck"))
-    schema = table(spark, medium, name).schema
-    land(files[:2], landing)
-    jobs.run_append(op(folder_stream(spark, landing, schema, max_files_per_trigger=1)), out, ck)
-    land(files[2:], landing, start_mtime=1_800_000_000)
-    jobs.run_append(op(folder_stream(spark, landing, schema, max_files_per_trigger=1)), out, ck)
-    assert_same(spark.read.parquet(out), sql, medium)
-
-
 def test_record_numbers_resume(spark, medium):
     stage, files = split_table(medium, "readings", "seq", 4)
     work = tempfile.mkdtemp(prefix="eventide-run-")
@@ -128,43 +100,6 @@ def test_counts_stream_restart(spark, medium):
     assert_same(read_upsert_log(spark, out, ["sensor_id"]), routing_jobs.PARTITION_GLOBAL_SQL, medium)
 
 
-def test_late_rows_stream_subset_of_exact(spark, medium):
-    """Across micro-batches the stream's watermark lags the per-row one, so
-    every row it marks late is late by the exact definition too."""
-    from eventide.operators import lateness
-
-    stage, files = split_table(medium, "readings", "seq", 6)
-    work = tempfile.mkdtemp(prefix="eventide-run-")
-    landing, out, ck = (os.path.join(work, d) for d in ("landing", "out", "ck"))
-    schema = table(spark, medium, "readings").schema
-    land(files, landing)
-    stream = so.coldest_window_with_late_rows(folder_stream(spark, landing, schema, max_files_per_trigger=1))
-    jobs.run_append(stream, out, ck)
-    got = spark.read.parquet(out)
-    late = {r["seq"] for r in got.where("kind = 'late'").collect()}
-    exact = {r["seq"] for r in lateness.late_rows(table(spark, medium, "readings")).collect()}
-    assert late and late <= exact
-    assert got.where("kind = 'fire'").count() > 0
-
-
-def test_windowed_stream_counts(spark, medium):
-    """Arrival-time counts over the stream; closed windows equal the batch."""
-    from eventide.plans import window_jobs
-
-    stage, files = split_table(medium, "readings", "seq", 4)
-    work = tempfile.mkdtemp(prefix="eventide-run-")
-    landing = os.path.join(work, "landing")
-    schema = table(spark, medium, "readings").schema
-    land(files, landing)
-    out, ck = os.path.join(work, "counts"), os.path.join(work, "ck1")
-    jobs.run_append(so.arrival_counts(folder_stream(spark, landing, schema, max_files_per_trigger=1),
-                                      "0 seconds", clock="arrived_at"), out, ck)
-    got = spark.read.parquet(out)
-    assert got.count() > 0
-    batch = window_jobs.tumbling_count(spark, medium)
-    assert got.exceptAll(batch).count() == 0
-
-
 def test_coldest_window_stream_equals_batch(spark, medium):
     """Per-row watermark on a stream: any split into batches, with a restart,
     gives the batch job's rows once the input ends."""
@@ -236,12 +171,11 @@ def test_watermark_of_each_batch(spark, medium):
         high = max([r["event_ms"] for r in by_batch[batch]] + [high or 0])
 
 
-def test_topic_alerts_over_batches(spark, medium):
+def test_published_topic_alerts(spark, medium):
     sent = []
-    run = lambda s, o, c: topic_jobs.run_topic_alerts(s, o, c, publish=lambda rows: sent.extend(rows.collect()))
-    got = _with_restart(spark, medium, "topic_messages", "timestamp", run, "alerts")
-    assert_same(got, topic_jobs.TOPIC_JUMP_ALERTS_SQL, medium)
-    assert len(sent) == got.count() > 0
+    topic_jobs.topic_jump_alerts(spark, medium, publish=lambda rows: sent.extend(r["value"] for r in rows.collect()))
+    want = duck_rows(medium, topic_jobs.TOPIC_JUMP_ALERTS_SQL)[1]
+    assert sorted(sent) == sorted(r[-1] for r in want) and sent
 
 
 def test_stateless_operators_on_streams(spark, medium):
@@ -326,6 +260,7 @@ HISTORY = [
     ("readings", running.rolling_max_latest, history.keep_highest("sensor_id", "temperature"), running_jobs.ROLLING_MAX_LATEST_SQL),
     ("readings", running.jump_alerts, history.keep_last("sensor_id"), running_jobs.JUMP_ALERTS_SQL),
     ("readings", running.count_window_avg, history.keep_tail("sensor_id", 10, 2), running_jobs.COUNT_WINDOW_AVG_SQL),
+    ("order_events", running.running_total, history.keep_total("category", "quantity"), running_jobs.RUNNING_CATEGORY_TOTAL_SQL),
 ]
 
 
@@ -336,7 +271,9 @@ def test_history_carries_over_batches_and_restarts(spark, medium, i):
     landing, out, ck, rest = _landed(medium, name, "seq", 4, 2)
     schema = table(spark, medium, name).schema
     small_buckets = lambda rows: operate(rows, rows_per_bucket=3000)
-    run = lambda: history.run_running(folder_stream(spark, landing, schema, max_files_per_trigger=1), small_buckets, summarise, out, ck)
+    whole = lambda stream: stream.withColumn("quantity", stream["quantity"].cast("long")) if "quantity" in stream.columns else stream
+    landed = lambda: whole(folder_stream(spark, landing, schema, max_files_per_trigger=1))
+    run = lambda: history.run_running(landed(), small_buckets, summarise, out, ck)
     run()
     land(rest, landing, start_mtime=1_800_000_000)
     run()
