@@ -51,11 +51,20 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return out
 
 
+STATUS = {HIGH: "high temp warning", LOW: "normal"}
+
+
 def status_co_map(high: DataFrame, low: DataFrame) -> DataFrame:
-    """Map two differently shaped branches to (seq, sensor_id, temperature, status)."""
-    warn = high.select("seq", "sensor_id", "temperature", F.lit("high temp warning").alias("status"))
-    normal = low.select("seq", "sensor_id", "temperature", F.lit("normal").alias("status"))
-    return warn.unionByName(normal)
+    """Map two differently shaped tables to (seq, sensor_id, temperature, status)."""
+    columns = ["seq", "sensor_id", "temperature"]
+    warn = high.select(*columns, F.lit(STATUS[HIGH]).alias("status"))
+    return warn.unionByName(low.select(*columns, F.lit(STATUS[LOW]).alias("status")))
+
+
+def status_by_branch(tagged: DataFrame) -> DataFrame:
+    """:func:`status_co_map` for the branches of one table, as :func:`split_threshold` tags them."""
+    status = F.when(F.col("branch") == HIGH, STATUS[HIGH]).otherwise(STATUS[LOW])
+    return tagged.select("seq", "sensor_id", "temperature", status.alias("status"))
 
 
 def double_positive(df: DataFrame, value: str = "quantity") -> DataFrame:

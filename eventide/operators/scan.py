@@ -127,11 +127,15 @@ def bucket_plan(df: DataFrame, column: str, rows_per_bucket: int) -> Ranges:
 
     Edges come from 64 approximate quantiles, so bursts and gaps do not make
     ranges uneven; on larger input, each stretch between two quantiles is cut
-    into equal widths.  A column that holds no number is only counted.
+    into equal widths.  Input that fits one range, and a column that holds no
+    number, are only counted.
     """
+    count = df.count()
+    if count <= rows_per_bucket:
+        return Ranges(1)
     if isinstance(df.schema[column].dataType, NumericType):
         return plan_from_stats(df.agg(*bucket_stats(column)).first(), rows_per_bucket)
-    return Ranges(max(1, math.ceil(df.count() / rows_per_bucket)))
+    return Ranges(math.ceil(count / rows_per_bucket))
 
 
 def with_ranges(df: DataFrame, plan: Ranges, column: str, name: str) -> DataFrame:

@@ -63,18 +63,13 @@ def select_where_sensor_fluent(spark: SparkSession, base: str, sensor: str = "se
 
 
 def union_all(spark: SparkSession, base: str) -> DataFrame:
-    """High and low branches merged back, keeping duplicates."""
-    parts = routing.branches(tables.readings(spark, base))
-    cols = ["seq", "sensor_id", "event_s", "temperature"]
-    return routing.union_all(parts["high"].select(cols), parts["low"].select(cols))
+    """High and low branches merged back, keeping duplicates; one pass, as both come from one table."""
+    return routing.split_threshold(tables.readings(spark, base)).select("seq", "sensor_id", "event_s", "temperature")
 
 
 def status_co_map(spark: SparkSession, base: str) -> DataFrame:
-    """High branch as (id, temperature) pairs and low branch as whole readings,
-    each mapped to a status text and merged."""
-    parts = routing.branches(tables.readings(spark, base))
-    high = parts["high"].select("seq", "sensor_id", "temperature")
-    return routing.status_co_map(high, parts["low"])
+    """A warning for each reading of the high branch and a normal status for the low one, in one pass."""
+    return routing.status_by_branch(routing.split_threshold(tables.readings(spark, base)))
 
 
 def sink_console_lines(spark: SparkSession, base: str, label: str = "") -> DataFrame:

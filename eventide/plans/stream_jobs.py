@@ -422,7 +422,7 @@ def kafka_topic_relay(
 def run_counts_stream(stream: DataFrame, key: str, out: str, checkpoint: str, name: str) -> None:
     """Keep per-key row counts current in an upsert log after every micro-batch."""
     counts = stream.groupBy(key).agg(F.count(F.lit(1)).alias(name))
-    sinks.run(sinks.upsert_log(counts, out, checkpoint))
+    sinks.run(sinks.upsert_log(counts, out, checkpoint, [key]))
 
 
 def word_count_stream(

@@ -57,6 +57,14 @@ def write_branches(df: DataFrame, purpose: str, branch: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def numbered_names(spark: SparkSession, folder: str, prefix: str = "") -> list[int]:
+    """The numbers after ``prefix`` in the names of what lies in ``folder``; none if it doesn't exist."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in files.listStatus(path)] if files.exists(path) else []
+    return [int(n.removeprefix(prefix)) for n in names if n.startswith(prefix) and n.removeprefix(prefix).isdigit()]
+
+
 def is_missing_path(err: Exception) -> bool:
     """True when a read failed because its path does not exist (yet)."""
     text = str(err)

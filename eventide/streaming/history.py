@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators import text
 from eventide.operators.scan import Agg, numeric, running
-from eventide.session import is_missing_path, stage
+from eventide.session import is_missing_path, numbered_names, stage
 from eventide.streaming.sinks import run
 
 RECORD = ("topic", "partition", "offset")
@@ -62,14 +62,12 @@ def run_batches(stream: DataFrame, process: Callable[[DataFrame, Memory], None],
         batch.persist()
         try:
             process(batch, memory)
-            memory.write("batch", spark.range(batch_id, batch_id + 1))
         finally:
             batch.unpersist()
 
     writer = stream.writeStream.option("checkpointLocation", f"{checkpoint}/query").foreachBatch(step)
     run(writer.trigger(availableNow=True).start())
-    done = [Memory(spark, state, i).read("batch", "id long").first() for i in (1, 2)]
-    return Memory(spark, state, max([r["id"] for r in done if r], default=-1) + 1)
+    return Memory(spark, state, max(numbered_names(spark, f"{checkpoint}/query/commits"), default=-1) + 1)
 
 
 def write_batch(rows: DataFrame, out: str, memory: Memory) -> DataFrame:
@@ -92,10 +90,12 @@ def advance(
     order: str = "seq",
 ) -> DataFrame:
     """The operator's results for the rows of ``batch``; the summary rows then cover them too."""
-    first = batch.agg(F.min(order)).first()[0]
-    rows = memory.read("summary", batch.schema).unionByName(batch)
+    summary = memory.read("summary", batch.schema)
+    last = summary.agg(F.max(order)).first()[0] if memory.batch_id else None
+    rows = summary.unionByName(batch)
     memory.write("summary", summarise(rows).select(*batch.columns))
-    return operate(rows).where(F.col(order) >= F.lit(first))
+    results = operate(rows)
+    return results if last is None else results.where(F.col(order) > F.lit(last))
 
 
 def run_running(

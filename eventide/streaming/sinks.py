@@ -5,7 +5,8 @@
 * :func:`upsert_log` suits update-mode aggregations: every micro-batch's
   changed rows are written under a folder named by its batch id, replacing
   any earlier attempt of the same batch, and readers take each key's row
-  from the newest batch.
+  from the newest batch.  Now and then a micro-batch writes the rows of all keys,
+  so readers never need more than the latest few.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ from typing import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from eventide.session import numbered_names
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
@@ -40,31 +44,46 @@ def append_files(
 
 
 BATCH_COLUMN = "batch_id"
+WHOLE_EVERY = 20
 
 
 def upsert_log(
     df: DataFrame,
     path: str,
     checkpoint: str,
+    keys: Sequence[str],
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Write each update-mode micro-batch under ``path/batch_id=<id>``."""
+    """Write each update-mode micro-batch under ``path/batch_id=<id>``; every twentieth with all ``keys``."""
+    spark = df.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if (batch_id + 1) % WHOLE_EVERY == 0:
+            earlier = _recent(spark, path, batch.schema, batch_id - 1)
+            batch = _newest(earlier.unionByName(batch.withColumn(BATCH_COLUMN, F.lit(batch_id))), keys)
         batch.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
 
     writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, available_now, processing_time).start()
 
 
+def _recent(spark: SparkSession, path: str, schema: StructType | None, last: int) -> DataFrame:
+    """The log up to batch ``last``, from the latest one that holds all keys."""
+    whole = (last + 1) // WHOLE_EVERY * WHOLE_EVERY - 1
+    reader = spark.read if schema is None else spark.read.schema(StructType([*schema, StructField(BATCH_COLUMN, IntegerType())]))
+    return reader.parquet(path).where(F.col(BATCH_COLUMN).between(whole, last))
+
+
+def _newest(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    latest = F.max(BATCH_COLUMN).over(Window.partitionBy(*keys))
+    return log.withColumn("__latest", latest).where(F.col(BATCH_COLUMN) == F.col("__latest")).drop("__latest", BATCH_COLUMN)
+
+
 def read_upsert_log(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """Current value of every key: its row from the newest batch."""
-    log = spark.read.parquet(path)
-    latest = F.max(BATCH_COLUMN).over(Window.partitionBy(*keys))
-    return log.withColumn("__latest", latest).where(F.col(BATCH_COLUMN) == F.col("__latest")).drop(
-        "__latest", BATCH_COLUMN
-    )
+    last = max(numbered_names(spark, path, f"{BATCH_COLUMN}="), default=-1)
+    return _newest(_recent(spark, path, None, last), keys)
 
 
 def run(query: StreamingQuery) -> None:

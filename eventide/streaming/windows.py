@@ -14,8 +14,8 @@ is processed with :func:`foreachBatch` as a bounded table instead:
   whether the window has fired.  A window fires as soon as the watermark
   passes its end and is dropped once it passes its end plus the lateness,
   so the table holds only windows within the lateness horizon;
-* state and outputs are written under the batch id and replace any earlier
-  attempt of that batch, so a replay after a failure is idempotent.
+* state lies in two alternating versions and outputs under the batch id, so a
+  replay after a failure starts from the same state and replaces its output.
 
 Under the input assumption that batches arrive in seq order, the union of
 all outputs plus the final flush equals
@@ -32,7 +32,7 @@ from pyspark.sql.types import (
 
 from eventide.operators.scan import DEFAULT_ROWS_PER_BUCKET, Agg, bucket_stats, numeric, plan_from_stats, running
 from eventide.session import is_missing_path
-from eventide.streaming.sinks import run
+from eventide.streaming.history import Memory, run_batches
 
 CANDIDATE = StructType(
     [StructField("v", DoubleType()), StructField("o", LongType()), StructField("t", LongType())]
@@ -54,35 +54,6 @@ RESULT = (
 OUTPUT_COLUMNS = ["kind", "sensor_id", "window_start", "window_end", "trigger_seq", "seq", "event_s", "temperature"]
 
 
-def _latest(spark: SparkSession, path: str, schema: StructType, before: int | None) -> DataFrame | None:
-    """State written by the newest batch before ``before`` (any batch when
-    None), or None when there is none.
-
-    Batch ids run consecutively, so the previous batch's folder is read
-    directly; the whole history is listed only when it is missing.
-    """
-    if before is not None and before > 0:
-        try:
-            previous = spark.read.schema(schema).parquet(f"{path}/batch_id={before - 1}")
-            previous.limit(0).collect()
-            return previous
-        except Exception as err:
-            if not is_missing_path(err):
-                raise
-    try:
-        with_batch = StructType([*schema.fields, StructField("batch_id", LongType())])
-        history = spark.read.schema(with_batch).parquet(path)
-        earlier = history if before is None else history.where(F.col("batch_id") < before)
-        newest = earlier.agg(F.max("batch_id")).first()[0]
-    except Exception as err:
-        if is_missing_path(err):
-            return None
-        raise
-    if newest is None:
-        return None
-    return history.where(F.col("batch_id") == newest).drop("batch_id")
-
-
 def _rows(kind: str, size_ms: int, trigger, best: str) -> list:
     return [
         F.lit(kind).alias("kind"),
@@ -101,21 +72,11 @@ def _fire(windows: DataFrame, size_ms: int) -> DataFrame:
 
 
 def coldest_window_batch(
-    batch: DataFrame,
-    spark: SparkSession,
-    state: str,
-    out: str,
-    batch_id: int,
-    size_ms: int,
-    delay_ms: int,
-    lateness_ms: int,
+    batch: DataFrame, memory: Memory, out: str, size_ms: int, delay_ms: int, lateness_ms: int
 ) -> None:
-    """Process one micro-batch: outputs under ``out``, new state under ``state``."""
-    mark = _latest(spark, f"{state}/mark", MARK, batch_id)
-    carried = mark.first()["max_event_ms"] if mark is not None else None
-    windows = _latest(spark, f"{state}/windows", WINDOW_STATE, batch_id)
-    if windows is None:
-        windows = spark.createDataFrame([], WINDOW_STATE)
+    """Process one micro-batch: outputs under ``out``, open windows and watermark in ``memory``."""
+    carried = (memory.read("mark", MARK).first() or [None])[0]
+    windows = memory.read("windows", WINDOW_STATE)
 
     rows = batch.select("seq", "sensor_id", "event_s", "temperature").withColumn("event_ms", F.col("event_s") * 1000)
     stats = rows.agg(*bucket_stats("seq"), F.max("event_ms").alias("__top")).first()
@@ -186,13 +147,12 @@ def coldest_window_batch(
         results = late.unionByName(refire).unionByName(fire).select(*OUTPUT_COLUMNS)
         output = F.when(F.col("kind") == "late", "late_rows").otherwise("window_results")
         results.withColumn("output", output).write.mode("overwrite").partitionBy("output").parquet(
-            f"{out}/batches/batch_id={batch_id}"
+            f"{out}/batches/batch_id={memory.batch_id}"
         )
         expired = next_wm.isNotNull() & (next_wm >= F.col("window_start_ms") + size_ms - 1 + lateness_ms)
-        combined.where(~expired).select(
-            "sensor_id", "window_start_ms", (F.col("fired") | closes).alias("fired"), "on_min", "all_min"
-        ).write.mode("overwrite").parquet(f"{state}/windows/batch_id={batch_id}")
-        spark.createDataFrame([(new_high,)], MARK).write.mode("overwrite").parquet(f"{state}/mark/batch_id={batch_id}")
+        fired = (F.col("fired") | closes).alias("fired")
+        memory.write("windows", combined.where(~expired).select("sensor_id", "window_start_ms", fired, "on_min", "all_min"))
+        memory.write("mark", memory.spark.createDataFrame([(new_high,)], MARK))
         combined.unpersist()
     finally:
         classified.unpersist()
@@ -215,25 +175,15 @@ def run_coldest_window_stream(
     on every run, so it always describes the current end of input);
     :func:`read_results` reads both.
     """
-    spark = stream.sparkSession
-    state = f"{checkpoint}/window-state"
     size_ms, delay_ms, lateness_ms = size_s * 1000, delay_s * 1000, lateness_s * 1000
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        coldest_window_batch(batch, spark, state, out, batch_id, size_ms, delay_ms, lateness_ms)
+    def process(batch: DataFrame, memory: Memory) -> None:
+        coldest_window_batch(batch, memory, out, size_ms, delay_ms, lateness_ms)
 
-    query = (
-        stream.writeStream.option("checkpointLocation", f"{checkpoint}/query")
-        .foreachBatch(process).trigger(availableNow=True).start()
-    )
-    run(query)
+    memory = run_batches(stream, process, checkpoint)
     if flush:
-        windows = _latest(spark, f"{state}/windows", WINDOW_STATE, None)
-        if windows is None:
-            windows = spark.createDataFrame([], WINDOW_STATE)
-        _fire(windows.where(~F.col("fired")), size_ms).select(*OUTPUT_COLUMNS).write.mode("overwrite").parquet(
-            f"{out}/flush"
-        )
+        waiting = memory.read("windows", WINDOW_STATE).where(~F.col("fired"))
+        _fire(waiting, size_ms).select(*OUTPUT_COLUMNS).write.mode("overwrite").parquet(f"{out}/flush")
 
 
 def read_results(spark: SparkSession, out: str) -> DataFrame:

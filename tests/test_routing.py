@@ -2,7 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.functions.render import plain_double
+from eventide.operators import routing
 from eventide.plans import routing_jobs as jobs
+from eventide.sources import tables
 from tests.oracle import assert_same
 
 CASES = [
@@ -28,6 +30,13 @@ def test_jobs_match_sql(spark, medium, odd, i):
         assert_same(job(spark, base), sql, base)
 
 
+def test_merging_separate_tables(spark, medium):
+    parts = routing.branches(tables.readings(spark, medium))
+    columns = ["seq", "sensor_id", "event_s", "temperature"]
+    assert_same(routing.union_all(parts["high"].select(columns), parts["low"].select(columns)), jobs.UNION_ALL_SQL, medium)
+    assert_same(routing.status_co_map(parts["high"], parts["low"]), jobs.STATUS_CO_MAP_SQL, medium)
+
+
 def test_partition_by_key_keeps_keys_together(spark, medium):
     df = jobs.partition_by_key(spark, medium, 8).withColumn("p", F.spark_partition_id())
     spread = df.groupBy("sensor_id").agg(F.countDistinct("p").alias("n")).where("n > 1")

@@ -100,6 +100,28 @@ def test_counts_stream_restart(spark, medium):
     assert_same(read_upsert_log(spark, out, ["sensor_id"]), routing_jobs.PARTITION_GLOBAL_SQL, medium)
 
 
+def last_seq(landing, files):
+    """The highest seq in the first ``files`` files of a landing folder."""
+    import pyarrow.parquet as pq
+
+    path = os.path.join(landing, sorted(os.listdir(landing))[files - 1])
+    return max(pq.read_table(path, columns=["seq"]).column("seq").to_pylist())
+
+
+def test_counts_log_with_whole_batches(spark, medium, monkeypatch):
+    """Every second micro-batch writes all keys; readers need only the latest two."""
+    from eventide.streaming import sinks
+
+    monkeypatch.setattr(sinks, "WHOLE_EVERY", 2)
+    landing, out, ck, _ = _landed(medium, "readings", "seq", 5)
+    schema = table(spark, medium, "readings").schema
+    jobs.run_counts_stream(folder_stream(spark, landing, schema, max_files_per_trigger=1), "sensor_id", out, ck, "rows")
+    current = sinks.read_upsert_log(spark, out, ["sensor_id"])
+    assert_same(current, routing_jobs.PARTITION_GLOBAL_SQL, medium)
+    whole = spark.read.parquet(f"{out}/batch_id=3")
+    assert whole.count() == table(spark, medium, "readings").where(f"seq <= {last_seq(landing, 4)}").select("sensor_id").distinct().count()
+
+
 def test_coldest_window_stream_equals_batch(spark, medium):
     """Per-row watermark on a stream: any split into batches, with a restart,
     gives the batch job's rows once the input ends."""
