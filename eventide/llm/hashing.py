@@ -129,7 +129,8 @@ def runs(hashes: np.ndarray, at: np.ndarray, length: np.ndarray | int) -> np.nda
     length = np.broadcast_to(length, at.shape)
     out = length.astype(np.uint64)
     for i in range(int(length.max(initial=0))):
-        out = mix(out) + np.where(i < length, hashes[np.minimum(at + i, len(hashes) - 1)], np.uint64(0))
+        # A run that has ended keeps its hash, whatever longer runs stand beside it.
+        out = np.where(i < length, mix(out) + hashes[np.minimum(at + i, len(hashes) - 1)], out)
     return mix(out)
 
 
