@@ -8,13 +8,17 @@ that are refined only where the cut falls, so the tree is exact to a small
 share of a shard without sorting the corpus.  Only the histogram bin of each
 cut reaches the driver, at most one per shard.
 
-Copies of a text move as one unit, unless there are so many that they would
-unbalance the shards; then they are dealt into several units.
+Copies of a text share a shard.  Groups of copies too large to be balanced by
+cuts get their shards before the tree grows, and the tree fills the room
+that they leave.  Only a group that fits into no shard is dealt over several.
 """
 
 from __future__ import annotations
 
+import heapq
+import json
 from dataclasses import dataclass
+from typing import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,7 +66,26 @@ def _sort_key(coordinate: Column, unit: Column) -> Column:
     return F.shiftleft(coordinate.cast("long"), rest) + F.pmod(unit, F.lit(1 << rest))
 
 
-def _cut_nodes(units: DataFrame, nodes: list[Node], tree: Node, spread: list[str], tolerance: float) -> None:
+def seat_groups(groups: Iterable[tuple[int, int]], room: list[float]) -> dict[int, int]:
+    """A shard for each of the ``groups`` (name, bytes), largest first, always the one with most room.
+
+    ``room`` holds the free bytes of each shard and is reduced.  Groups larger than any room get no shard.
+    """
+    emptiest = [(-free, shard) for shard, free in enumerate(room)]
+    heapq.heapify(emptiest)
+    seats = {}
+    for name, size in sorted(groups, key=lambda g: (-g[1], g[0])):
+        shard = emptiest[0][1]
+        if size <= room[shard]:
+            room[shard] -= size
+            heapq.heapreplace(emptiest, (-room[shard], shard))
+            seats[name] = shard
+    return seats
+
+
+def _cut_nodes(
+    units: DataFrame, nodes: list[Node], tree: Node, spread: list[str], tolerance: float, room: list[float]
+) -> None:
     """Choose dimension and cut of every node of one level."""
     at = units.withColumn("node", tree.assign())
     rest = KEY_BITS - COORDINATE_BITS
@@ -72,7 +95,8 @@ def _cut_nodes(units: DataFrame, nodes: list[Node], tree: Node, spread: list[str
     for node in nodes:
         row = stats.get(node.first)
         node.dimension = max(spread, key=lambda d: row[d]) if row else spread[0]
-        wanted = (row["size"] if row else 0) * (node.shards // 2) / node.shards
+        low, free = (sum(room[node.first : node.first + n]) for n in (node.shards // 2, node.shards))
+        wanted = (row["size"] if row else 0) * (low / free if free else 0.5)
         state[node.first] = {"node": node, "from": 0, "bits": KEY_BITS, "wanted": wanted}
     going = dict(state) if stats else {}
     while going:
@@ -112,12 +136,15 @@ def _cut_nodes(units: DataFrame, nodes: list[Node], tree: Node, spread: list[str
                 s.update({"from": start, "bits": bits, "wanted": s["wanted"] - before})
 
 
-def grow_tree(units: DataFrame, shards: int, spread: list[str], tolerance: float) -> Node:
-    """The k-d tree over ``units``: ``size`` in bytes and one sort key per dimension."""
-    tree = Node(0, shards)
-    level = [tree] if shards > 1 else []
+def grow_tree(units: DataFrame, room: list[float], spread: list[str], tolerance: float) -> Node:
+    """The k-d tree over ``units``: ``size`` in bytes and one sort key per dimension.
+
+    It has a leaf for each shard, which gets bytes in proportion to its ``room``.
+    """
+    tree = Node(0, len(room))
+    level = [tree] if len(room) > 1 else []
     while level:
-        _cut_nodes(units, level, tree, spread, tolerance)
+        _cut_nodes(units, level, tree, spread, tolerance, room)
         children = []
         for node in level:
             left = node.shards // 2
@@ -136,9 +163,10 @@ def shard_by_size(
     equal sums of it.  ``slot`` numbers the rows of a shard from 0 without
     gaps.  ``docs`` needs ``doc_id``, ``text``, ``source`` and ``lang``, any of
     them may be null; ``keep`` names the columns to return (default all),
-    of which those with the names of new columns are replaced.  ``balance``
-    is the share of a shard up to which copies of one text stay together; a
-    shard can miss the mean by a few times that, or by its largest text.
+    of which those with the names of new columns are replaced.  Equal texts
+    share a shard, unless no shard has room for all of them.  ``balance`` is
+    the share of a shard above which copies are placed before all other
+    texts; a shard can miss the mean by a few times that, or by its largest text.
     """
     new = ("size", "text_crc32", "shard", "slot")
     keep = [c for c in (docs.columns if keep is None else keep) if c not in new]
@@ -160,20 +188,25 @@ def shard_by_size(
     most = balance * (total or 0) / shards
     # Fewer than shards / balance texts can have that many bytes in copies.
     large = rows.groupBy("copy").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
-    large = large.where((F.col("bytes") > most) & (F.col("n") > 1))
-    large = large.select("copy", F.ceil(F.col("bytes") / max(most, 1.0)).alias("parts"))
+    large = large.where((F.col("bytes") > most) & (F.col("n") > 1)).select("copy", "bytes").collect()
+    room = [(total or 0) / shards] * shards
+    seats = seat_groups([tuple(g) for g in large], room)
+    # Copies are joined to their shard in several parts, so that no task gets a large group alone.
+    parted = [{"copy": copy, "parts": -(-size // max(int(most), 1)), "seat": seats.get(copy)} for copy, size in large]
+    parted = F.from_json(F.lit(json.dumps(parted)), "array<struct<copy:long,parts:long,seat:int>>")
+    parted = docs.sparkSession.range(1).select(F.inline(parted))
     part = F.pmod(F.xxhash64("row", F.lit(1)), F.coalesce("parts", F.lit(1)))
-    dealt = rows.join(F.broadcast(large), "copy", "left").withColumn("unit", F.xxhash64("copy", part)).drop("parts")
+    dealt = rows.join(F.broadcast(parted), "copy", "left").withColumn("unit", F.xxhash64("copy", part)).drop("parts")
     merged = dealt.groupBy("unit").agg(
-        F.sum("size").alias("bytes"), *[F.min(c).alias(c) for c in set(SPREAD.values())]
+        F.sum("size").alias("bytes"), F.min("seat").alias("seat"), *[F.min(c).alias(c) for c in set(SPREAD.values())]
     )
     keys = [
         _sort_key(_coordinate(F.col(c), "number" if c == "size" else "string"), F.col("unit")).alias(f"by_{d}")
         for d, c in SPREAD.items()
     ]
-    units = stage(merged.select("unit", *keys, F.col("bytes").alias("size")), "units")
-    tree = grow_tree(units, shards, [f"by_{d}" for d in SPREAD], most / 4)
-    placed = dealt.join(units.select("unit", tree.assign().alias("shard")), "unit")
+    units = stage(merged.select("unit", "seat", *keys, F.col("bytes").alias("size")), "units")
+    tree = grow_tree(units.where("seat is null"), room, [f"by_{d}" for d in SPREAD], most / 4)
+    placed = dealt.join(units.select("unit", F.coalesce("seat", tree.assign()).alias("shard")), "unit")
     # Rows of a shard are numbered in groups, each of which starts where the one before it ends.
     groups = max(SLOT_GROUPS, -(-(count or 0) // (shards * slot_rows)))
     placed = stage(
