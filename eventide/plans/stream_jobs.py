@@ -13,6 +13,7 @@ restarted on the same checkpoint.
 from __future__ import annotations
 
 import uuid
+from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -377,13 +378,25 @@ def run_bus_ingest(records: DataFrame, out: str, checkpoint: str, topic: str = "
     history.run_batches(records, process, checkpoint)
 
 
-def run_bus_relay(records: DataFrame, out: str, checkpoint: str, topic: str = "sensor-readings") -> None:
-    """Pass on every non-null value of a bus topic unchanged, each record once."""
+def run_bus_relay(
+    records: DataFrame,
+    out: str,
+    checkpoint: str,
+    topic: str = "sensor-readings",
+    publish: Callable[[DataFrame], None] | None = None,
+) -> None:
+    """Pass on every non-null value of a bus topic unchanged, each record once.
+
+    ``publish`` sends the ``value`` column of each batch on, after the batch has been written
+    under ``out``.  A batch that is repeated after a failure is published again.
+    """
 
     def process(batch: DataFrame, memory: history.Memory) -> None:
         fresh = history.fresh_records(batch.where(F.col("topic") == topic), memory).where("value is not null")
         names = {"source_partition": "partition", "source_offset": "offset", "value": "value"}
-        history.write_batch(fresh.select(*[F.col(c).alias(n) for n, c in names.items()]), out, memory)
+        written = history.write_batch(fresh.select(*[F.col(c).alias(n) for n, c in names.items()]), out, memory)
+        if publish:
+            publish(written)
 
     history.run_batches(records, process, checkpoint)
 
@@ -407,15 +420,16 @@ def kafka_topic_relay(
     spark: SparkSession,
     base: str,
     max_files_per_trigger: int | None = None,
+    publish: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """Relay every non-null sensor value unchanged to an output topic.
 
-    Here the output topic is a folder of records labelled with their source
-    partition and offset; :func:`eventide.sinks.bus.relay_values` writes the
-    same rows to a real topic.
+    The relayed records are also kept in a folder, labelled with their source
+    partition and offset, and returned.  To send them to a topic, pass for instance
+    ``lambda rows: publish_values(rows, servers, topic)`` from :mod:`eventide.sinks.bus`.
     """
     out, checkpoint = _folders(spark, "relay")
-    run_bus_relay(table_stream(spark, base, "topic_messages", max_files_per_trigger), out, checkpoint)
+    run_bus_relay(table_stream(spark, base, "topic_messages", max_files_per_trigger), out, checkpoint, publish=publish)
     return history.read_batches(spark, out)
 
 
