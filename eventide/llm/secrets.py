@@ -7,10 +7,12 @@ for the encoding it seems to use:
 
 * chi-squared: how evenly the characters use the encoding's alphabet;
 * runs: how often the text switches between digits, cases and punctuation;
-* serial correlation: how well a character predicts the next one.
+* serial correlation: how well each character predicts the next one.
 
-Each test compares the string with what names, paths and words of its
-length give.  The three results combine into one p-value.  Strings are then
+What ordinary strings give in these tests is measured on the corpus itself:
+its repeated words are joined to names and paths of the same length.  The three
+results combine into one p-value, each with the weight that best tells random
+strings of that encoding from ordinary ones.  Strings are then
 accepted by the Benjamini-Hochberg rule within their band of lengths, over
 all strings of the corpus, so that of the accepted ones at most the share
 ``false_share`` is expected to be ordinary text.  Short strings, of which there
@@ -19,6 +21,7 @@ are many harmless ones, thus need stronger evidence than long ones.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,11 +38,39 @@ HEX = r"[0-9a-f]{24,}"
 # A run of key characters, tried only where such a run begins.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 
-# What ordinary strings look like: the chance that two characters are equal,
-# how often neighbours differ in class, and their serial correlation.
-TEXT_COINCIDENCE = {16: 0.12, 32: 0.07, 64: 0.065}
-TEXT_SWITCHES = 0.2
-TEXT_CORRELATION = 0.5
+# Characters of each encoding, by the size of its alphabet.
+DIGITS, LOWER = "0123456789", "abcdefghijklmnopqrstuvwxyz"
+ALPHABETS = {
+    16: DIGITS + LOWER[:6],
+    32: LOWER.upper() + DIGITS[2:8],
+    36: LOWER + DIGITS,
+    64: LOWER.upper() + LOWER + DIGITS + "+/",
+}
+TESTS = ("coincidence", "switches", "succession")
+
+# Words that names and paths are made of, for corpora too small to show their own.
+COMMON_WORDS = """
+the and with from this that have which their would about there people between because
+government important development knowledge neighbour question thought beautiful system
+morning kitchen family children together yesterday difficult husband example journey
+und der die das nicht werden durch gesellschaft wirtschaft geschichte freundschaft
+schifffahrt hauptbahnhof krankenhaus jahrhundert landschaft wochenende zwischen sprache
+arbeitsplatz entwicklung umgebung pflanzen kampf handschuh regierung wissenschaft
+los las para como entre desde cuando donde sobre nuestra ciudad trabajo siempre
+gobierno desarrollo pregunta conocimiento hermano izquierda mujer guerra
+les des dans pour avec sont cette leurs toujours maison travail aujourd
+gouvernement beaucoup quelque chose connaissance jeunesse voyage bonheur
+src main test user config settings resources application build release version index
+linux server client common internal service manager factory default images static public
+object project window network backup download keyboard framework access output
+2023 2024 17 64 10 3 x86
+"""
+LEAST_USES = 3
+WORDS_A_NAME = 4
+# Letters, then digits as one, then punctuation as one.
+SYMBOLS = 28
+# How many standard deviations a key may be more uneven, and easier to foresee, than random strings on average.
+UNEVEN, FORESEEN = 4, 2.5
 
 BINS_PER_NAT = 4
 LONGEST_BAND = 12
@@ -50,8 +81,8 @@ def _alphabet(value: Column) -> Column:
     return (
         F.when(value.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 16)
         .when(value.rlike("^[A-Z2-7]+=*$"), 32)
+        .when(value.rlike("^([0-9a-z]+|[0-9A-Z]+)$"), 36)
         .otherwise(64)
-        .cast("double")
     )
 
 
@@ -66,36 +97,101 @@ def _squared_counts(chars: Column) -> Column:
     return F.aggregate(F.array_sort(chars), start, step, lambda done: done["total"])
 
 
-def _correlation(chars: Column, n: Column) -> Column:
-    """Circular serial correlation of the characters' codes, 1 for a constant string."""
-    codes = F.transform(chars, lambda c: F.ascii(c).cast("double"))
-    following = F.concat(F.slice(codes, 2, F.size(codes)), F.slice(codes, 1, 1))
-    add = lambda a, b: a + b
-    total = F.aggregate(codes, F.lit(0.0), add)
-    squares = F.aggregate(codes, F.lit(0.0), lambda a, x: a + x * x)
-    products = F.aggregate(F.zip_with(codes, following, lambda a, b: a * b), F.lit(0.0), add)
-    spread = n * squares - total * total
-    return F.when(spread > 0, (n * products - total * total) / spread).otherwise(1.0)
+def _pairs(value: Column) -> Column:
+    """A number for each pair of neighbouring characters, cases, digits and punctuation taken together."""
+    folded = F.translate(F.lower(value), DIGITS + "+/=_-", "{" * 10 + "|" * 5)
+    codes = F.transform(F.split(folded, ""), lambda c: F.ascii(c) - ord("a"))
+    following = F.slice(codes, 2, F.size(codes))
+    return F.zip_with(F.slice(codes, 1, F.size(following)), following, lambda a, b: a * SYMBOLS + b)
 
 
-def surprise(value: Column) -> Column:
-    """Minus the logarithm of the p-value of "``value`` is an ordinary string"."""
+def _measure(value: Column, succession: np.ndarray) -> Column:
+    """The tests' results for ``value``, per character or pair of characters."""
     n = F.length(value).cast("double")
-    chars = F.split(value, "")
-    size = _alphabet(value)
-    coincidence = F.when(size == 16, TEXT_COINCIDENCE[16]).when(size == 32, TEXT_COINCIDENCE[32]).otherwise(
-        TEXT_COINCIDENCE[64]
-    )
-    chi = size / n * _squared_counts(chars) - n
-    excess = n * (size * coincidence - 1)
-    even = (size - 1 + excess - chi) / F.sqrt(2 * (size - 1) + 4 * excess)
+    squares = _squared_counts(F.split(value, ""))
     switches = F.size(spans.hits(value, "[0-9]+|[A-Z]+|[a-z]+|[^0-9A-Za-z]+")) - 1
-    expected = (n - 1) * TEXT_SWITCHES
-    mixed = (switches - expected) / F.sqrt(expected * (1 - TEXT_SWITCHES))
-    free = (TEXT_CORRELATION - F.abs(_correlation(chars, n))) * F.sqrt(n) / (1 - TEXT_CORRELATION**2)
-    z = F.greatest((even + mixed + free) / F.sqrt(F.lit(3.0)), F.lit(0.0))
-    # Upper tail of the normal distribution, close to exp(-this).
-    return F.log(F.lit(2.0)) + 0.717 * z + 0.416 * z * z
+    table = F.split(F.lit(" ".join(f"{x:.4f}" for x in succession.ravel())), " ").cast("array<double>")
+    foreseen = F.aggregate(_pairs(value), F.lit(0.0), lambda total, pair: total + F.get(table, pair))
+    return F.struct(
+        n.alias("n"),
+        ((squares - n) / (n * (n - 1))).alias("coincidence"),
+        (switches / (n - 1)).alias("switches"),
+        (foreseen / (n - 1)).alias("succession"),
+    )
+
+
+def ordinary_names(texts: DataFrame) -> DataFrame:
+    """Column ``name``: names and paths of 20 or more characters, made of the words that ``text`` repeats."""
+    words = texts.select(F.explode(F.split("text", "[^A-Za-z0-9]+")).alias("word")).where("length(word) between 1 and 19")
+    repeated = words.groupBy("word").count().where(F.col("count") >= LEAST_USES).select("word")
+    common = texts.sparkSession.range(1).select(F.explode(F.lit(COMMON_WORDS.split())).alias("word"))
+    words = stage(repeated.unionByName(common).distinct(), "words")
+    names = max(words.count() // WORDS_A_NAME, 1)
+    grouped = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(names)).alias("i")).agg(F.sort_array(F.collect_list("word")).alias("words"))
+    style = F.col("i") % 4
+    name = (
+        F.when(style == 0, F.array_join("words", "/"))
+        .when(style == 1, F.array_join("words", "-"))
+        .when(style == 2, F.array_join("words", "_"))
+        .otherwise(F.array_join(F.transform("words", F.initcap), ""))
+    )
+    return grouped.select(name.alias("name")).where("length(name) >= 20")
+
+
+class Ordinary:
+    """What the tests give for ordinary strings, and how to tell random ones from them."""
+
+    def __init__(self, names: DataFrame):
+        names = stage(names, "names")
+        pairs = names.select(F.explode(_pairs(F.col("name"))).alias("pair")).groupBy("pair").count().collect()
+        counts = np.zeros(SYMBOLS * SYMBOLS)
+        for pair, n in pairs:
+            counts[pair] = n
+        counts = counts.reshape(SYMBOLS, SYMBOLS)
+        often = (counts.sum(axis=0) + 1) / (counts.sum() + SYMBOLS)
+        self.succession = np.log((counts + SYMBOLS * often) / (counts.sum(axis=1, keepdims=True) + SYMBOLS))
+        results = stage(names.select(_measure(F.col("name"), self.succession).alias("r")).select("r.*"), "names")
+        self.mean = np.array(results.agg(*[F.avg(t) for t in TESTS]).first(), float)
+        off = [F.col(t) - float(m) for t, m in zip(TESTS, self.mean)]
+        spread = results.agg(*[F.avg(F.col("n") * a * b) for a in off for b in off]).first()
+        self.spread = np.array(spread, float).reshape(len(TESTS), len(TESTS))
+
+    def _random(self, alphabet: str) -> tuple[np.ndarray, float]:
+        """The tests' expected results for random strings, and how far one pair's succession deviates from it."""
+        kinds = [sum(c in k for c in alphabet) for k in (DIGITS, LOWER, LOWER.upper(), "+/")]
+        share = np.zeros(SYMBOLS)
+        for c in alphabet.lower():
+            share[26 if c in DIGITS else 27 if c in "+/" else ord(c) - ord("a")] += 1 / len(alphabet)
+        foreseen = share @ self.succession @ share
+        deviation = np.sqrt(share @ self.succession**2 @ share - foreseen**2)
+        return np.array([1 / len(alphabet), 1 - sum(k * k for k in kinds) / len(alphabet) ** 2, foreseen]), float(deviation)
+
+    def surprise(self, value: Column) -> Column:
+        """Minus the logarithm of the p-value of "``value`` is an ordinary string".
+
+        It is 0 for what random strings hardly ever are: too uneven in its
+        characters or too easy to foresee.  Names in words that the corpus lacks are
+        unusual, but not as unusual as that.
+        """
+
+        def judge(r: Column, size: int, alphabet: str) -> Column:
+            random, deviation = self._random(alphabet)
+            weights = np.linalg.solve(self.spread, random - self.mean)
+            weights /= np.sqrt(weights @ self.spread @ weights)
+            off = sum((r[t] - float(m)) * float(w) for t, m, w in zip(TESTS, self.mean, weights))
+            z = F.greatest(off * F.sqrt(r["n"]), F.lit(0.0))
+            chi = size * ((r["n"] - 1) * r["coincidence"] + 1) - r["n"]
+            even = chi <= size - 1 + UNEVEN * float(np.sqrt(2 * (size - 1)))
+            unforeseen = r["succession"] <= float(random[2]) + FORESEEN * deviation / F.sqrt(r["n"] - 1)
+            # Upper tail of the normal distribution, close to exp(-this).
+            return F.when(even & unforeseen, F.log(F.lit(2.0)) + 0.717 * z + 0.416 * z * z).otherwise(0.0)
+
+        def choose(r: Column) -> Column:
+            size = _alphabet(value)
+            return F.coalesce(*[F.when(size == n, judge(r, n, alphabet)) for n, alphabet in ALPHABETS.items()])
+
+        # The array makes Spark measure each string once.
+        return F.transform(F.array(_measure(value, self.succession)), choose)[0]
 
 
 def _band(length: Column) -> Column:
@@ -130,9 +226,9 @@ def find_secrets(docs: DataFrame, keep: list[str] | None = None, false_share: fl
     ``access``, ``hex`` and ``random``.  ``keep`` names the columns of
     ``docs`` to return (default all); an existing column ``secrets`` is
     replaced.  A null or empty text has no secrets; repeated rows are judged
-    alike, and an empty table gives an empty result.  One pass reads the
-    texts; the corpus-wide decision uses only the tested strings' positions
-    and p-values.
+    alike, and an empty table gives an empty result.  One pass over the
+    texts counts their words, a second one finds the strings; the corpus-wide
+    decision uses only the tested strings' positions and p-values.
     """
     keep = [c for c in (docs.columns if keep is None else keep) if c != "secrets"]
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -150,9 +246,10 @@ def find_secrets(docs: DataFrame, keep: list[str] | None = None, false_share: fl
         ).alias("known"),
     )
     other = F.filter("tested", lambda s: ~spans.overlaps(s, F.col("known")) & ~s["value"].rlike("^[0-9_=/+-]+$"))
+    ordinary = Ordinary(ordinary_names(docs.select("text")))
     judged = F.transform(
         other,
-        lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), surprise(s["value"]).alias("surprise")),
+        lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), ordinary.surprise(s["value"]).alias("surprise")),
     )
     tested = stage(known.select("doc", "known", judged.alias("tested")), "secrets")
     least = _thresholds(tested, false_share)
