@@ -20,6 +20,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 LINK = r"""(?i)(?:href|src)\s{0,9}=\s{0,9}["']?[a-z][a-z0-9+.-]{0,20}://([^/?#"'\s<>]+)"""
 FOLLOW = 0.85
+SETTLED = 0.01
 
 
 def host_of(url: Column) -> Column:
@@ -53,11 +54,13 @@ def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     return fitting.groupBy("host").agg(F.sort_array(F.collect_set(rule)).alias("rules"))
 
 
-def host_ranks(links: DataFrame, seeds: DataFrame, rounds: int = 6) -> DataFrame:
+def host_ranks(links: DataFrame, seeds: DataFrame, settled: float = SETTLED) -> DataFrame:
     """Trust and distrust of every host that the seeds reach.
 
     ``links`` has ``source``, ``target`` and ``n``; ``seeds`` has ``host``,
     ``trust`` and ``distrust``.  Returns ``host``, ``trust``, ``distrust``.
+    What the seeds give is passed on until less than the share ``settled`` of it is
+    still on its way; each step leaves at most ``FOLLOW`` of it, so this ends on any graph.
     """
     onward = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "n")
     back = links.select(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("to"), "n")
@@ -66,18 +69,18 @@ def host_ranks(links: DataFrame, seeds: DataFrame, rounds: int = 6) -> DataFrame
     steps = stage(steps.join(totals, ["kind", "host"]).withColumn("share", F.col("n") / F.col("total")), "links")
     given = seeds.select("host", F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "score"))
     given = stage(given.where("score > 0"), "seeds")
-    ranks = given
-    for _ in range(rounds):
-        flow = ranks.join(steps, ["kind", "host"]).select(
-            F.col("to").alias("host"), "kind", (F.col("score") * F.col("share") * FOLLOW).alias("score")
-        )
-        start = given.withColumn("score", F.col("score") * (1 - FOLLOW))
-        ranks = stage(start.unionByName(flow).groupBy("host", "kind").agg(F.sum("score").alias("score")), "ranks")
+    moving, ranks = given, given.withColumn("score", F.col("score") * (1 - FOLLOW))
+    total = left = given.agg(F.sum("score")).first()[0] or 0.0
+    while left > settled * total:
+        flow = moving.join(steps, ["kind", "host"]).groupBy(F.col("to").alias("host"), "kind")
+        moving = stage(flow.agg(F.sum(F.col("score") * F.col("share") * FOLLOW).alias("score")), "flow")
+        left = moving.agg(F.sum("score")).first()[0] or 0.0
+        ranks = ranks.unionByName(moving.withColumn("score", F.col("score") * (1 - FOLLOW)))
     of = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)).alias(kind)
     return ranks.groupBy("host").agg(of("trust"), of("distrust"))
 
 
-def judge_pages(pages: DataFrame, rules: DataFrame, keep: list[str] | None = None, rounds: int = 6) -> DataFrame:
+def judge_pages(pages: DataFrame, rules: DataFrame, keep: list[str] | None = None, settled: float = SETTLED) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to every row of ``pages``.
 
     ``pages`` needs ``url`` and ``html``.  ``rules`` has ``host``, ``path``
@@ -114,7 +117,7 @@ def judge_pages(pages: DataFrame, rules: DataFrame, keep: list[str] | None = Non
     edges = linked.unionByName(owned).unionByName(owner).where("source <> target")
     share = lambda verdict: F.avg((F.coalesce("verdict", F.lit("")) == verdict).cast("double"))
     seeds = ruled.groupBy("host").agg(share("allow").alias("trust"), share("block").alias("distrust"))
-    suspect = host_ranks(edges, seeds, rounds).where("distrust > trust").select("host", F.lit(True).alias("suspect"))
+    suspect = host_ranks(edges, seeds, settled).where("distrust > trust").select("host", F.lit(True).alias("suspect"))
     judged = ruled.join(suspect, "host", "left")
     by_rank = F.when(F.coalesce("suspect", F.lit(False)), "block").otherwise("allow")
     return judged.select("page.*", "host", "path", "rule", F.coalesce("verdict", by_rank).alias("verdict"))
