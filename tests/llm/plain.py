@@ -84,3 +84,60 @@ def filter_orders(rows):
                 ]
             gone.update(now)
     return {(part, order, step): (*v, removed_ever[part, order[step - 1]]) for (part, order, step), v in out.items()}
+
+
+def _luhn(digits):
+    doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+    return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
+
+
+def _digits(text):
+    return re.sub("[^0-9]", "", text)
+
+
+# kind: (pattern, whether a match counts)
+CREDENTIALS = {
+    "assign": (
+        r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        lambda m: len(m[1]) >= 6,
+    ),
+    "access": (r"AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 20),
+    "hex": (r"[0-9a-f]+", lambda m: len(m[0]) >= 24),
+}
+PERSONAL = {
+    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+    "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m[0].split("."))),
+    "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 16 <= len(_digits(m[0])) <= 19 and _luhn(_digits(m[0]))),
+    "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= len(_digits(m[0])) <= 15),
+}
+
+
+def spans(text, kinds):
+    """(kind, start, end) of every match that counts, by kind as listed and then by start."""
+    return [(k, m.start(), m.end()) for k, (p, counts) in kinds.items() for m in re.finditer(p, text or "") if counts(m)]
+
+
+def written(found):
+    return ",".join(f"{k}:{a}:{b}" for k, a, b in found)
+
+
+def url_rule(url, rules):
+    """(host, path, longest fitting rule, its verdict)."""
+    _, scheme, rest = (url or "").partition("://")
+    host, path = re.match(r"([^/?#]*)([^?#]*)", rest).groups() if scheme else ("", "")
+    host = ascii_lower(host)
+    fitting = [(len(h + p), h + p, v) for h, p, v in rules if (host == h or host.endswith("." + h)) and path.startswith(p)]
+    return host, path, *(max(fitting)[1:] if fitting else (None, None))
+
+
+def raked(cells, powers, sweeps):
+    """Weights of ``cells`` {(value, ...): tokens} whose sums follow tempered shares in each dimension."""
+    weights = dict.fromkeys(cells, 1.0)
+    for _ in range(sweeps):
+        for i, power in enumerate(powers):
+            all_tokens, now = Counter(), Counter()
+            for cell, tokens in cells.items():
+                all_tokens[cell[i]] += tokens
+                now[cell[i]] += tokens * weights[cell]
+            weights = {c: w * all_tokens[c[i]] ** power / now[c[i]] for c, w in weights.items()}
+    return weights
