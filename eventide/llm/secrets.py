@@ -17,6 +17,8 @@ accepted by the Benjamini-Hochberg rule within their band of lengths, over
 all strings of the corpus, so that of the accepted ones at most the share
 ``false_share`` is expected to be ordinary text.  Short strings, of which there
 are many harmless ones, thus need stronger evidence than long ones.
+That share holds for names made of words like the corpus's own; names in a
+language that the corpus lacks are taken for random more often.
 """
 
 from __future__ import annotations
