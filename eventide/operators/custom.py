@@ -233,24 +233,36 @@ def _boundaries(batch: pd.DataFrame, keys: Sequence[str]) -> list[int]:
 def _sorted_groups(batches: Iterator[pd.DataFrame], keys: Sequence[str]) -> Iterator[tuple[tuple, pd.DataFrame]]:
     """Consecutive groups of rows sorted by ``keys``, across Arrow batches.
 
-    Group boundaries are found with vectorised comparisons and groups are
-    positional slices.  The last group of a batch may continue in the next
-    one, so it is held back and joined to it.
+    Group boundaries are found with vectorised comparisons, the keys of a
+    batch's groups are read column by column, and groups are positional
+    slices.  The last group of a batch may continue in the next ones; its
+    pieces are collected and joined once, when it ends.
     """
     keys = list(keys)
-    pending = None
+    current, pieces = None, []
     for batch in batches:
-        if pending is not None:
-            batch = pd.concat([pending, batch], ignore_index=True)
         if batch.empty:
             continue
         batch = batch.reset_index(drop=True)
         starts = _boundaries(batch, keys)
-        for s, e in zip(starts[:-1], starts[1:]):
-            yield tuple(batch.loc[s, keys]), batch.iloc[s:e]
-        pending = batch.iloc[starts[-1]:]
-    if pending is not None and not pending.empty:
-        yield tuple(pending[keys].iloc[0]), pending
+        ends = [*starts[1:], len(batch)]
+        firsts = batch[keys].iloc[starts].itertuples(index=False, name=None)
+        if pieces:
+            seam = pd.concat([pieces[-1][keys].tail(1), batch[keys].head(1)], ignore_index=True)
+            if len(_boundaries(seam, keys)) == 1:
+                next(firsts)
+                pieces.append(batch.iloc[:ends[0]])
+                starts, ends = starts[1:], ends[1:]
+        for key, s, e in zip(firsts, starts, ends):
+            if pieces:
+                yield current, _joined(pieces)
+            current, pieces = key, [batch.iloc[s:e]]
+    if pieces:
+        yield current, _joined(pieces)
+
+
+def _joined(pieces: list[pd.DataFrame]) -> pd.DataFrame:
+    return pieces[0] if len(pieces) == 1 else pd.concat(pieces, ignore_index=True)
 
 
 def _clustered(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,3 +1,6 @@
+import time
+
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,3 +89,47 @@ def test_keyed_process_list_state(spark, medium):
         "seq long, sensor_id string, total double", columns=["seq", "sensor_id", "temperature"],
     )
     assert_same(got, running_jobs.RUNNING_SUM_SQL, medium)
+
+
+def test_small_windows_cost_little_more_than_their_slices():
+    """Most windows hold a row or two, so what is spent on each window decides how long the job takes."""
+    n = 10_000
+    batch = pd.DataFrame({"k": ["a"] * n, "start": range(n), "x": range(n)})
+
+    def seconds(work):
+        times = []
+        for _ in range(3):
+            began = time.process_time()
+            work()
+            times.append(time.process_time() - began)
+        return min(times)
+
+    slices = seconds(lambda: [batch.iloc[i:i + 1] for i in range(n)])
+    groups = seconds(lambda: list(custom._sorted_groups(iter([batch]), ["k", "start"])))
+    assert groups < 6 * slices
+
+
+def test_long_window_is_joined_once(monkeypatch):
+    """A window spread over many batches is copied once, not again with every batch."""
+    joined = []
+    concat = pd.concat
+
+    def counted(frames, **options):
+        out = concat(frames, **options)
+        joined.append(len(out))
+        return out
+
+    monkeypatch.setattr(pd, "concat", counted)
+    keys = ["a"] + ["b"] * 298 + [None] * 101
+    rows = pd.DataFrame({"k": keys, "end": [1] * 400, "x": range(400)})
+    batches = [rows[i:i + 10] for i in range(0, 400, 10)]
+    got = [(k, list(r["x"])) for k, r in custom._sorted_groups(iter(batches), ["k", "end"])]
+    assert got == [(("a", 1), [0]), (("b", 1), list(range(1, 299))), ((None, 1), list(range(299, 400)))]
+    assert sum(joined) <= len(rows) + 2 * len(batches)
+
+
+def test_window_apply_sees_every_row_of_windows_across_batches(spark):
+    rows = spark.range(30_000).selectExpr("if(id < 25000, 'long', concat('s', id)) as k", "id div 100000 as w", "id as x")
+    out = custom.window_apply(rows, ["k", "w"], lambda key, r: [(key[0], len(r), int(r["x"].sum()))], "k string, n long, total long")
+    got = {r["k"]: (r["n"], r["total"]) for r in out.collect()}
+    assert got == {"long": (25_000, sum(range(25_000)))} | {f"s{i}": (1, i) for i in range(25_000, 30_000)}
