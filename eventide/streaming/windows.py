@@ -106,19 +106,41 @@ def coldest_window_batch(
             F.col("seq").alias("trigger_seq"), "seq", "event_s", "temperature",
         )
         open_rows = classified.where(F.col("class") != "late")
-        touched = open_rows.groupBy("sensor_id", "window_start_ms").agg(
-            F.min(F.when(F.col("class") == "on_time", F.col("cand"))).alias("on_min"),
-            F.min("cand").alias("all_min"),
-        )
         # The watermark never falls, so all on-time rows of a window precede its refire
         # rows: only the latter are sorted, after the coldest row of what came before.
         window = ["sensor_id", "window_start_ms"]
-        before = windows.select(*window, F.col("all_min").alias("cand")).unionByName(
-            touched.select(*window, F.col("on_min").alias("cand"))
+        # Windows of earlier batches come as two rows: their coldest on time, and their coldest.
+        state = F.when(F.col("fired"), "fired").otherwise("waiting")
+        combined = (
+            open_rows.select(*window, "class", "cand")
+            .unionByName(windows.select(*window, F.lit("on_time").alias("class"), F.col("on_min").alias("cand")))
+            .unionByName(windows.select(*window, state.alias("class"), F.col("all_min").alias("cand")))
+            .groupBy(*window)
+            .agg(
+                F.max(F.col("class") == "fired").alias("fired"),
+                F.max(F.col("class") == "refire").alias("refires"),
+                F.min(F.when(F.col("class") == "on_time", F.col("cand"))).alias("on_min"),
+                F.min(F.when(F.col("class") != "refire", F.col("cand"))).alias("before"),
+                F.min("cand").alias("all_min"),
+            )
+            .persist()
         )
+        known = [x for x in (carried, batch_max) if x is not None]
+        new_high = max(known) if known else None
+        next_wm = F.lit(new_high - delay_ms if new_high is not None else None).cast("bigint")
+        closes = next_wm.isNotNull() & (next_wm >= F.col("window_start_ms") + size_ms - 1)
+        expired = next_wm.isNotNull() & (next_wm >= F.col("window_start_ms") + size_ms - 1 + lateness_ms)
+        fired = (F.col("fired") | closes).alias("fired")
+        # The state goes first: it reads the classified rows once, which stores them. The
+        # outputs read them in several branches at a time, and each would classify them anew.
+        memory.write("windows", combined.where(~expired).select(*window, fired, "on_min", "all_min"))
+        memory.write("mark", memory.spark.createDataFrame([(new_high,)], MARK))
+
         refiring = open_rows.where(F.col("class") == "refire")
         merged = refiring.select(*window, "cand", "seq", F.lit(1).alias("__flag")).unionByName(
-            before.withColumn("seq", F.lit(None).cast("bigint")).withColumn("__flag", F.lit(0))
+            combined.where("refires").select(
+                *window, F.col("before").alias("cand"), F.lit(None).cast("bigint").alias("seq"), F.lit(0).alias("__flag")
+            )
         )
         so_far = F.min("cand").over(Window.partitionBy(*window).orderBy("__flag", "seq"))
         refire = (
@@ -126,22 +148,6 @@ def coldest_window_batch(
             .where((F.col("__flag") == 1) & F.col("m").isNotNull())
             .select(*_rows("refire", size_ms, F.col("seq"), "m"))
         )
-
-        known = [x for x in (carried, batch_max) if x is not None]
-        new_high = max(known) if known else None
-        combined = (
-            windows.select("sensor_id", "window_start_ms", "fired", "on_min", "all_min")
-            .unionByName(touched.withColumn("fired", F.lit(False)))
-            .groupBy("sensor_id", "window_start_ms")
-            .agg(
-                F.max("fired").alias("fired"),
-                F.min("on_min").alias("on_min"),
-                F.min("all_min").alias("all_min"),
-            )
-            .persist()
-        )
-        next_wm = F.lit(new_high - delay_ms if new_high is not None else None).cast("bigint")
-        closes = next_wm.isNotNull() & (next_wm >= F.col("window_start_ms") + size_ms - 1)
         fire = _fire(combined.where(~F.col("fired") & closes), size_ms)
 
         results = late.unionByName(refire).unionByName(fire).select(*OUTPUT_COLUMNS)
@@ -149,10 +155,6 @@ def coldest_window_batch(
         results.withColumn("output", output).write.mode("overwrite").partitionBy("output").parquet(
             f"{out}/batches/batch_id={memory.batch_id}"
         )
-        expired = next_wm.isNotNull() & (next_wm >= F.col("window_start_ms") + size_ms - 1 + lateness_ms)
-        fired = (F.col("fired") | closes).alias("fired")
-        memory.write("windows", combined.where(~expired).select("sensor_id", "window_start_ms", fired, "on_min", "all_min"))
-        memory.write("mark", memory.spark.createDataFrame([(new_high,)], MARK))
         combined.unpersist()
     finally:
         classified.unpersist()

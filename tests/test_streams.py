@@ -139,6 +139,41 @@ def test_coldest_window_stream_equals_batch(spark, medium):
     assert_same(sw.read_results(spark, out), window_jobs.COLDEST_WINDOW_JOB_SQL, medium)
 
 
+def test_coldest_windows_save_state_before_outputs(spark, monkeypatch):
+    """Odd rows, made up for the test, over two micro-batches: the same results as in one table.
+
+    The state is written first, in one pass that stores the classified rows. Outputs read
+    them in several branches at a time, each of which would otherwise classify them anew.
+    """
+    from eventide.operators import lateness
+    from eventide.streaming import windows as sw
+
+    nan = math.nan
+    rows = [
+        (1, "a", 3, 5.0), (2, None, 4, nan), (3, None, 4, 2.0), (4, "a", 31, None), (5, "a", 5, 4.0), (5, "a", 5, 4.0),
+        (6, "", 20, nan), (7, None, 6, 1.0), (8, "a", 7, 9.0), (9, "a", 8, 3.0), (10, "b", 95, 0.0), (11, "a", 9, 1.0),
+        (12, "b", 31, -0.0), (13, "", 21, 7.0), (14, None, 96, None), (15, "b", 32, -1.0),
+    ]
+    readings = spark.createDataFrame(rows, "seq long, sensor_id string, event_s long, temperature double")
+    work = tempfile.mkdtemp(prefix="eventide-run-")
+    landing, out, ck = (os.path.join(work, d) for d in ("landing", "out", "ck"))
+    written, write = [], history.Memory.write
+
+    def watched(memory, name, table):
+        written.append((memory.batch_id, name, os.path.exists(f"{out}/batches/batch_id={memory.batch_id}")))
+        write(memory, name, table)
+
+    monkeypatch.setattr(history.Memory, "write", watched)
+    for part in ("seq <= 7", "seq > 7"):
+        readings.where(part).coalesce(1).write.mode("append").parquet(landing)
+        sw.run_coldest_window_stream(folder_stream(spark, landing, readings.schema), out, ck)
+    as_text = lambda df: sorted(map(str, df.collect()))
+    want = lateness.coldest_window(readings)
+    assert as_text(sw.read_results(spark, out).select(*want.columns)) == as_text(want)
+    assert {r["kind"] for r in want.collect()} == {"fire", "refire", "late"}
+    assert written == [(i, name, False) for i in (0, 1) for name in ("windows", "mark")]
+
+
 def test_user_keyed_operators_on_streams(spark, medium):
     """User fold and user process with state, across micro-batches and a restart."""
     from eventide.streaming import custom as sc
