Repeated readings: forget old ones before grouping what is remembered

Symptom: drop_redelivered_readings shuffled every reading of a micro-batch a second time, only to keep the last ten minutes of them.
Evidence: on 2.6 million readings, saving the state grouped and shuffled 2.57 million rows (69 MB, 7.5 CPU seconds), and dropped nearly all of them afterwards.
Fix: readings past the limit are filtered out before the grouping, so only those still remembered are shuffled.
Effect: at 1 GB of input CPU 862 -> 560 s, shuffle 3.02 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 6.37 -> 6.37 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 4387 -> 3330 s, shuffle 18.65 -> 14.14 GB, spill 0.00 -> 0.00 GB, read 37.42 -> 37.42 GB, longest task 31 -> 25 s, peak JVM execution memory of a task 503 -> 470 MB; with hot keys, at 1 GB of input CPU 825 -> 651 s, shuffle 3.05 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 6.35 -> 6.35 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 336 -> 268 MB.

@@ -68,8 +68,10 @@ def run_drop_copies(readings: DataFrame, out: str, checkpoint: str, limit_s: flo
         write_batch(marked.where("copy").drop("copy"), f"{out}/copies", memory)
         known = recent.unionByName(batch.select(*recent.columns))
         now = known.agg(F.max(arrived)).first()[0]
-        latest = known.groupBy(*SAME_READING).agg(F.max("seq").alias("seq"), F.max("arrived_at").alias("arrived_at"))
-        memory.write("recent", latest.where(arrived >= F.lit(now).cast("long") - limit))
+        # Forgotten before they are grouped: only the readings within the limit are shuffled.
+        since = F.timestamp_micros(F.lit(now).cast("long") - limit)
+        latest = known.where(F.col("arrived_at") >= since).groupBy(*SAME_READING)
+        memory.write("recent", latest.agg(F.max("seq").alias("seq"), F.max("arrived_at").alias("arrived_at")))
 
     run_batches(readings, process, checkpoint)
 

@@ -3,6 +3,7 @@
 Topics, readings and aggregates made by hand are invented for the tests.
 """
 
+import math
 import os
 import random
 import tempfile
@@ -77,6 +78,34 @@ def test_windows_close_without_their_own_sensor(spark):
     assert closed == [[], [], [("a", 3), ("b", 3)]]
 
 
+def test_old_readings_are_forgotten_before_grouping(spark, monkeypatch):
+    """Odd readings, made up for the test, over two micro-batches; the state is grouped from recent ones only."""
+    nan, schema = math.nan, "seq long, sensor_id string, event_s long, temperature double, arrived_s long"
+    rows = [
+        (1, "a", 1, 0.0, 0), (2, "a", 1, -0.0, 600), (3, None, 1, nan, 610), (4, "b", 2, None, 620), (4, "b", 2, None, 620),
+        (5, "a", 1, 0.0, 1300), (6, "c", 3, 1.0, None), (7, "d", 4, 1.0, 1400),
+        (8, None, 1, nan, 1211), (9, "a", 1, -0.0, 1900), (10, "c", 3, 1.0, 1900), (11, "d", 4, 1.0, 2001), (12, "b", 2, None, 2002),
+        (13, "d", 4, 1.0, 2600),
+    ]
+    readings = spark.createDataFrame(rows, schema).withColumn("arrived_at", F.timestamp_seconds("arrived_s")).drop("arrived_s")
+    work = tempfile.mkdtemp(prefix="eventide-run-")
+    landing, out, checkpoint = (os.path.join(work, d) for d in ("landing", "out", "checkpoint"))
+    plans, write = [], history.Memory.write
+
+    def watched(memory, name, table):
+        plans.append(table._jdf.queryExecution().optimizedPlan().toString().split("InMemoryRelation")[0])
+        write(memory, name, table)
+
+    monkeypatch.setattr(history.Memory, "write", watched)
+    for part in ("seq <= 7", "seq > 7"):
+        readings.where(part).coalesce(1).write.mode("append").parquet(landing)
+        live.run_drop_copies(folder_stream(spark, landing, readings.schema), out, checkpoint)
+    seqs = lambda name: sorted(r["seq"] for r in history.read_batches(spark, f"{out}/{name}").collect())
+    assert seqs("kept") == [1, 3, 4, 5, 6, 7, 8, 10, 11, 12]
+    assert seqs("copies") == [2, 4, 9, 13]
+    assert all(0 <= plan.find("Aggregate") < plan.find("Filter") for plan in plans), plans
+
+
 def topic_batches(spark, base, splits):
     """The sensor topic's records with the micro-batch they come in; partition 0 only comes in the last one."""
     rows = tables.topic_messages(spark, base).where("topic = 'sensor-readings'")
